@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 from ladderfill import specs
 from ladderfill.functions import columns as C
 from ladderfill.operators.least_squares import Fit, fit_groups
-from ladderfill.operators.models import model_rows, models_frame, save_models
+from ladderfill.operators.models import load_models, model_rows, models_frame, save_models
 from ladderfill.operators.profile import cumulative_counts
 from ladderfill.plans.fleet import cleaned_fleet, fleet_threshold_rows, speeding_fleet
+from ladderfill.sources.readers import read_imputation_models
 from ladderfill.sources.storage import new_run_dir
 
 COEFFICIENT_SCHEMA = T.StructType([
@@ -428,3 +429,10 @@ def tree_breakpoints(spark: SparkSession, base_dir: str, depth: int = 2) -> Data
         for node, d, thr in tree_splits(debug):
             out.append((target, feature, node, d, thr))
     return spark.createDataFrame(out, BREAKPOINT_SCHEMA)
+
+
+def persist_and_reload_models(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Store every model of the model table (one folder per target, routing included) and load them back."""
+    path = path or f"{new_run_dir(spark, 'models')}/models"
+    save_models(read_imputation_models(spark, base_dir), path)
+    return load_models(spark, path)

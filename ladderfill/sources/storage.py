@@ -11,7 +11,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,10 +38,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    if not exists(spark, path):
+    """Contents of a small marker file, or None when it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
         return None
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0][0] if rows else ""
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    lines = []
+    try:
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+    finally:
+        reader.close()
+    return "\n".join(lines)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -124,8 +134,3 @@ class KeyedTable:
         merged.write.mode("overwrite").parquet(target)
         write_text(self.spark, self._pointer, f"{v + 1},{batch_id}")
         return True
-
-
-def row_fingerprint(cols: list[str]):
-    """A struct of the given columns; groups and compares rows null-safely."""
-    return F.struct(*[F.col(c) for c in cols])
