@@ -62,6 +62,11 @@ class TargetModel:
         x = _resolve(self.split_feature, cols)
         return segment(x, self.cuts)
 
+    def segment_lines(self, cols: Mapping[str, Column] | None = None) -> dict[str, Column]:
+        """Each segment's linear prediction, evaluated for every row."""
+        return {s.segment: linear(s.intercept, s.coefficients, [_resolve(f, cols) for f in s.features])
+                for s in self.segments}
+
     def predict_col(self, cols: Mapping[str, Column] | None = None, seg: Column | None = None) -> Column:
         """Unclamped prediction of the row's segment model."""
         if not self.segmented:

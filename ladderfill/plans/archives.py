@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from ladderfill import specs
 from ladderfill.functions import columns as C
 from ladderfill.operators.models import TargetModel, compile_models
-from ladderfill.plans.fleet import threshold_struct
-from ladderfill.sources.readers import archive_paths, read_archives, read_imputation_models, union_aligned
+from ladderfill.plans.fleet import route, threshold_struct
+from ladderfill.sources.readers import archive_paths, read_archives, read_imputation_models
 from ladderfill.sources.schemas import ARCHIVE_COLUMNS, ARCHIVE_FIELDS
 from ladderfill.sources.sinks import read_back_delimited, write_delimited
 from ladderfill.sources.storage import is_complete, new_run_dir
@@ -74,27 +74,40 @@ def feature_columns() -> Mapping[str, Column]:
     return cols
 
 
-def threshold_estimate(t: specs.ThresholdTarget, models: Mapping[str, TargetModel]) -> Column:
-    cols = feature_columns()
-    return threshold_struct(t, cols[t.hi], cols[t.lo], None, models[t.name], dict(cols))
-
-
 def speeding_estimate(name: str, models: Mapping[str, TargetModel]) -> Column:
     """Unclamped rate of a 75 mph counter; null when any feature is null."""
     return models[name].predict_col(feature_columns())
 
 
 def add_estimates(rated: DataFrame, models: Mapping[str, TargetModel], targets=None) -> DataFrame:
-    """Append the per-km estimate columns of the named targets (all six by default)."""
+    """Append the per-km estimate columns of the named targets (all six by default), in order.
+
+    Regime, segment and each segment's line are computed once per target in one projection and
+    referred to by name in the next, so no rule is repeated inside another.
+    """
     targets = targets or THRESHOLD_ORDER + list(SPEED75_COLUMNS)
-    cols = []
+    cols = feature_columns()
+    first, second, final, scratch = [], [], [], []
     for name in targets:
-        if name in ESTIMATE_COLUMNS:
-            t = specs.THRESHOLD_BY_NAME[name]
-            cols.append(threshold_estimate(t, models)["estimate_rate"].alias(ESTIMATE_COLUMNS[name]))
-        else:
-            cols.append(speeding_estimate(name, models).alias(SPEED75_COLUMNS[name]))
-    return rated.select("*", *cols)
+        if name not in ESTIMATE_COLUMNS:
+            final.append(speeding_estimate(name, models).alias(SPEED75_COLUMNS[name]))
+            continue
+        t, m = specs.THRESHOLD_BY_NAME[name], models[name]
+        reg, seg, p = f"_reg_{name}", f"_seg_{name}", f"_p_{name}"
+        first += [C.regime(cols[t.hi], cols[t.lo]).alias(reg), m.segment_col(cols).alias(seg)]
+        choice = None
+        for s_name, line in m.segment_lines(cols).items():
+            lin = f"_lin_{name}_{s_name}"
+            first.append(line.alias(lin))
+            scratch.append(lin)
+            hit = F.col(seg) == F.lit(s_name)
+            choice = F.when(hit, F.col(lin)) if choice is None else choice.when(hit, F.col(lin))
+        second.append(choice.alias(p))
+        scratch += [reg, seg, p]
+        final.append(C.estimate(reg, cols[t.hi], cols[t.lo], p).alias(ESTIMATE_COLUMNS[name]))
+    staged = rated.select("*", *first) if first else rated
+    staged = staged.select("*", *second) if second else staged
+    return staged.select("*", *final).drop(*scratch)
 
 
 def add_totals(df: DataFrame) -> DataFrame:
@@ -110,11 +123,11 @@ def add_totals(df: DataFrame) -> DataFrame:
 def enrich(archives: DataFrame, models: Mapping[str, TargetModel]) -> DataFrame:
     """The 206 enriched columns: the 183 archive columns unchanged, then the 23 appended doubles.
 
+    Columns the input carries besides the 183 (such as an archive tag) stay between the two.
     A narrow projection: no row is dropped (invalid rows get null estimates) and nothing shuffles.
     Works on a streaming DataFrame as well.
     """
-    keep = [c for c in archives.columns if c not in ARCHIVE_COLUMNS]
-    return add_totals(add_estimates(with_rates(archives), models)).select(*keep, *ENRICHED_COLUMNS)
+    return add_totals(add_estimates(with_rates(archives), models))
 
 
 def enriched_archives(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,7 +140,7 @@ def enrich_archives(spark: SparkSession, base_dir: str, output: str | None = Non
     Returns vin, score_dt, idl, garage_zip and the 23 appended columns for every archive row.
     """
     enriched = enriched_archives(spark, base_dir)
-    write_delimited(enriched.select(*ENRICHED_COLUMNS), output or f"{new_run_dir(spark, 'enrich')}/export",
+    write_delimited(enriched.drop("archive"), output or f"{new_run_dir(spark, 'enrich')}/export",
                     sep="|", header=True, mode=mode)
     return enriched.select(*RETURNED_COLUMNS)
 
@@ -135,13 +148,13 @@ def enrich_archives(spark: SparkSession, base_dir: str, output: str | None = Non
 def export_enriched_delimited(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Write the enriched export and read it back with its schema: the round trip must be exact."""
     path = output or f"{new_run_dir(spark, 'export')}/export"
-    write_delimited(enriched_archives(spark, base_dir).select(*ENRICHED_COLUMNS), path, sep="|", header=True)
+    write_delimited(enriched_archives(spark, base_dir).drop("archive"), path, sep="|", header=True)
     return read_back_delimited(spark, path, ENRICHED_SCHEMA, sep="|").select(*RETURNED_COLUMNS)
 
 
 def union_archives(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Union both archives on the 183 shared columns, write it, and return a projection of it."""
-    union = union_aligned([load_archives(spark, base_dir).drop("archive")], ARCHIVE_COLUMNS)
+    union = load_archives(spark, base_dir).drop("archive")
     path = output or f"{new_run_dir(spark, 'union')}/union"
     union.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select(
@@ -154,8 +167,12 @@ def union_archives(spark: SparkSession, base_dir: str, output: str | None = None
 def threshold_scores(archives: DataFrame, models: Mapping[str, TargetModel]) -> DataFrame:
     """One row per archive row and threshold target: hi, lo, regime, segment and the clamped estimate."""
     rated = with_rates(archives)
-    structs = [threshold_estimate(specs.THRESHOLD_BY_NAME[n], models) for n in THRESHOLD_ORDER]
-    long = rated.select("archive", "vin", "score_dt", KM, C.rows_of(structs))
+    cols = feature_columns()
+    structs = []
+    for n in THRESHOLD_ORDER:
+        t = specs.THRESHOLD_BY_NAME[n]
+        structs.append(threshold_struct(t, cols[t.hi], cols[t.lo], None, models[n], dict(cols)))
+    long = route(rated.select("archive", "vin", "score_dt", KM, C.rows_of(structs)))
     return long.select("archive", "vin", "score_dt", "target", "hi", "lo", "regime", "segment", "p",
                        "estimate_rate", C.to_total("estimate_rate", KM, 1000).alias("estimate_seconds"))
 
@@ -282,7 +299,7 @@ def enrich_in_stages(spark: SparkSession, archives: DataFrame, models: Mapping[s
     if not is_complete(spark, final):
         staged = spark.read.parquet(stage1)
         done = add_totals(add_estimates(staged, models, STAGE_TWO_TARGETS))
-        done.select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(final)
+        done.write.mode("overwrite").parquet(final)
     return final
 
 

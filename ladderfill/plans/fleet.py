@@ -88,47 +88,63 @@ def load_target_fleet(spark: SparkSession, base_dir: str) -> DataFrame:
 def threshold_struct(t: specs.ThresholdTarget, hi: Column, lo: Column, label: Column | None,
                      model: TargetModel | None = None, cols: dict | None = None,
                      extra: dict | None = None) -> Column:
-    """Everything about one row and one threshold target, as a struct.
+    """The inputs of one row and one threshold target, as a struct for :func:`route`.
 
-    Fields: target, hi, lo, label, regime, segment (null unless a model row), p (the unclamped
-    prediction of the row's segment model, when a model is given) and estimate_rate (rules, then
-    the clamped model; null when invalid).  Without a model the segment comes from the target's
-    own split bound and cut.
+    Fields: target, hi, lo, label, the segment the row would fall in (``seg_any``) and each
+    segment model's linear prediction (``lin_small``, ``lin_large``).  With a model the segment
+    follows the model's own split feature and cut; without one, the target's split bound and cut
+    (and no predictions).
     """
-    reg = C.regime(hi, lo)
+    none = F.lit(None).cast("double")
     if model is not None:
-        seg_any = model.segment_col(cols)
-        p = model.predict_col(cols, seg_any)
+        seg = model.segment_col(cols)
+        lines = model.segment_lines(cols)
+        small, large = lines.get(C.SMALL, none), lines.get(C.LARGE, none)
     else:
-        seg_any = C.segment(hi if t.split == "hi" else lo, [t.cut])
-        p = F.lit(None).cast("double")
-    seg = F.when(reg == C.MODEL, seg_any)
+        seg = C.segment(hi if t.split == "hi" else lo, [t.cut])
+        small = large = none
     fields = [F.lit(t.name).alias("target"), hi.alias("hi"), lo.alias("lo"),
-              (label if label is not None else F.lit(None).cast("double")).alias("label"),
-              reg.alias("regime"), seg.alias("segment"),
-              F.when(reg == C.MODEL, p).alias("p"),
-              C.estimate(reg, hi, lo, p).alias("estimate_rate")]
+              (label if label is not None else none).alias("label"),
+              seg.alias("seg_any"), small.alias("lin_small"), large.alias("lin_large")]
     for name, c in (extra or {}).items():
         fields.append(c.alias(name))
     return F.struct(*fields)
 
 
+def route(rows: DataFrame) -> DataFrame:
+    """Add regime, segment, the unclamped prediction ``p`` and the estimate to rows from
+    :func:`threshold_struct`.
+
+    Three small projections instead of one: each rule is computed once and referred to by name,
+    which keeps the generated code small however many targets share the plan.
+    """
+    reg = rows.select("*", C.regime("hi", "lo").alias("regime"))
+    model = F.col("regime") == C.MODEL
+    p = (F.when(F.col("seg_any") == C.SMALL, F.col("lin_small"))
+         .when(F.col("seg_any") == C.LARGE, F.col("lin_large")))
+    seg = reg.select("*", F.when(model, F.col("seg_any")).alias("segment"), F.when(model, p).alias("p"))
+    est = seg.select("*", C.estimate("regime", "hi", "lo", "p").alias("estimate_rate"))
+    return est.drop("seg_any", "lin_small", "lin_large")
+
+
 def fleet_threshold_rows(df: DataFrame, models: dict[str, TargetModel] | None = None,
                          keep: Sequence[str] = ("vehicle_id", "fleet_month", "km", "split"),
                          targets: Sequence[specs.ThresholdTarget] = specs.THRESHOLD_TARGETS,
                          with_recorded: bool = False) -> DataFrame:
-    """One row per fleet row and threshold target (a generator, no shuffle).
+    """One row per fleet row and threshold target (a generator, no shuffle), routed.
 
-    Columns: ``keep`` and the fields of :func:`threshold_struct`.  ``models`` supplies the
-    deployed segment models (their own split features and cuts).
+    Columns: ``keep``, target, hi, lo, label, regime, segment (null unless a model row), p (the
+    unclamped prediction of the row's segment model, when models are given) and estimate_rate
+    (rules, then the clamped model; null when invalid).  ``models`` supplies the deployed segment
+    models with their own split features and cuts.
     """
     cols = {c: F.col(c) for c in RATE_COLUMNS if c in df.columns}
     structs = []
     for t in targets:
         extra = {"recorded_seconds": F.col(t.fleet_counter)} if with_recorded else None
-        structs.append(threshold_struct(t, F.col(t.hi), F.col(t.lo), F.col(t.label),
+        structs.append(threshold_struct(t, cols[t.hi], cols[t.lo], cols[t.label],
                                         None if models is None else models[t.name], cols, extra))
-    return df.select(*keep, C.rows_of(structs))
+    return route(df.select(*keep, C.rows_of(structs)))
 
 
 def speeding_fleet(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -77,18 +77,15 @@ class FleetStore:
         return df.select(*CURRENT_FLEET_COLUMNS)
 
 
-def merge_fleet_extracts(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
-    """Upsert every delivered fleet row into the current table, one batch per month of arrival.
+def merge_fleet_extracts(spark: SparkSession, base_dir: str, store_path: str | None = None,
+                         batch_id: str = "delivered") -> DataFrame:
+    """Upsert the delivered fleet table into the current table kept at ``store_path``.
 
-    The batches are the rows grouped by the calendar month of ``received_at`` (a handful of
-    values); every row of the table is applied.
+    Applying further deliveries to the same store, in any order, gives the current table of
+    everything delivered; applying one again changes nothing.
     """
     store = FleetStore(spark, store_path or new_run_dir(spark, "fleet_current"))
-    raw = read_fleet_months(spark, base_dir)
-    arrival = F.date_format(F.col("received_at"), "yyyyMM")
-    months = [r[0] for r in raw.select(arrival.alias("m")).distinct().orderBy("m").limit(10_000).collect()]
-    for m in months:
-        store.apply(raw.filter(arrival == F.lit(m)), f"arrival-{m}")
+    store.apply(read_fleet_months(spark, base_dir), batch_id)
     return store.read()
 
 

@@ -120,12 +120,13 @@ def archive_paths(base_dir: str) -> dict[str, str]:
 def read_archives(spark: SparkSession, paths: Mapping[str, str], tag: str | None = "archive") -> DataFrame:
     """Union of several archives on the 183 shared columns, repeats kept.
 
-    With ``tag``, a leading column names the archive each row came from.
+    Every archive is read against the shared schema, so the union aligns by name.  With ``tag``,
+    a last column names the archive each row came from.
     """
-    parts = []
+    out = None
     for name, path in paths.items():
         df = read_archive(spark, path)
         if tag:
-            df = df.select(F.lit(name).alias(tag), *df.columns)
-        parts.append(df)
-    return union_aligned(parts)
+            df = df.withColumn(tag, F.lit(name))
+        out = df if out is None else out.unionByName(df)
+    return out

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ladderfill.operators.models import TargetModel
-from ladderfill.plans.archives import ENRICHED_COLUMNS, RETURNED_COLUMNS, deployed_models, enrich
+from ladderfill.plans.archives import RETURNED_COLUMNS, deployed_models, enrich
 from ladderfill.plans.merges import FleetStore
 from ladderfill.sources.storage import new_run_dir
 from ladderfill.sources.schemas import ARCHIVE_SCHEMA, FLEET_MONTHS_SCHEMA
 
 
 def archive_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   max_files_per_trigger: int = 1000) -> DataFrame:
     """Archive files arriving in ``source_dir``, read by column name against the 183 shared columns."""
     return (spark.readStream.schema(ARCHIVE_SCHEMA).option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
@@ -31,7 +31,7 @@ def start_enrichment_stream(spark: SparkSession, source_dir: str, models: Mappin
                             output: str, checkpoint: str, pattern: str = "*.parquet",
                             available_now: bool = True) -> StreamingQuery:
     """Append the 206-column enrichment of every arriving archive file to ``output``."""
-    enriched = enrich(archive_stream(spark, source_dir, pattern), models).select(*ENRICHED_COLUMNS)
+    enriched = enrich(archive_stream(spark, source_dir, pattern), models)
     writer = (enriched.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", output))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -39,7 +39,7 @@ def start_enrichment_stream(spark: SparkSession, source_dir: str, models: Mappin
 
 
 def fleet_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     return (spark.readStream.schema(FLEET_MONTHS_SCHEMA).option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 
