@@ -51,6 +51,9 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return spark.read.schema(schema).parquet(path)
 
 
+_EMPTY_MARK = "\u0000"
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",",
                    header: bool = True, multiline: bool = True) -> DataFrame:
     """Read delimited text with a header, mapping columns by header name rather than position.
@@ -59,7 +62,8 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None =
     schema column; other columns are read as text and dropped.  Empty unquoted fields are null.
     """
     opts = {"header": str(header).lower(), "sep": sep, "quote": '"', "escape": '"',
-            "multiLine": str(multiline).lower(), "enforceSchema": "false"}
+            "multiLine": str(multiline).lower(), "enforceSchema": "false",
+            "nullValue": "", "emptyValue": _EMPTY_MARK}
     names = spark.read.options(**opts).csv(path).columns
     wanted = {f.name: f.dataType for f in (schema.fields if schema else [])}
     missing = [n for n in wanted if n not in names]
@@ -67,7 +71,10 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None =
         raise SchemaMismatch(f"{path}: header lacks {len(missing)} required column(s): {missing[:20]}")
     file_schema = T.StructType([T.StructField(n, wanted.get(n, T.StringType()), True) for n in names])
     df = spark.read.options(**opts).schema(file_schema).csv(path)
-    return df.select(*wanted) if schema else df
+    keep = list(wanted) if schema else names
+    # An unquoted empty field is null; a quoted empty field ("") is empty text.
+    return df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                       if isinstance(file_schema[c].dataType, T.StringType) else F.col(c) for c in keep])
 
 
 def union_aligned(dfs: Sequence[DataFrame], columns: Sequence[str] | None = None) -> DataFrame:
