@@ -7,7 +7,7 @@ counters are cast to double before scaling so ``seconds * 1000`` cannot overflow
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,8 +80,10 @@ def segment(x: Column | str, cuts: Sequence[float]) -> Column:
     raise ValueError("one or two cuts")
 
 
-def linear(intercept: float, coefficients: Sequence[float], features: Sequence[Column | str]) -> Column:
-    """``intercept + c1*x1 + c2*x2 + ...``, evaluated left to right."""
+def linear(intercept: float | None, coefficients: Sequence[float | None], features: Sequence[Column | str]) -> Column:
+    """``intercept + c1*x1 + c2*x2 + ...``, evaluated left to right; null for an unfitted model."""
+    if intercept is None or any(c is None for c in coefficients):
+        return F.lit(None).cast("double")
     out = F.lit(float(intercept))
     for c, x in zip(coefficients, features):
         out = out + F.lit(float(c)) * col(x)
@@ -128,12 +130,3 @@ def split_of(key: Column | str, seed: int = 100, modulus: int = 100, train_below
 def rows_of(structs: Sequence[Column]) -> Column:
     """Turn one wide row into several long rows (one per struct) without a shuffle: ``inline(array(...))``."""
     return F.inline(F.array(*structs))
-
-
-def null_safe_same(a: Column, b: Column) -> Column:
-    """True when two values (structs included) are equal, treating nulls as equal."""
-    return a.eqNullSafe(b)
-
-
-def feature_map(**cols: Column) -> Mapping[str, Column]:
-    return dict(cols)

@@ -27,9 +27,9 @@ class SegmentModel:
     segment: str
     split_feature: str | None
     cut: float | None
-    intercept: float
+    intercept: float | None
     features: tuple[str, ...]
-    coefficients: tuple[float, ...]
+    coefficients: tuple[float | None, ...]
 
 
 @dataclass(frozen=True)
@@ -96,8 +96,8 @@ def compile_models(models: DataFrame) -> dict[str, TargetModel]:
         grouped.setdefault(r["target"], []).append(SegmentModel(
             segment=r["segment"], split_feature=r["split_feature"],
             cut=None if r["cut"] is None or r["cut"] != r["cut"] else float(r["cut"]),
-            intercept=float(r["intercept"]), features=tuple(r["features"]),
-            coefficients=tuple(float(c) for c in r["coefficients"])))
+            intercept=None if r["intercept"] is None else float(r["intercept"]), features=tuple(r["features"]),
+            coefficients=tuple(None if c is None else float(c) for c in r["coefficients"])))
     order = {SMALL: 0, MEDIUM: 1, LARGE: 2}
     return {t: TargetModel(t, tuple(sorted(segs, key=lambda s: order.get(s.segment, 3))))
             for t, segs in grouped.items()}

@@ -307,3 +307,15 @@ def checkpoint_restart_enrichment(spark: SparkSession, base_dir: str, work_dir:
     final = enrich_in_stages(spark, load_archives(spark, base_dir).drop("archive"),
                              deployed_models(spark, base_dir), work_dir or new_run_dir(spark, "staged_enrich"))
     return spark.read.parquet(final).select(*RETURNED_COLUMNS)
+
+
+def enrich_with_trained_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the six models on the fleets, store them, and enrich both archives with the stored models.
+
+    The whole lifecycle in one job: the scoring step reads the model table back from storage, as a
+    separate scoring job would.
+    """
+    from ladderfill.plans.training import train_imputation_models
+
+    models = compile_models(train_imputation_models(spark, base_dir))
+    return enrich(load_archives(spark, base_dir), models).select(*RETURNED_COLUMNS)

@@ -436,3 +436,17 @@ def persist_and_reload_models(spark: SparkSession, base_dir: str, path: str | No
     path = path or f"{new_run_dir(spark, 'models')}/models"
     save_models(read_imputation_models(spark, base_dir), path)
     return load_models(spark, path)
+
+
+def train_imputation_models(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Fit all six production models and store them as one model table, ready for scoring.
+
+    The four threshold models come from one aggregation over the training fleet and the two
+    speeding models from one over the second fleet.  Returns the stored table read back.
+    """
+    path = path or f"{new_run_dir(spark, 'models')}/models"
+    names = [t.name for t in specs.SPEEDING_TARGETS]
+    models = threshold_models(spark, fit_threshold_targets(spark, base_dir), specs.THRESHOLD_TARGETS) \
+        .unionByName(speeding_models(spark, speeding_fit(spark, base_dir), names))
+    save_models(models, path)
+    return load_models(spark, path)
