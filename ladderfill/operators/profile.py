@@ -1,8 +1,8 @@
 """Profiles that replace local plots: histograms, binned scatters, metrics and exact ranks.
 
 Each returns a small DataFrame computed by partial aggregation, so no raw rows are collected.
-Per-series minima and maxima form a table with one row per series (bounded by the plan, not the
-data) that is broadcast back to bin the rows.
+Per-series minima and maxima (one row per series, bounded by the plan, not the data) come back to
+the driver as bin edges, so the rows are binned by literal expressions in a single further pass.
 """
 
 from __future__ import annotations
@@ -25,27 +25,51 @@ def _bin(v: Column, mn: Column, mx: Column, bins: int) -> Column:
     return F.when(mx == mn, F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")
 
 
+def _edges(stats: DataFrame, limit: int = 100_000) -> list:
+    rows = stats.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} series to bin")
+    return rows
+
+
+def _case(key: Column, values: dict, fallback=None) -> Column:
+    out = None
+    for k, v in values.items():
+        out = F.when(key == F.lit(k), v) if out is None else out.when(key == F.lit(k), v)
+    return out if out is not None else F.lit(fallback)
+
+
 def histogram(long_df: DataFrame, series_col: str, value_col: str, bins: int) -> DataFrame:
     """Equal-width histogram per series: (series, bin, low, high, n), empty bins included.
 
     A series whose values are all equal gives one bin with low = high; a series without values
-    gives no rows; nulls and NaN are ignored.
+    gives no rows; nulls and NaN are ignored.  Two passes: the per-series minimum and maximum
+    (one row per series) come back to the driver as bin edges, then one partial aggregation
+    counts the bins.
     """
+    spark = long_df.sparkSession
     vals = long_df.select(F.col(series_col).alias("series"), F.col(value_col).cast("double").alias("v")) \
         .filter(_finite(F.col("v")))
-    stats = vals.groupBy("series").agg(F.min("v").alias("mn"), F.max("v").alias("mx"))
-    counts = (vals.join(F.broadcast(stats), "series")
-              .select("series", _bin(F.col("v"), F.col("mn"), F.col("mx"), bins).alias("bin"))
+    stats = _edges(vals.groupBy("series").agg(F.min("v").alias("mn"), F.max("v").alias("mx")))
+    out_schema = T.StructType([T.StructField(series_col, long_df.schema[series_col].dataType),
+                               T.StructField("bin", T.IntegerType()), T.StructField("low", T.DoubleType()),
+                               T.StructField("high", T.DoubleType()), T.StructField("n", T.LongType())])
+    if not stats:
+        return spark.createDataFrame([], out_schema)
+    key = F.col("series")
+    mn = _case(key, {r["series"]: F.lit(r["mn"]) for r in stats})
+    mx = _case(key, {r["series"]: F.lit(r["mx"]) for r in stats})
+    counts = (vals.select("series", _bin(F.col("v"), mn, mx, bins).alias("bin"))
               .groupBy("series", "bin").agg(F.count(F.lit(1)).alias("n")))
-    grid = stats.select(
-        "series", "mn", "mx",
-        F.explode(F.sequence(F.lit(1), F.when(F.col("mx") == F.col("mn"), F.lit(1)).otherwise(F.lit(bins))))
-        .alias("bin"))
-    w = (F.col("mx") - F.col("mn")) / F.lit(float(bins))
-    return (grid.join(F.broadcast(counts), ["series", "bin"], "left")
-            .select(F.col("series").alias(series_col), F.col("bin").cast("int").alias("bin"),
-                    (F.col("mn") + (F.col("bin") - 1).cast("double") * w).alias("low"),
-                    (F.col("mn") + F.col("bin").cast("double") * w).alias("high"),
+    grid = []
+    for r in stats:
+        lo_v, hi_v = r["mn"], r["mx"]
+        width = (hi_v - lo_v) / float(bins)
+        for b in range(1, (1 if hi_v == lo_v else bins) + 1):
+            grid.append((r["series"], b, lo_v + float(b - 1) * width, lo_v + float(b) * width))
+    grid_df = spark.createDataFrame(grid, T.StructType(out_schema.fields[:4])).withColumnRenamed(series_col, "series")
+    return (grid_df.join(counts, ["series", "bin"], "left")
+            .select(F.col("series").alias(series_col), "bin", "low", "high",
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 
 
@@ -53,16 +77,18 @@ def grid2d(df: DataFrame, group_col: str, x: str, y: str, bins: int) -> DataFram
     """Binned scatter per group: (group, x_bin, y_bin, n) for non-empty cells.
 
     Only points with both coordinates present count; each axis gets ``bins`` equal-width bins from
-    its own minimum to maximum over those points.
+    its own minimum to maximum over those points (edges computed first, one row per group).
     """
     pts = df.select(F.col(group_col).alias("g"), F.col(x).cast("double").alias("x"),
                     F.col(y).cast("double").alias("y")).filter(_finite(F.col("x")) & _finite(F.col("y")))
-    stats = pts.groupBy("g").agg(F.min("x").alias("xmn"), F.max("x").alias("xmx"),
-                                 F.min("y").alias("ymn"), F.max("y").alias("ymx"))
-    binned = pts.join(F.broadcast(stats), "g").select(
+    stats = _edges(pts.groupBy("g").agg(F.min("x").alias("xmn"), F.max("x").alias("xmx"),
+                                        F.min("y").alias("ymn"), F.max("y").alias("ymx")))
+    key = F.col("g")
+    lim = {c: _case(key, {r["g"]: F.lit(r[c]) for r in stats}) for c in ("xmn", "xmx", "ymn", "ymx")}
+    binned = pts.select(
         "g",
-        _bin(F.col("x"), F.col("xmn"), F.col("xmx"), bins).alias("x_bin"),
-        _bin(F.col("y"), F.col("ymn"), F.col("ymx"), bins).alias("y_bin"))
+        _bin(F.col("x"), lim["xmn"], lim["xmx"], bins).alias("x_bin"),
+        _bin(F.col("y"), lim["ymn"], lim["ymx"], bins).alias("y_bin"))
     return (binned.groupBy("g", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("n"))
             .select(F.col("g").alias(group_col), "x_bin", "y_bin", "n"))
 

@@ -20,6 +20,7 @@ from ladderfill.sources.schemas import FLEET_MEASURES, FLEET_MONTHS_SCHEMA
 from ladderfill.sources.storage import KeyedTable, exists, is_complete, new_run_dir
 
 FLEET_COLUMNS = [f.name for f in FLEET_MONTHS_SCHEMA.fields]
+HISTORY_SCHEMA = T.StructType(FLEET_MONTHS_SCHEMA.fields + [T.StructField("batch", T.StringType())])
 CURRENT_FLEET_COLUMNS = [*FLEET_KEYS, "received_at", "versions", *FLEET_MEASURES]
 CURRENT_FLEET_SCHEMA = T.StructType(
     [f for f in FLEET_MONTHS_SCHEMA.fields if f.name in FLEET_KEYS + ["received_at"]]
@@ -44,27 +45,43 @@ class FleetStore:
     def history_path(self) -> str:
         return f"{self.path}/history"
 
-    def _history(self) -> DataFrame | None:
+    def _history(self, months: list | None = None) -> DataFrame | None:
+        """Delivered rows seen so far; with ``months``, only those months' folders are read."""
         if not exists(self.spark, self.history_path):
             return None
-        return self.spark.read.parquet(self.history_path).select(*FLEET_COLUMNS)
+        df = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
+        if months is not None:
+            df = df.filter(F.col("fleet_month").isin(months))
+        return df.select(*FLEET_COLUMNS)
+
+    @staticmethod
+    def _months(df: DataFrame, limit: int = 100_000) -> list:
+        months = [r[0] for r in df.select("fleet_month").distinct().limit(limit + 1).collect()]
+        if len(months) > limit:
+            raise ValueError("a delivered batch spans too many months")
+        return months
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        """Upsert one delivered batch; a batch id already applied is skipped."""
+        """Upsert one delivered batch; a batch id already applied is skipped.
+
+        History is partitioned by extract month, so a batch reads only the months it touches.
+        """
         batch_id = str(batch_id)
         if self.current.last_batch() == batch_id:
             return
         part = f"{self.history_path}/batch={batch_id}"
         if not is_complete(self.spark, part):
             rows = batch.select(*FLEET_COLUMNS).dropDuplicates()
-            seen = self._history()
+            seen = self._history(self._months(rows))
             if seen is not None:
                 match = [rows[c].eqNullSafe(seen[c]) for c in FLEET_COLUMNS]
                 rows = rows.join(seen, match, "left_anti")
-            rows.write.mode("overwrite").parquet(part)
-        fresh = self.spark.read.parquet(part).select(*FLEET_COLUMNS)
+            rows.write.mode("overwrite").partitionBy("fleet_month").parquet(part)
+        fresh = self.spark.read.schema(FLEET_MONTHS_SCHEMA).parquet(part).select(*FLEET_COLUMNS)
         touched = fresh.select(*FLEET_KEYS).distinct()
-        history = self._history()
+        history = self._history(self._months(fresh))
+        if history is None:
+            return
         affected = history.join(touched, FLEET_KEYS, "left_semi")
         kv = keyed_versions(affected, FLEET_KEYS, "received_at", FLEET_MEASURES)
         rows = kv.filter(F.col("valid")).select(*CURRENT_FLEET_COLUMNS)

@@ -22,7 +22,7 @@ from ladderfill.operators.models import load_models, model_rows, models_frame, s
 from ladderfill.operators.profile import cumulative_counts
 from ladderfill.plans.fleet import cleaned_fleet, fleet_threshold_rows, speeding_fleet
 from ladderfill.sources.readers import read_imputation_models
-from ladderfill.sources.storage import new_run_dir
+from ladderfill.sources.storage import materialize, new_run_dir
 
 COEFFICIENT_SCHEMA = T.StructType([
     T.StructField("target", T.StringType()), T.StructField("segment", T.StringType()),
@@ -42,10 +42,17 @@ def threshold_fit_rows(cleaned: DataFrame, targets: Sequence[specs.ThresholdTarg
 
 
 def fit_threshold_targets(spark: SparkSession, base_dir: str, names: Sequence[str] | None = None,
-                          weight: str | None = None) -> dict[tuple, Fit]:
-    """Fit every (target, segment) of the named threshold targets in one pass."""
+                          weight: str | None = None, routed: DataFrame | None = None) -> dict[tuple, Fit]:
+    """Fit every (target, segment) of the named threshold targets in one pass.
+
+    ``routed`` may supply the cleaned fleet already laid out per target (as from
+    :func:`fleet_threshold_rows`) when a job reuses it.
+    """
     targets = _targets(names)
-    rows = threshold_fit_rows(cleaned_fleet(spark, base_dir), targets)
+    if routed is None:
+        rows = threshold_fit_rows(cleaned_fleet(spark, base_dir), targets)
+    else:
+        rows = routed.filter((F.col("regime") == C.MODEL) & F.col("label").isNotNull() & (F.col("split") == "train"))
     fits = fit_groups(rows, ["target", "segment"], ["hi", "lo"], "label", weight=weight)
     return {f.group: f for f in fits}
 
@@ -78,11 +85,6 @@ def threshold_models(spark: SparkSession, fits: dict[tuple, Fit],
     return models_frame(spark, rows)
 
 
-def regime_counts(cleaned: DataFrame, targets: Sequence[specs.ThresholdTarget]) -> DataFrame:
-    return (fleet_threshold_rows(cleaned, targets=targets)
-            .groupBy("target", "regime").agg(F.count(F.lit(1)).alias("n")))
-
-
 def train_threshold(spark: SparkSession, base_dir: str, name: str, model_dir: str | None = None) -> DataFrame:
     """Fit one target's two-segment model; store it and the cleaned fleet's regime counts.
 
@@ -90,10 +92,12 @@ def train_threshold(spark: SparkSession, base_dir: str, name: str, model_dir: st
     terms intercept, hi and lo.
     """
     t = specs.THRESHOLD_BY_NAME[name]
-    fits = fit_threshold_targets(spark, base_dir, [name])
+    routed = materialize(spark, fleet_threshold_rows(cleaned_fleet(spark, base_dir), targets=[t]),
+                         f"train_{name}_rows")
+    fits = fit_threshold_targets(spark, base_dir, [name], routed=routed)
     out_dir = model_dir or new_run_dir(spark, f"train_{name}")
     save_models(threshold_models(spark, fits, [t]), f"{out_dir}/models")
-    regime_counts(cleaned_fleet(spark, base_dir), [t]).write.parquet(f"{out_dir}/regime_counts")
+    routed.groupBy("target", "regime").agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{out_dir}/regime_counts")
     rows = coefficient_rows(fits, [(t.name, C.SMALL), (t.name, C.LARGE)], ["hi", "lo"])
     return spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
 
@@ -249,7 +253,7 @@ def cut_search(spark: SparkSession, base_dir: str, steps: int = 20) -> DataFrame
     target's candidates (at most ``steps - 1``, broadcast) and grouped by (target, cut, segment).
     """
     targets = list(specs.THRESHOLD_TARGETS)
-    rows = threshold_fit_rows(cleaned_fleet(spark, base_dir), targets)
+    rows = materialize(spark, threshold_fit_rows(cleaned_fleet(spark, base_dir), targets), "cut_search_rows")
     split_x = None
     for t in targets:
         x = F.col(t.split)
@@ -411,11 +415,12 @@ def tree_breakpoints(spark: SparkSession, base_dir: str, depth: int = 2) -> Data
     from pyspark.ml.regression import DecisionTreeRegressor
 
     jobs = []
-    rows = threshold_fit_rows(cleaned_fleet(spark, base_dir), list(specs.THRESHOLD_TARGETS))
+    rows = materialize(spark, threshold_fit_rows(cleaned_fleet(spark, base_dir), list(specs.THRESHOLD_TARGETS)),
+                       "tree_rows")
     for t in specs.THRESHOLD_TARGETS:
         jobs.append((t.name, t.split_feature, rows.filter(F.col("target") == t.name)
                      .select(F.col(t.split).alias("x"), F.col("label").alias("y"))))
-    sp = speeding_fleet(spark, base_dir).filter(F.col("split") == "train")
+    sp = materialize(spark, speeding_fleet(spark, base_dir).filter(F.col("split") == "train"), "tree_speeding_rows")
     for name, x, y in (("seconds_over75", "seconds_over80", "seconds_over75"),
                        ("seconds_over75", "seconds_over80_per_km", "seconds_over75_per_km"),
                        ("meters_over75", "meters_over80", "meters_over75")):

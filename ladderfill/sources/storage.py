@@ -84,6 +84,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ladderfill/{job}/{uuid.uuid4().hex}"
 
 
+def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate table under the shared folder and read it back.
+
+    For jobs that pass over the same expensive rows several times: the rows are computed once, the
+    lineage is cut, and a lost executor costs a re-read rather than a recomputation.
+    """
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 class KeyedTable:
     """A Parquet table with one row per key, updated by upserts.
 
