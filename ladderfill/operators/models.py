@@ -62,6 +62,13 @@ class TargetModel:
         x = _resolve(self.split_feature, cols)
         return segment(x, self.cuts)
 
+    def with_split_feature(self, feature: str) -> "TargetModel":
+        """The same model routed by another feature, for example to reproduce a scoring job that
+        segmented braking 4.72 on its 5.0 rate although the model was fitted on the 4.5 rate."""
+        return TargetModel(self.target, tuple(
+            SegmentModel(s.segment, feature if s.split_feature is not None else None, s.cut, s.intercept,
+                         s.features, s.coefficients) for s in self.segments))
+
     def segment_lines(self, cols: Mapping[str, Column] | None = None) -> dict[str, Column]:
         """Each segment's linear prediction, evaluated for every row."""
         return {s.segment: linear(s.intercept, s.coefficients, [_resolve(f, cols) for f in s.features])

@@ -79,7 +79,8 @@ def speeding_estimate(name: str, models: Mapping[str, TargetModel]) -> Column:
     return models[name].predict_col(feature_columns())
 
 
-def add_estimates(rated: DataFrame, models: Mapping[str, TargetModel], targets=None) -> DataFrame:
+def add_estimates(rated: DataFrame, models: Mapping[str, TargetModel], targets=None,
+                  on_invalid: str = "keep") -> DataFrame:
     """Append the per-km estimate columns of the named targets (all six by default), in order.
 
     Regime, segment and each segment's line are computed once per target in one projection and
@@ -106,6 +107,12 @@ def add_estimates(rated: DataFrame, models: Mapping[str, TargetModel], targets=N
         scratch += [reg, seg, p]
         final.append(C.estimate(reg, cols[t.hi], cols[t.lo], p).alias(ESTIMATE_COLUMNS[name]))
     staged = rated.select("*", *first) if first else rated
+    if on_invalid == "drop":
+        for name in targets:
+            if name in ESTIMATE_COLUMNS:
+                staged = staged.filter(F.col(f"_reg_{name}") != F.lit(C.INVALID))
+    elif on_invalid != "keep":
+        raise ValueError("on_invalid is 'keep' or 'drop'")
     staged = staged.select("*", *second) if second else staged
     return staged.select("*", *final).drop(*scratch)
 
@@ -120,14 +127,15 @@ def add_totals(df: DataFrame) -> DataFrame:
     return df.select("*", *out)
 
 
-def enrich(archives: DataFrame, models: Mapping[str, TargetModel]) -> DataFrame:
+def enrich(archives: DataFrame, models: Mapping[str, TargetModel], on_invalid: str = "keep") -> DataFrame:
     """The 206 enriched columns: the 183 archive columns unchanged, then the 23 appended doubles.
 
     Columns the input carries besides the 183 (such as an archive tag) stay between the two.
     A narrow projection: no row is dropped (invalid rows get null estimates) and nothing shuffles.
-    Works on a streaming DataFrame as well.
+    Works on a streaming DataFrame as well.  ``on_invalid="drop"`` instead removes rows that some
+    threshold target cannot score, as a filter-and-union workflow loses them.
     """
-    return add_totals(add_estimates(with_rates(archives), models))
+    return add_totals(add_estimates(with_rates(archives), models, on_invalid=on_invalid))
 
 
 def enriched_archives(spark: SparkSession, base_dir: str) -> DataFrame:

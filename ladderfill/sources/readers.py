@@ -115,8 +115,14 @@ def read_imputation_models(spark: SparkSession, base_dir: str) -> DataFrame:
 ARCHIVE_NAMES = ("spring", "autumn")
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """One archive narrowed to the 183 shared columns, in the shared order."""
+def read_archive(spark: SparkSession, path: str, fmt: str = "parquet", sep: str = "|") -> DataFrame:
+    """One archive narrowed to the 183 shared columns, in the shared order.
+
+    ``fmt="delimited"`` reads a delimited text extract with a header (pipe-separated by default),
+    mapping columns by header name and typing them by the shared schema.
+    """
+    if fmt == "delimited":
+        return read_delimited(spark, path, schema=ARCHIVE_SCHEMA, sep=sep)
     return read_parquet(spark, path, ARCHIVE_SCHEMA)
 
 
@@ -124,7 +130,8 @@ def archive_paths(base_dir: str) -> dict[str, str]:
     return {name: table_path(base_dir, f"archive_{name}") for name in ARCHIVE_NAMES}
 
 
-def read_archives(spark: SparkSession, paths: Mapping[str, str], tag: str | None = "archive") -> DataFrame:
+def read_archives(spark: SparkSession, paths: Mapping[str, str], tag: str | None = "archive",
+                  fmt: str = "parquet", sep: str = "|") -> DataFrame:
     """Union of several archives on the 183 shared columns, repeats kept.
 
     Every archive is read against the shared schema, so the union aligns by name.  With ``tag``,
@@ -132,7 +139,7 @@ def read_archives(spark: SparkSession, paths: Mapping[str, str], tag: str | None
     """
     out = None
     for name, path in paths.items():
-        df = read_archive(spark, path)
+        df = read_archive(spark, path, fmt, sep)
         if tag:
             df = df.withColumn(tag, F.lit(name))
         out = df if out is None else out.unionByName(df)

@@ -45,3 +45,15 @@ def test_enrichment_keeps_every_row_and_column(spark, small_dir):
     enriched = archives.enriched_archives(spark, small_dir).drop("archive")
     assert enriched.columns == archives.ENRICHED_COLUMNS
     assert enriched.count() == archives.load_archives(spark, small_dir).count()
+
+
+def test_delimited_archive_reads_like_parquet(spark, small_dir, tmp_path):
+    from ladderfill.sources.readers import archive_paths, read_archive
+
+    parquet = read_archive(spark, archive_paths(small_dir)["autumn"])
+    out = str(tmp_path / "autumn_pipe")
+    raw = spark.read.parquet(archive_paths(small_dir)["autumn"])
+    write_delimited(raw, out, sep="|", header=True)
+    text = read_archive(spark, out, fmt="delimited", sep="|")
+    assert text.columns == parquet.columns
+    assert sorted(map(tuple, text.collect()), key=str) == sorted(map(tuple, parquet.collect()), key=str)

@@ -114,3 +114,29 @@ def test_key_bucket_depends_on_the_key_only(spark):
     assert a == b and min(a.values()) >= 0 and max(a.values()) < 100
     import hashlib
     assert a[42] == int(hashlib.md5(b"100:42").hexdigest()[:8], 16) % 100
+
+
+def test_split_override_reroutes_braking_472(spark):
+    small = SegmentModel("small", "brake_ge45_per_1000km", 10.69, 0.0, ("brake_ge45_per_1000km", "brake_ge50_per_1000km"), (0.5, 0.5))
+    large = SegmentModel("large", "brake_ge45_per_1000km", 10.69, 1.0, ("brake_ge45_per_1000km", "brake_ge50_per_1000km"), (0.5, 0.5))
+    model = TargetModel("brake_ge472", (small, large))
+    df = spark.createDataFrame([(12.0, 5.0)], "brake_ge45_per_1000km double, brake_ge50_per_1000km double")
+    default = df.select(model.segment_col().alias("s")).first().s
+    override = df.select(model.with_split_feature("brake_ge50_per_1000km").segment_col().alias("s")).first().s
+    assert (default, override) == ("large", "small")
+
+
+def test_invalid_rows_kept_by_default_and_dropped_on_request(spark, small_dir):
+    from ladderfill.plans import archives
+
+    source = archives.load_archives(spark, small_dir)
+    models = archives.deployed_models(spark, small_dir)
+    kept = archives.enrich(source, models)
+    dropped = archives.enrich(source, models, on_invalid="drop")
+    n_invalid_rows = kept.filter(
+        F.col("PerKMSecondsAccMeterPerSecSquaredGe361").isNull() | F.col("PerKMSecondsAccMeterPerSecSquaredGe472").isNull()
+        | F.col("PerKMSecondsBrakeMeterPerSecSquaredGe361").isNull()
+        | F.col("PerKMSecondsBrakeMeterPerSecSquaredGe472").isNull()).count()
+    assert kept.count() == source.count()
+    assert dropped.count() == source.count() - n_invalid_rows
+    assert dropped.columns == kept.columns
