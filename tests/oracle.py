@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a Spark result with expected-result SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ SQL_DIR = Path(__file__).resolve().parents[1] / "ladderfill" / "plans" / "sql"
 TABLES = ["fleet_months", "target_fleet", "archive_spring", "archive_autumn", "imputation_models"]
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     p = SQL_DIR / f"{name}.sql"
     return p.read_text() if p.exists() else None
 

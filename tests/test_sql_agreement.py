@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query that has expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 import pytest
 
@@ -70,13 +70,13 @@ def test_every_sql_file_has_a_query():
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql_small(spark, small_dir, name):
-    sql = oracle.reference_sql(name)
+def test_matches_sql_small(spark, small_dir, name):
+    sql = oracle.expected_sql(name)
     assert sql is not None
     assert oracle.compare(QUERIES[name](spark, small_dir), small_dir, sql) == []
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql_odd_rows(spark, odd_dir, name):
-    sql = oracle.reference_sql(name)
+def test_matches_sql_odd_rows(spark, odd_dir, name):
+    sql = oracle.expected_sql(name)
     assert oracle.compare(QUERIES[name](spark, odd_dir), odd_dir, sql) == []
