@@ -1,6 +1,7 @@
 """Structured Streaming jobs: enrich archive files as they arrive, and keep the current fleet table.
 
-Both read a folder of Parquet files as a file stream with an explicit schema.  Enrichment is a
+Both read Parquet files as file streams with an explicit schema, from a folder new files land in
+(or from one named file).  Enrichment is a
 stateless projection appended to a Parquet sink, whose commit log gives each file exactly once
 across restarts.  The fleet merge upserts each micro-batch into the keyed fleet store; the
 store's batch ids make a replayed micro-batch a no-op, so a restart neither loses nor doubles rows.
@@ -8,44 +9,50 @@ store's batch ids make a replayed micro-batch a no-op, so a restart neither lose
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ladderfill.operators.models import TargetModel
-from ladderfill.plans.archives import RETURNED_COLUMNS, deployed_models, enrich
+from ladderfill.plans.archives import ENRICHED_SCHEMA, RETURNED_COLUMNS, deployed_models, enrich
 from ladderfill.plans.merges import FleetStore
-from ladderfill.sources.storage import new_run_dir
+from ladderfill.sources.readers import archive_paths, table_path
+from ladderfill.sources.storage import is_directory, new_run_dir
 from ladderfill.sources.schemas import ARCHIVE_SCHEMA, FLEET_MONTHS_SCHEMA
 
 
-def archive_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
-                   max_files_per_trigger: int = 1000) -> DataFrame:
-    """Archive files arriving in ``source_dir``, read by column name against the 183 shared columns."""
-    return (spark.readStream.schema(ARCHIVE_SCHEMA).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+def file_stream(spark: SparkSession, schema: T.StructType, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Parquet files arriving at ``path`` (a folder), or the one file ``path`` names, as a stream."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def start_enrichment_stream(spark: SparkSession, source_dir: str, models: Mapping[str, TargetModel],
-                            output: str, checkpoint: str, pattern: str = "*.parquet",
-                            available_now: bool = True) -> StreamingQuery:
-    """Append the 206-column enrichment of every arriving archive file to ``output``."""
-    enriched = enrich(archive_stream(spark, source_dir, pattern), models)
+def archive_stream(spark: SparkSession, paths: Sequence[str], max_files_per_trigger: int = 1000) -> DataFrame:
+    """Archive files arriving at any of ``paths``, read by column name against the 183 shared columns."""
+    streams = [file_stream(spark, ARCHIVE_SCHEMA, p, max_files_per_trigger) for p in paths]
+    out = streams[0]
+    for s in streams[1:]:
+        out = out.unionByName(s)
+    return out
+
+
+def start_enrichment_stream(spark: SparkSession, sources: Sequence[str], models: Mapping[str, TargetModel],
+                            output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the 206-column enrichment of every archive file arriving at ``sources`` to ``output``."""
+    enriched = enrich(archive_stream(spark, sources), models)
     writer = (enriched.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", output))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def fleet_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
-                 max_files_per_trigger: int = 1000) -> DataFrame:
-    return (spark.readStream.schema(FLEET_MONTHS_SCHEMA).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
-
-
-def start_fleet_merge_stream(spark: SparkSession, source_dir: str, store_path: str, checkpoint: str,
-                             pattern: str = "*.parquet", available_now: bool = True) -> StreamingQuery:
+def start_fleet_merge_stream(spark: SparkSession, source: str, store_path: str, checkpoint: str,
+                             available_now: bool = True) -> StreamingQuery:
     """Upsert every micro-batch of delivered fleet rows into the current fleet table.
 
     Late rows are never discarded: there is no watermark, because the store keeps every distinct
@@ -56,7 +63,7 @@ def start_fleet_merge_stream(spark: SparkSession, source_dir: str, store_path: s
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.apply(batch, f"stream-{batch_id}")
 
-    writer = (fleet_stream(spark, source_dir, pattern).writeStream.foreachBatch(upsert)
+    writer = (file_stream(spark, FLEET_MONTHS_SCHEMA, source).writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -68,16 +75,15 @@ def enrich_archive_stream(spark: SparkSession, base_dir: str, work_dir: str | No
     Returns the output table projected to vin, score_dt, idl, garage_zip and the 23 appended columns.
     """
     work = work_dir or new_run_dir(spark, "enrich_stream")
-    q = start_enrichment_stream(spark, base_dir, deployed_models(spark, base_dir), f"{work}/out",
-                                f"{work}/checkpoint", pattern="archive_*.parquet")
+    q = start_enrichment_stream(spark, list(archive_paths(base_dir).values()), deployed_models(spark, base_dir),
+                                f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/out").select(*RETURNED_COLUMNS)
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(f"{work}/out").select(*RETURNED_COLUMNS)
 
 
 def fleet_extract_stream_merge(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the fleet merge stream over the fleet files of ``base_dir`` until it is caught up."""
     work = work_dir or new_run_dir(spark, "fleet_stream")
-    q = start_fleet_merge_stream(spark, base_dir, f"{work}/store", f"{work}/checkpoint",
-                                 pattern="fleet_months*.parquet")
+    q = start_fleet_merge_stream(spark, table_path(base_dir, "fleet_months"), f"{work}/store", f"{work}/checkpoint")
     q.awaitTermination()
     return FleetStore(spark, f"{work}/store").read()
