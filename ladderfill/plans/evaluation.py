@@ -110,10 +110,6 @@ def prediction_scatter_grid(spark: SparkSession, base_dir: str, bins: int = 20)
     return grid2d(rows, "target", "label", "p", bins)
 
 
-SCORED_FLEET_COLUMNS = ["vehicle_id", "fleet_month", "target", "regime", "segment", "estimate_rate",
-                        "estimate_seconds", "recorded_seconds"]
-
-
 def score_training_fleet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clamped estimates and restored seconds for every cleaned fleet row and target."""
     rows = scored_fleet(spark, base_dir, with_recorded=True)
