@@ -113,28 +113,29 @@ def regression_metrics(df: DataFrame, group_cols: Sequence[str], label: str, pre
         "mse", F.sqrt("mse").alias("rmse"), "mae")
 
 
-def cumulative_counts(values: DataFrame, group_col: str, value_col: str, parts: int = 64) -> DataFrame:
+def cumulative_counts(values: DataFrame, group_col: str, value_col: str, parts: int | None = None,
+                      values_per_bucket: int = 1_000_000) -> DataFrame:
     """Exact rank information for every distinct value: (group, value, n, cum, total).
 
     ``cum`` counts the rows with a value <= this one within the group.  Values are first
     pre-aggregated to distinct (value, n) pairs, so a value repeated a billion times is one row.
-    Distinct values are then cut into ``parts`` ordered buckets at approximate quantiles whose
-    edges (a few per group) are fixed on the driver; bucket totals give each bucket its offset,
-    and a running sum inside each bucket finishes the job.  No task ever sorts a whole group.
+    Distinct values are then cut into ordered buckets at approximate quantiles whose edges (a few
+    per group) are fixed on the driver; bucket totals give each bucket its offset, and a running
+    sum inside each bucket finishes the job.  No task ever sorts a whole group: unless ``parts``
+    is given, the number of buckets grows with the number of distinct values, about
+    ``values_per_bucket`` each.
     """
-    spark = values.sparkSession
-    counts = (values.select(F.col(group_col).alias("g"), F.col(value_col).alias("v"))
+    counts = (values.select(F.col(group_col).alias("g"), F.col(value_col).cast("double").alias("v"))
               .filter(_finite(F.col("v")))
               .groupBy("g", "v").agg(F.count(F.lit(1)).alias("n")))
+    if parts is None:
+        widest = counts.groupBy("g").agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()[0] or 0
+        parts = int(min(max(64, widest // values_per_bucket + 1), 100_000))
     probs = [i / parts for i in range(1, parts)]
-    edge_rows = (counts.groupBy("g").agg(F.percentile_approx("v", probs, 10000).alias("edges"))
+    accuracy = max(10_000, 10 * parts)
+    edge_rows = (counts.groupBy("g").agg(F.percentile_approx("v", probs, accuracy).alias("edges"))
                  .limit(100_000).collect())
-    edge_schema = T.StructType([T.StructField("g", values.schema[group_col].dataType),
-                                T.StructField("edges", T.ArrayType(T.DoubleType()))])
-    edges = spark.createDataFrame(
-        [(r["g"], sorted(set(float(e) for e in r["edges"]))) for r in edge_rows], edge_schema)
-    bucketed = counts.join(F.broadcast(edges), "g").select(
-        "g", "v", "n", F.size(F.filter("edges", lambda e: e < F.col("v"))).alias("bucket"))
+    bucketed = _bucketize(counts, {r["g"]: sorted(set(float(e) for e in r["edges"])) for r in edge_rows})
     totals = bucketed.groupBy("g", "bucket").agg(F.sum("n").alias("bucket_n"))
     by_group = Window.partitionBy("g")
     offsets = totals.select(
@@ -145,3 +146,28 @@ def cumulative_counts(values: DataFrame, group_col: str, value_col: str, parts:
     return (bucketed.join(F.broadcast(offsets), ["g", "bucket"])
             .select(F.col("g").alias(group_col), F.col("v").alias(value_col), "n",
                     (F.col("offset") + F.sum("n").over(running)).alias("cum"), "total"))
+
+
+def _bucketize(counts: DataFrame, edges: dict) -> DataFrame:
+    """Ordered bucket of every (g, v) row by its group's edges, by binary search (MLlib ``Bucketizer``).
+
+    Each group's values sit in their own column (NaN elsewhere), so one multi-column bucketizer
+    serves every group; the number of groups is fixed by the plan.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    names = {g: f"_v{i}" for i, g in enumerate(edges)}
+    if not names:
+        return counts.select("g", "v", "n", F.lit(0).alias("bucket"))
+    nan = F.lit(float("nan"))
+    spread = counts.select("g", "v", "n", *[F.when(F.col("g") == F.lit(g), F.col("v")).otherwise(nan).alias(c)
+                                            for g, c in names.items()])
+    splits = [[float("-inf"), *e, float("inf")] for e in edges.values()]
+    out_cols = [f"{c}_b" for c in names.values()]
+    binned = Bucketizer(splitsArray=splits, inputCols=list(names.values()), outputCols=out_cols,
+                        handleInvalid="keep").transform(spread)
+    bucket = None
+    for g, c in names.items():
+        hit = F.col("g") == F.lit(g)
+        bucket = F.when(hit, F.col(f"{c}_b")) if bucket is None else bucket.when(hit, F.col(f"{c}_b"))
+    return binned.select("g", "v", "n", bucket.cast("int").alias("bucket"))
