@@ -197,12 +197,14 @@ def speeding_scores(archives: DataFrame, models: Mapping[str, TargetModel]) -> D
 
 
 def score_threshold_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every archive row times the four threshold targets: bounds, regime, segment, clamped rate and seconds."""
     s = threshold_scores(load_archives(spark, base_dir), deployed_models(spark, base_dir))
     return s.select("archive", "vin", "score_dt", "target", "hi", "lo", "regime", "segment",
                     "estimate_rate", "estimate_seconds")
 
 
 def score_speeding_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every archive row times the two 75 mph targets: unclamped rate per km and restored total."""
     s = speeding_scores(load_archives(spark, base_dir), deployed_models(spark, base_dir))
     return s.select("archive", "vin", "score_dt", "target", "estimate_rate", "estimate_total")
 
@@ -312,6 +314,7 @@ def enrich_in_stages(spark: SparkSession, archives: DataFrame, models: Mapping[s
 
 
 def checkpoint_restart_enrichment(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Enrich both archives in two stages through a stored table, resuming a stopped run."""
     final = enrich_in_stages(spark, load_archives(spark, base_dir).drop("archive"),
                              deployed_models(spark, base_dir), work_dir or new_run_dir(spark, "staged_enrich"))
     return spark.read.parquet(final).select(*RETURNED_COLUMNS)

@@ -103,18 +103,22 @@ def train_threshold(spark: SparkSession, base_dir: str, name: str, model_dir: st
 
 
 def train_acc_ge361(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Acceleration 3.61 m/s² from the 3.5 (hi) and 4.0 (lo) rates, segmented on hi at 42.3."""
     return train_threshold(spark, base_dir, "acc_ge361")
 
 
 def train_acc_ge472(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Acceleration 4.72 m/s² from the 4.5 (hi) and 5.0 (lo) rates, segmented on lo at 11.05."""
     return train_threshold(spark, base_dir, "acc_ge472")
 
 
 def train_brake_ge361(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Braking 3.61 m/s² from the 3.5 (hi) and 4.0 (lo) rates, segmented on hi at 60.18."""
     return train_threshold(spark, base_dir, "brake_ge361")
 
 
 def train_brake_ge472(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Braking 4.72 m/s² from the 4.5 (hi) and 5.0 (lo) rates, segmented on hi at 10.69."""
     return train_threshold(spark, base_dir, "brake_ge472")
 
 
@@ -192,10 +196,12 @@ def train_speeding(spark: SparkSession, base_dir: str, name: str, model_dir: str
 
 
 def train_speeding_seconds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds over 75 mph per km from the 80 mph rate, distance per trip and mean speed."""
     return train_speeding(spark, base_dir, "seconds_over75")
 
 
 def train_speeding_meters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Meters over 75 mph per km from the 80 mph rate, distance per trip and mean speed."""
     return train_speeding(spark, base_dir, "meters_over75")
 
 
