@@ -6,6 +6,7 @@ was, and a job stopped mid-way leaves the last complete version readable.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +18,7 @@ from ladderfill.plans.audits import vin_key
 from ladderfill.plans.fleet import FLEET_KEYS
 from ladderfill.sources.readers import read_fleet_months
 from ladderfill.sources.schemas import FLEET_MEASURES, FLEET_MONTHS_SCHEMA
-from ladderfill.sources.storage import KeyedTable, exists, is_complete, new_run_dir
+from ladderfill.sources.storage import KeyedTable, exists, is_complete, new_run_dir, write_text
 
 FLEET_COLUMNS = [f.name for f in FLEET_MONTHS_SCHEMA.fields]
 HISTORY_SCHEMA = T.StructType(FLEET_MONTHS_SCHEMA.fields + [T.StructField("batch", T.StringType())])
@@ -31,20 +32,29 @@ CURRENT_FLEET_SCHEMA = T.StructType(
 class FleetStore:
     """The current training fleet, one row per vehicle and month, kept from delivered batches.
 
-    ``history`` holds every distinct delivered row once (append-only, one folder per batch);
-    ``current`` is a keyed table rebuilt only for the vehicle-months a batch touches.  The
-    current row of a key depends only on the set of rows delivered for it, so batches may come
-    in any order, and a replayed batch adds nothing.
+    ``history`` holds every distinct delivered row once, append-only, in one folder per batch and
+    one sub-folder per extract month.  ``current`` is partitioned by extract month and always
+    derived from history: a batch recomputes only the months it touches (reading only their
+    history folders) and replaces only those month partitions (dynamic partition overwrite).  The
+    current row of a key depends only on the set of rows delivered for it, so batches may come in
+    any order; a replayed batch adds nothing, and a batch stopped half-way is redone from the
+    history it already wrote.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        self.current = KeyedTable(spark, f"{self.path}/current", FLEET_KEYS)
 
     @property
     def history_path(self) -> str:
         return f"{self.path}/history"
 
+    @property
+    def current_path(self) -> str:
+        return f"{self.path}/current"
+
+    def _applied_marker(self, batch_id: str) -> str:
+        return f"{self.path}/applied/{batch_id}"
+
     def _history(self, months: list | None = None) -> DataFrame | None:
         """Delivered rows seen so far; with ``months``, only those months' folders are read."""
         if not exists(self.spark, self.history_path):
@@ -62,12 +72,9 @@ class FleetStore:
         return months
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        """Upsert one delivered batch; a batch id already applied is skipped.
-
-        History is partitioned by extract month, so a batch reads only the months it touches.
-        """
+        """Upsert one delivered batch; a batch id already applied is skipped."""
         batch_id = str(batch_id)
-        if self.current.last_batch() == batch_id:
+        if exists(self.spark, self._applied_marker(batch_id)):
             return
         part = f"{self.history_path}/batch={batch_id}"
         if not is_complete(self.spark, part):
@@ -78,20 +85,30 @@ class FleetStore:
                 rows = rows.join(seen, match, "left_anti")
             rows.write.mode("overwrite").partitionBy("fleet_month").parquet(part)
         fresh = self.spark.read.schema(FLEET_MONTHS_SCHEMA).parquet(part).select(*FLEET_COLUMNS)
-        touched = fresh.select(*FLEET_KEYS).distinct()
-        history = self._history(self._months(fresh))
-        if history is None:
-            return
-        affected = history.join(touched, FLEET_KEYS, "left_semi")
-        kv = keyed_versions(affected, FLEET_KEYS, "received_at", FLEET_MEASURES)
-        rows = kv.filter(F.col("valid")).select(*CURRENT_FLEET_COLUMNS)
-        self.current.upsert(rows, batch_id, delete_keys=touched)
+        months = self._months(fresh)
+        if months:
+            kv = keyed_versions(self._history(months), FLEET_KEYS, "received_at", FLEET_MEASURES)
+            rows = kv.filter(F.col("valid")).select(*CURRENT_FLEET_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                if set(self._months(rows)) == set(months):
+                    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                     .partitionBy("fleet_month").parquet(self.current_path))
+                else:
+                    self.rebuild()
+            finally:
+                rows.unpersist()
+        write_text(self.spark, self._applied_marker(batch_id), "applied")
+
+    def rebuild(self) -> None:
+        """Recompute the whole current table from history (used when a touched month ends up empty)."""
+        kv = keyed_versions(self._history(), FLEET_KEYS, "received_at", FLEET_MEASURES)
+        (kv.filter(F.col("valid")).select(*CURRENT_FLEET_COLUMNS)
+         .write.mode("overwrite").partitionBy("fleet_month").parquet(self.current_path))
 
     def read(self) -> DataFrame:
-        df = self.current.read()
-        if df is None:
+        if not exists(self.spark, self.current_path):
             return self.spark.createDataFrame([], CURRENT_FLEET_SCHEMA)
-        return df.select(*CURRENT_FLEET_COLUMNS)
+        return self.spark.read.schema(CURRENT_FLEET_SCHEMA).parquet(self.current_path).select(*CURRENT_FLEET_COLUMNS)
 
 
 def merge_fleet_extracts(spark: SparkSession, base_dir: str, store_path: str | None = None,
