@@ -132,7 +132,8 @@ def merge_enriched(spark: SparkSession, enriched: DataFrame, table: KeyedTable,
                    batch_id: str) -> None:
     """Upsert enriched rows keyed by (vin key, score date); the autumn archive wins over spring.
 
-    Placeholder keys are skipped.  Rows of one archive that share a key must agree on every
+    Within a batch and against rows stored by earlier batches, an autumn row is never replaced by a
+    spring row; a later row from the same archive replaces the stored one.  Placeholder keys are skipped.  Rows of one archive that share a key must agree on every
     enriched value; a key whose rows disagree is written to ``conflicts_path`` and not merged.
     One aggregation decides every key: per archive, the largest and smallest full row agree
     exactly when all rows agree.
@@ -163,6 +164,13 @@ def merge_enriched(spark: SparkSession, enriched: DataFrame, table: KeyedTable,
     decided.filter(~F.col("agree")).select("vin_key", "score_dt", "source", "n_rows") \
         .write.mode("overwrite").parquet(f"{conflicts_path}/batch={batch_id}")
     merged = decided.filter(F.col("agree")).select("vin_key", "score_dt", "source", "payload.*")
+    stored = table.read()
+    if stored is not None:
+        # An autumn row already stored outranks a spring row arriving in a later batch.
+        outranked = (stored.filter(F.col("source") == "autumn").select("vin_key", "score_dt")
+                     .join(merged.filter(F.col("source") == "spring").select("vin_key", "score_dt"),
+                           ["vin_key", "score_dt"], "left_semi"))
+        merged = merged.join(outranked, ["vin_key", "score_dt"], "left_anti")
     table.upsert(merged, batch_id)
 
 
