@@ -404,8 +404,7 @@ def tree_splits(debug: str) -> list[tuple[int, int, float]]:
     for line in debug.splitlines():
         m = _SPLIT_LINE.match(line)
         if m:
-            depth = (len(m.group(1)) - 1) // 1
-            out.append((node, depth, float(m.group(3))))
+            out.append((node, len(m.group(1)) - 1, float(m.group(3))))
             node += 1
     return out
 
@@ -417,9 +416,6 @@ def tree_breakpoints(spark: SparkSession, base_dir: str, depth: int = 2) -> Data
     counters use the second fleet's training vehicles (75 mph counter on the 80 mph counter and on
     its per-km rate).  MLlib fits each tree as a distributed job.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import DecisionTreeRegressor
-
     jobs = []
     rows = materialize(spark, threshold_fit_rows(cleaned_fleet(spark, base_dir), list(specs.THRESHOLD_TARGETS)),
                        "tree_rows")
@@ -433,15 +429,23 @@ def tree_breakpoints(spark: SparkSession, base_dir: str, depth: int = 2) -> Data
         jobs.append((name, x, sp.select(F.col(x).alias("x"), F.col(y).alias("y"))))
     out = []
     for target, feature, data in jobs:
-        data = data.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-        vec = VectorAssembler(inputCols=["x"], outputCol="features").transform(data)
-        model = DecisionTreeRegressor(maxDepth=depth, labelCol="y", featuresCol="features").fit(vec)
-        debug = model.toDebugString
-        for node, d, thr in tree_splits(debug):
+        for node, d, thr in fit_tree_splits(data, "x", "y", depth):
             out.append((target, feature, node, d, thr))
     return spark.createDataFrame(out, BREAKPOINT_SCHEMA)
 
 
+def fit_tree_splits(data: DataFrame, x: str, y: str, depth: int = 2) -> list[tuple[int, int, float]]:
+    """(node, depth, threshold) of a regression tree of ``y`` on the single feature ``x``."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    rows = data.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) \
+        .filter(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
+    vec = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
+    model = DecisionTreeRegressor(maxDepth=depth, labelCol="y", featuresCol="features").fit(vec)
+    return tree_splits(model.toDebugString)
+
+
 def persist_and_reload_models(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Store every model of the model table (one folder per target, routing included) and load them back."""
     path = path or f"{new_run_dir(spark, 'models')}/models"

@@ -50,3 +50,67 @@ def test_three_segment_regression_matches_query(spark, small_dir):
         assert (v is None and terms[k] is None) or terms[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
     scored = model.transform(rows)
     assert {"segment", "prediction"} <= set(scored.columns) and scored.count() == rows.count()
+
+
+def test_tree_finds_a_planted_breakpoint(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    x = rng.uniform(0, 100, 2000)
+    y = np.where(x <= 40, 1.0, 11.0) + rng.normal(0, 0.5, 2000)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
+    splits = training.fit_tree_splits(df, "x", "y", depth=2)
+    root = [s for s in splits if s[0] == 0][0]
+    assert root[1] == 1 and abs(root[2] - 40) < 3
+
+
+def test_model_search_matches_numpy(spark, small_dir):
+    import numpy as np
+
+    fleet = speeding_fleet(spark, small_dir).toPandas()
+    need = ["km", "meters", "distance_per_trip", "mean_speed", "seconds_over80", "seconds_over80_per_km",
+            "seconds_over75", "meters_over80", "meters_over80_per_km", "meters_over75"]
+    fleet = fleet.dropna(subset=need)
+    train, test = fleet[fleet.split == "train"], fleet[fleet.split == "test"]
+
+    def fit(df, cols, y):
+        X = np.column_stack([np.ones(len(df))] + [df[c].to_numpy() for c in cols])
+        beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+        return beta
+
+    def pred(df, cols, beta):
+        return np.column_stack([np.ones(len(df))] + [df[c].to_numpy() for c in cols]) @ beta
+
+    got = {(r.family, r.candidate): r for r in training.speeding_model_selection(spark, small_dir).collect()}
+    # rate_rate: label75 / km on the 80 mph rate, measured on totals
+    beta = fit(train, ["seconds_over80_per_km"], (train.seconds_over75 / train.km).to_numpy())
+    p = pred(test, ["seconds_over80_per_km"], beta) * test.km.to_numpy()
+    e = test.seconds_over75.to_numpy() - p
+    r = got[("seconds", "rate_rate")]
+    assert r.n == len(test)
+    assert r.mse == pytest.approx(float(np.mean(e * e)), rel=1e-6)
+    assert r.mae == pytest.approx(float(np.mean(np.abs(e))), rel=1e-6)
+    # total_raw_km: label75 on the 80 mph counter and km
+    beta = fit(train, ["meters_over80", "km"], train.meters_over75.to_numpy())
+    e = test.meters_over75.to_numpy() - pred(test, ["meters_over80", "km"], beta)
+    assert got[("meters", "total_raw_km")].rmse == pytest.approx(float(np.sqrt(np.mean(e * e))), rel=1e-6)
+
+
+def test_stored_production_models_match_the_single_target_fits(spark, small_dir):
+    table = {(r.target, r.segment): r for r in training.train_imputation_models(spark, small_dir).collect()}
+    single = _as_dict(training.train_brake_ge361(spark, small_dir), ["segment", "term"], "estimate")
+    for seg in ("small", "large"):
+        r = table[("brake_ge361", seg)]
+        assert r.intercept == pytest.approx(single[(seg, "intercept")], rel=1e-9)
+        assert r.coefficients == pytest.approx([single[(seg, "hi")], single[(seg, "lo")]], rel=1e-9)
+    assert len(table) == 10
+
+
+def test_schema_validation_flags_only_the_extras(spark, small_dir):
+    from ladderfill.plans.audits import archive_schema_validation
+
+    rows = archive_schema_validation(spark, small_dir).collect()
+    bad = sorted((r.archive, r.column_name, r.status) for r in rows if r.status != "ok")
+    assert bad == [("autumn", "source_system", "extra"), ("spring", "device_fw", "extra"),
+                   ("spring", "extract_batch", "extra")]
+    assert sum(1 for r in rows if r.status == "ok") == 2 * 183
