@@ -20,6 +20,7 @@ def test_scoring_reads_only_the_columns_it_needs(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     scans = [line for line in plan.split("\n") if "ReadSchema" in line]
+    assert scans
     for line in scans:
         schema = line.split("ReadSchema:")[1]
         assert "pctsecondsduration" not in schema and "idl" not in schema
