@@ -1,7 +1,8 @@
 """Keyed tables maintained by upserts: the current training fleet and the enriched archive.
 
-Both are idempotent: replaying a batch, or rerunning with the same input, leaves the table as it
-was, and a job stopped mid-way leaves the last complete version readable.
+Both are partitioned by month and replace only the months a batch touches.  Both are idempotent:
+replaying a batch, or rerunning with the same input, leaves the table as it was, and a job stopped
+mid-way is redone from what it already stored.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from ladderfill.plans.audits import vin_key
 from ladderfill.plans.fleet import FLEET_KEYS
 from ladderfill.sources.readers import read_fleet_months
 from ladderfill.sources.schemas import FLEET_MEASURES, FLEET_MONTHS_SCHEMA
-from ladderfill.sources.storage import KeyedTable, exists, is_complete, new_run_dir, write_text
+from ladderfill.sources.storage import exists, is_complete, new_run_dir, write_text
 
 FLEET_COLUMNS = [f.name for f in FLEET_MONTHS_SCHEMA.fields]
 HISTORY_SCHEMA = T.StructType(FLEET_MONTHS_SCHEMA.fields + [T.StructField("batch", T.StringType())])
@@ -126,17 +127,75 @@ def merge_fleet_extracts(spark: SparkSession, base_dir: str, store_path: str | N
 # ---------------------------------------------------------------- the enriched archive keyed by vehicle and date
 
 MERGED_COLUMNS = ["vin_key", "score_dt", "source", *APPENDED]
+KEY = ["vin_key", "score_dt"]
 
 
-def merge_enriched(spark: SparkSession, enriched: DataFrame, table: KeyedTable, conflicts_path: str,
-                   batch_id: str) -> None:
-    """Upsert enriched rows keyed by (vin key, score date); the autumn archive wins over spring.
+class EnrichedStore:
+    """The enriched archive keyed by (vin key, scoring date), partitioned by scoring month.
 
-    Within a batch and against rows stored by earlier batches, an autumn row is never replaced by a
-    spring row; a later row from the same archive replaces the stored one.  Placeholder keys are skipped.  Rows of one archive that share a key must agree on every
-    enriched value; a key whose rows disagree is written to ``conflicts_path`` and not merged.
-    One aggregation decides every key: per archive, the largest and smallest full row agree
-    exactly when all rows agree.
+    A batch reads only the stored months it touches, decides each key against what is stored, and
+    replaces only those month partitions (dynamic partition overwrite).  Applied batch ids make a
+    replay a no-op; a batch stopped half-way is redone from its staged decisions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    @property
+    def table_path(self) -> str:
+        return f"{self.path}/table"
+
+    @property
+    def conflicts_path(self) -> str:
+        return f"{self.path}/conflicts"
+
+    def read(self) -> DataFrame | None:
+        if not exists(self.spark, self.table_path):
+            return None
+        return self.spark.read.parquet(self.table_path).select(*MERGED_COLUMNS)
+
+    def apply(self, enriched: DataFrame, batch_id: str) -> None:
+        """Upsert one batch of enriched rows (with their ``archive`` tag)."""
+        batch_id = str(batch_id)
+        marker = f"{self.path}/applied/{batch_id}"
+        if exists(self.spark, marker):
+            return
+        staged = f"{self.path}/staging/decided/batch={batch_id}"
+        if not is_complete(self.spark, staged):
+            decide_keys(enriched).write.mode("overwrite").parquet(staged)
+        decided = self.spark.read.parquet(staged)
+        decided.filter(~F.col("agree")).select(*KEY, "source", "n_rows") \
+            .write.mode("overwrite").parquet(f"{self.conflicts_path}/batch={batch_id}")
+        fresh = (decided.filter(F.col("agree")).select(*KEY, "source", "payload.*")
+                 .withColumn("score_month", F.trunc("score_dt", "month")))
+        months = [r[0] for r in fresh.select("score_month").distinct().limit(100_001).collect()]
+        if len(months) > 100_000:
+            raise ValueError("a batch spans too many scoring months")
+        if months:
+            result = fresh
+            if exists(self.spark, self.table_path):
+                stored = self.spark.read.parquet(self.table_path).filter(F.col("score_month").isin(months))
+                # A stored autumn row outranks a spring row arriving later; otherwise the new row wins.
+                outranked = (fresh.filter(F.col("source") == "spring").select(*KEY)
+                             .join(stored.filter(F.col("source") == "autumn").select(*KEY), KEY, "left_semi"))
+                winners = fresh.join(outranked, KEY, "left_anti")
+                kept = stored.join(winners.select(*KEY), KEY, "left_anti")
+                result = kept.unionByName(winners)
+            # Stage the touched months first: the table cannot be overwritten while it is read.
+            months_path = f"{self.path}/staging/months/batch={batch_id}"
+            result.write.mode("overwrite").parquet(months_path)
+            (self.spark.read.parquet(months_path).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("score_month").parquet(self.table_path))
+        write_text(self.spark, marker, "applied")
+
+
+def decide_keys(enriched: DataFrame) -> DataFrame:
+    """Per (vin key, scoring date): the winning archive, its row count, whether its rows agree, and
+    the 23 appended values.
+
+    Placeholder keys are skipped.  The autumn archive wins over spring.  Rows of one archive that
+    share a key must agree on every enriched value: one aggregation decides every key, since per
+    archive the largest and smallest full row are equal exactly when all rows are.
     """
     key = vin_key(F.col("vin"))
     rows = enriched.withColumn("vin_key", key).filter(F.col("vin_key") != F.lit(specs.PLACEHOLDER_VIN))
@@ -149,35 +208,22 @@ def merge_enriched(spark: SparkSession, enriched: DataFrame, table: KeyedTable,
         aggs += [F.count_if(mine).alias(f"{src}_n"),
                  F.max(F.when(mine, record)).alias(f"{src}_top"),
                  F.min(F.when(mine, record)).alias(f"{src}_bot")]
-    per_key = rows.groupBy("vin_key", "score_dt").agg(*aggs)
+    per_key = rows.groupBy(*KEY).agg(*aggs)
     use_autumn = F.col("autumn_n") > 0
     top = F.when(use_autumn, F.col("autumn_top")).otherwise(F.col("spring_top"))
     bot = F.when(use_autumn, F.col("autumn_bot")).otherwise(F.col("spring_bot"))
-    decided = per_key.select(
-        "vin_key", "score_dt", F.when(use_autumn, F.lit("autumn")).otherwise(F.lit("spring")).alias("source"),
+    return per_key.select(
+        *KEY, F.when(use_autumn, F.lit("autumn")).otherwise(F.lit("spring")).alias("source"),
         F.when(use_autumn, F.col("autumn_n")).otherwise(F.col("spring_n")).alias("n_rows"),
         top["full"].eqNullSafe(bot["full"]).alias("agree"), top["payload"].alias("payload"))
-    staged = f"{conflicts_path}/_decided/batch={batch_id}"
-    if not is_complete(spark, staged):
-        decided.write.mode("overwrite").parquet(staged)
-    decided = spark.read.parquet(staged)
-    decided.filter(~F.col("agree")).select("vin_key", "score_dt", "source", "n_rows") \
-        .write.mode("overwrite").parquet(f"{conflicts_path}/batch={batch_id}")
-    merged = decided.filter(F.col("agree")).select("vin_key", "score_dt", "source", "payload.*")
-    stored = table.read()
-    if stored is not None:
-        # An autumn row already stored outranks a spring row arriving in a later batch.
-        outranked = (stored.filter(F.col("source") == "autumn").select("vin_key", "score_dt")
-                     .join(merged.filter(F.col("source") == "spring").select("vin_key", "score_dt"),
-                           ["vin_key", "score_dt"], "left_semi"))
-        merged = merged.join(outranked, ["vin_key", "score_dt"], "left_anti")
-    table.upsert(merged, batch_id)
 
 
 def merge_enriched_archive(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
-    """Enrich both archives and upsert them into the table keyed by vehicle and scoring date."""
-    path = table_path or new_run_dir(spark, "enriched_keyed")
-    table = KeyedTable(spark, f"{path}/table", ["vin_key", "score_dt"])
-    enriched = enrich(load_archives(spark, base_dir), deployed_models(spark, base_dir))
-    merge_enriched(spark, enriched, table, f"{path}/conflicts", "archives")
-    return table.read().select(*MERGED_COLUMNS)
+    """Enrich both archives and upsert them into the table keyed by vehicle and scoring date.
+
+    Keys whose rows from the winning archive disagree are written to the store's conflicts table
+    and left out.
+    """
+    store = EnrichedStore(spark, table_path or new_run_dir(spark, "enriched_keyed"))
+    store.apply(enrich(load_archives(spark, base_dir), deployed_models(spark, base_dir)), "archives")
+    return store.read()

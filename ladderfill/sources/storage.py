@@ -1,4 +1,4 @@
-"""Shared storage: the folder jobs write to, existence checks, and keyed tables with upserts.
+"""Shared storage: the folder jobs write to, existence checks, markers and materialized tables.
 
 Jobs that write intermediate or keyed tables put them under the cluster's shared checkpoint
 folder (``spark.checkpoint.dir``) so that they survive the loss of any executor.  File-system
@@ -98,55 +98,3 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-class KeyedTable:
-    """A Parquet table with one row per key, updated by upserts.
-
-    Each upsert writes a complete new version beside the old ones and then moves a small pointer
-    file, so readers always see a whole version and a job stopped mid-write leaves the table as it
-    was.  The pointer also records the last applied batch id, which makes replays no-ops.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
-
-    @property
-    def _pointer(self) -> str:
-        return f"{self.path}/_CURRENT"
-
-    def _state(self) -> tuple[int, str | None]:
-        text = read_text(self.spark, self._pointer)
-        if not text:
-            return -1, None
-        version, batch = text.strip().split(",")
-        return int(version), batch
-
-    def version(self) -> int:
-        return self._state()[0]
-
-    def last_batch(self) -> str | None:
-        return self._state()[1]
-
-    def read(self) -> DataFrame | None:
-        v = self.version()
-        return None if v < 0 else self.spark.read.parquet(f"{self.path}/v{v:06d}")
-
-    def upsert(self, rows: DataFrame, batch_id: str, delete_keys: DataFrame | None = None) -> bool:
-        """Replace the rows of every key in ``rows`` (and remove ``delete_keys``); skip a replayed batch."""
-        v, last = self._state()
-        if last == str(batch_id):
-            return False
-        current = self.read()
-        if current is None:
-            merged = rows
-        else:
-            touched = rows.select(*self.keys)
-            if delete_keys is not None:
-                touched = touched.unionByName(delete_keys.select(*self.keys))
-            kept = current.join(touched.distinct(), self.keys, "left_anti")
-            merged = kept.unionByName(rows.select(*current.columns))
-        target = f"{self.path}/v{v + 1:06d}"
-        merged.write.mode("overwrite").parquet(target)
-        write_text(self.spark, self._pointer, f"{v + 1},{batch_id}")
-        return True

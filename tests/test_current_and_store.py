@@ -51,16 +51,16 @@ def test_store_is_order_independent_and_replays_are_no_ops(spark, small_dir, tmp
 
 def test_enriched_merge_keeps_autumn_over_later_spring(spark, small_dir, tmp_path):
     from ladderfill.plans import archives
-    from ladderfill.plans.merges import MERGED_COLUMNS, merge_enriched
-    from ladderfill.sources.storage import KeyedTable
+    from ladderfill.plans.merges import EnrichedStore
 
     enriched = archives.enrich(archives.load_archives(spark, small_dir), archives.deployed_models(spark, small_dir))
-    together = KeyedTable(spark, str(tmp_path / "together"), ["vin_key", "score_dt"])
-    merge_enriched(spark, enriched, together, str(tmp_path / "c1"), "both")
-    apart = KeyedTable(spark, str(tmp_path / "apart"), ["vin_key", "score_dt"])
-    merge_enriched(spark, enriched.filter(F.col("archive") == "autumn"), apart, str(tmp_path / "c2"), "autumn")
-    merge_enriched(spark, enriched.filter(F.col("archive") == "spring"), apart, str(tmp_path / "c2"), "spring")
-    merge_enriched(spark, enriched.filter(F.col("archive") == "spring"), apart, str(tmp_path / "c2"), "spring")
-    a = sorted(map(tuple, together.read().select(*MERGED_COLUMNS).collect()), key=str)
-    b = sorted(map(tuple, apart.read().select(*MERGED_COLUMNS).collect()), key=str)
+    together = EnrichedStore(spark, str(tmp_path / "together"))
+    together.apply(enriched, "both")
+    apart = EnrichedStore(spark, str(tmp_path / "apart"))
+    apart.apply(enriched.filter(F.col("archive") == "autumn"), "autumn")
+    apart.apply(enriched.filter(F.col("archive") == "spring"), "spring")
+    apart.apply(enriched.filter(F.col("archive") == "spring"), "spring")
+    apart.apply(enriched.filter(F.col("archive") == "spring"), "spring-again")
+    a = sorted(map(tuple, together.read().collect()), key=str)
+    b = sorted(map(tuple, apart.read().collect()), key=str)
     assert a == b
