@@ -1,8 +1,9 @@
 """Evaluation and profiles of the deployed models on the fleets.
 
 The deployed models come as a model table (``imputation_models`` or a stored fit) and are
-compiled into Column expressions, so every query here is one scan of the fleet, a generator that
-lays the four targets out long, and one partial aggregation.
+compiled into Column expressions, so every query here is a scan of the fleet, a generator that
+lays the four targets out long, and partial aggregations (two passes for histograms and binned
+scatters, whose edges are fixed first).
 """
 
 from __future__ import annotations
