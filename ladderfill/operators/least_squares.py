@@ -58,13 +58,16 @@ def _valid(cols: Sequence[str], label: str, weight: str | None) -> Column:
 
 def fit_groups(df: DataFrame, group_cols: Sequence[str], terms: Sequence[str], label: str,
                weight: str | None = None,
-               terms_by_group: Mapping[tuple, Sequence[str]] | None = None) -> list[Fit]:
+               terms_by_group: Mapping[tuple, Sequence[str]] | None = None,
+               rollup: bool = False) -> list[Fit]:
     """Fit ``label ~ intercept + terms`` separately in every group of ``group_cols``.
 
     Rows with a null or NaN label or term are left out (per group, only the group's own terms
     count when ``terms_by_group`` gives each group its own list).  With ``weight``, minimises the
     weighted squared error.  A group with fewer than k + 1 rows or a singular design gets no
-    estimates.
+    estimates.  With ``rollup``, the same aggregation also fits every prefix of the grouping (the
+    dropped columns are None in ``Fit.group``), for example a pooled fit per target beside its
+    segment fits.
     """
     terms = list(terms)
     if terms_by_group:
@@ -97,7 +100,8 @@ def fit_groups(df: DataFrame, group_cols: Sequence[str], terms: Sequence[str], l
             aggs.append(F.sum(w * F.col(terms[i]) * F.col(label)).alias(f"s_{i}_y"))
             for j in range(i, k):
                 aggs.append(F.sum(w * F.col(terms[i]) * F.col(terms[j])).alias(f"s_{i}_{j}"))
-    rows = data.groupBy(*group_cols).agg(*aggs).limit(MAX_GROUPS + 1).collect()
+    grouped = data.rollup(*group_cols) if rollup else data.groupBy(*group_cols)
+    rows = grouped.agg(*aggs).limit(MAX_GROUPS + 1).collect()
     if len(rows) > MAX_GROUPS:
         raise ValueError(f"more than {MAX_GROUPS} groups to fit")
     fits = []

@@ -42,18 +42,20 @@ def threshold_fit_rows(cleaned: DataFrame, targets: Sequence[specs.ThresholdTarg
 
 
 def fit_threshold_targets(spark: SparkSession, base_dir: str, names: Sequence[str] | None = None,
-                          weight: str | None = None, routed: DataFrame | None = None) -> dict[tuple, Fit]:
+                          weight: str | None = None, routed: DataFrame | None = None,
+                          pooled: bool = False) -> dict[tuple, Fit]:
     """Fit every (target, segment) of the named threshold targets in one pass.
 
     ``routed`` may supply the cleaned fleet already laid out per target (as from
-    :func:`fleet_threshold_rows`) when a job reuses it.
+    :func:`fleet_threshold_rows`) when a job reuses it.  ``pooled`` adds each target's fit over
+    both segments, keyed ``(target, None)``, from the same aggregation.
     """
     targets = _targets(names)
     if routed is None:
         rows = threshold_fit_rows(cleaned_fleet(spark, base_dir), targets)
     else:
         rows = routed.filter((F.col("regime") == C.MODEL) & F.col("label").isNotNull() & (F.col("split") == "train"))
-    fits = fit_groups(rows, ["target", "segment"], ["hi", "lo"], "label", weight=weight)
+    fits = fit_groups(rows, ["target", "segment"], ["hi", "lo"], "label", weight=weight, rollup=pooled)
     return {f.group: f for f in fits}
 
 
@@ -72,12 +74,18 @@ def coefficient_rows(fits: dict[tuple, Fit], groups: Sequence[tuple], terms: Seq
 
 
 def threshold_models(spark: SparkSession, fits: dict[tuple, Fit],
-                     targets: Sequence[specs.ThresholdTarget]) -> DataFrame:
-    """The fitted threshold models as a model table (features, split feature and cut included)."""
+                     targets: Sequence[specs.ThresholdTarget], fallback: str | None = None) -> DataFrame:
+    """The fitted threshold models as a model table (features, split feature and cut included).
+
+    With ``fallback="pooled"``, a segment that could not be fitted (too few rows, singular design)
+    takes the target's pooled fit, the ``(target, None)`` entry of a rolled-up fit.
+    """
     rows = []
     for t in targets:
         for seg in (C.SMALL, C.LARGE):
             f = fits.get((t.name, seg))
+            if (f is None or not f.ok) and fallback == "pooled":
+                f = fits.get((t.name, None))
             ok = f is not None and f.ok
             rows.append(model_rows(t.name, seg, t.split_feature, t.cut,
                                    f.intercept if ok else None, [t.hi, t.lo],
@@ -85,6 +93,30 @@ def threshold_models(spark: SparkSession, fits: dict[tuple, Fit],
     return models_frame(spark, rows)
 
 
+FIT_REPORT_SCHEMA = T.StructType([
+    T.StructField("target", T.StringType()), T.StructField("segment", T.StringType()),
+    T.StructField("n_rows", T.LongType()), T.StructField("status", T.StringType())])
+
+
+def fit_report(spark: SparkSession, fits: dict[tuple, Fit], targets: Sequence[specs.ThresholdTarget],
+               fallback: str | None = None) -> DataFrame:
+    """Per target and segment: fit rows and whether the stored model is its own fit, the pooled
+    fit of the target, or missing."""
+    rows = []
+    for t in targets:
+        for seg in (C.SMALL, C.LARGE):
+            f = fits.get((t.name, seg))
+            pooled = fits.get((t.name, None))
+            if f is not None and f.ok:
+                status = "fitted"
+            elif fallback == "pooled" and pooled is not None and pooled.ok:
+                status = "pooled"
+            else:
+                status = "unfitted"
+            rows.append((t.name, seg, int(f.n) if f is not None else 0, status))
+    return spark.createDataFrame(rows, FIT_REPORT_SCHEMA)
+
+
 def train_threshold(spark: SparkSession, base_dir: str, name: str, model_dir: str | None = None) -> DataFrame:
     """Fit one target's two-segment model; store it and the cleaned fleet's regime counts.
 
@@ -453,15 +485,20 @@ def persist_and_reload_models(spark: SparkSession, base_dir: str, path: str | No
     return load_models(spark, path)
 
 
-def train_imputation_models(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+def train_imputation_models(spark: SparkSession, base_dir: str, path: str | None = None,
+                            fallback: str | None = None) -> DataFrame:
     """Fit all six production models and store them as one model table, ready for scoring.
 
     The four threshold models come from one aggregation over the training fleet and the two
-    speeding models from one over the second fleet.  Returns the stored table read back.
+    speeding models from one over the second fleet.  With ``fallback="pooled"`` a segment too thin
+    to fit takes its target's pooled fit; a fit report beside the models records which segments
+    did.  Returns the stored table read back.
     """
     path = path or f"{new_run_dir(spark, 'models')}/models"
     names = [t.name for t in specs.SPEEDING_TARGETS]
-    models = threshold_models(spark, fit_threshold_targets(spark, base_dir), specs.THRESHOLD_TARGETS) \
+    fits = fit_threshold_targets(spark, base_dir, pooled=fallback == "pooled")
+    models = threshold_models(spark, fits, specs.THRESHOLD_TARGETS, fallback) \
         .unionByName(speeding_models(spark, speeding_fit(spark, base_dir), names))
     save_models(models, path)
+    fit_report(spark, fits, specs.THRESHOLD_TARGETS, fallback).write.parquet(f"{path}_fit_report")
     return load_models(spark, path)

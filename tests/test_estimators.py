@@ -114,3 +114,23 @@ def test_schema_validation_flags_only_the_extras(spark, small_dir):
     assert bad == [("autumn", "source_system", "extra"), ("spring", "device_fw", "extra"),
                    ("spring", "extract_batch", "extra")]
     assert sum(1 for r in rows if r.status == "ok") == 2 * 183
+
+
+def test_thin_segment_falls_back_to_the_pooled_fit(spark, small_dir, tmp_path):
+    import numpy as np
+
+    path = str(tmp_path / "models")
+    table = {(r.target, r.segment): r for r in
+             training.train_imputation_models(spark, small_dir, path=path, fallback="pooled").collect()}
+    report = {(r.target, r.segment): r.status for r in spark.read.parquet(path + "_fit_report").collect()}
+    rows = training.threshold_fit_rows(cleaned_fleet(spark, small_dir), training._targets(None)).collect()
+    for (target, seg), status in report.items():
+        r = table[(target, seg)]
+        if status == "pooled":
+            sub = [x for x in rows if x.target == target]
+            X = np.column_stack([np.ones(len(sub)), [x.hi for x in sub], [x.lo for x in sub]])
+            beta, *_ = np.linalg.lstsq(X, np.array([x.label for x in sub]), rcond=None)
+            assert [r.intercept, *r.coefficients] == pytest.approx(list(beta), rel=1e-8, abs=1e-10)
+        elif status == "fitted":
+            assert r.intercept is not None
+    assert "pooled" in report.values()
