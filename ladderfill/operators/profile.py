@@ -26,9 +26,10 @@ def _bin(v: Column, mn: Column, mx: Column, bins: int) -> Column:
 
 
 def _edges(stats: DataFrame, limit: int = 100_000) -> list:
+    """Collect per-group edges (one row per group), refusing more groups than ``limit``."""
     rows = stats.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"more than {limit} series to bin")
+        raise ValueError(f"more than {limit} groups to bin")
     return rows
 
 
@@ -133,8 +134,7 @@ def cumulative_counts(values: DataFrame, group_col: str, value_col: str, parts:
         parts = int(min(max(64, widest // values_per_bucket + 1), 100_000))
     probs = [i / parts for i in range(1, parts)]
     accuracy = max(10_000, 10 * parts)
-    edge_rows = (counts.groupBy("g").agg(F.percentile_approx("v", probs, accuracy).alias("edges"))
-                 .limit(100_000).collect())
+    edge_rows = _edges(counts.groupBy("g").agg(F.percentile_approx("v", probs, accuracy).alias("edges")))
     bucketed = _bucketize(counts, {r["g"]: sorted(set(float(e) for e in r["edges"])) for r in edge_rows})
     totals = bucketed.groupBy("g", "bucket").agg(F.sum("n").alias("bucket_n"))
     by_group = Window.partitionBy("g")
