@@ -79,8 +79,25 @@ def speeding_estimate(name: str, models: Mapping[str, TargetModel]) -> Column:
     return models[name].predict_col(feature_columns())
 
 
+def speeding_floor_col(name: str, p: Column, floor: str | None) -> Column:
+    """Optionally keep a 75 mph estimate from falling below 0 or below the recorded 80 mph rate.
+
+    The 75 mph counter can never be smaller than the 80 mph one, nor negative; by default the
+    linear estimate is left as it is.
+    """
+    if floor is None:
+        return p
+    if floor == "zero":
+        bound = F.lit(0.0)
+    elif floor == "counter80":
+        bound = feature_columns()[specs.SPEEDING_BY_NAME[name].rate80]
+    else:
+        raise ValueError("speeding floor is None, 'zero' or 'counter80'")
+    return F.when(p < bound, bound).otherwise(p)
+
+
 def add_estimates(rated: DataFrame, models: Mapping[str, TargetModel], targets=None,
-                  on_invalid: str = "keep") -> DataFrame:
+                  on_invalid: str = "keep", speeding_floor: str | None = None) -> DataFrame:
     """Append the per-km estimate columns of the named targets (all six by default), in order.
 
     Regime, segment and each segment's line are computed once per target in one projection and
@@ -91,7 +108,8 @@ def add_estimates(rated: DataFrame, models: Mapping[str, TargetModel], targets=N
     first, second, final, scratch = [], [], [], []
     for name in targets:
         if name not in ESTIMATE_COLUMNS:
-            final.append(speeding_estimate(name, models).alias(SPEED75_COLUMNS[name]))
+            final.append(speeding_floor_col(name, speeding_estimate(name, models), speeding_floor)
+                         .alias(SPEED75_COLUMNS[name]))
             continue
         t, m = specs.THRESHOLD_BY_NAME[name], models[name]
         reg, seg, p = f"_reg_{name}", f"_seg_{name}", f"_p_{name}"
@@ -127,15 +145,18 @@ def add_totals(df: DataFrame) -> DataFrame:
     return df.select("*", *out)
 
 
-def enrich(archives: DataFrame, models: Mapping[str, TargetModel], on_invalid: str = "keep") -> DataFrame:
+def enrich(archives: DataFrame, models: Mapping[str, TargetModel], on_invalid: str = "keep",
+           speeding_floor: str | None = None) -> DataFrame:
     """The 206 enriched columns: the 183 archive columns unchanged, then the 23 appended doubles.
 
     Columns the input carries besides the 183 (such as an archive tag) stay between the two.
     A narrow projection: no row is dropped (invalid rows get null estimates) and nothing shuffles.
     Works on a streaming DataFrame as well.  ``on_invalid="drop"`` instead removes rows that some
-    threshold target cannot score, as a filter-and-union workflow loses them.
+    threshold target cannot score, as a filter-and-union workflow loses them.  ``speeding_floor``
+    ("zero" or "counter80") bounds the 75 mph estimates from below.
     """
-    return add_totals(add_estimates(with_rates(archives), models, on_invalid=on_invalid))
+    return add_totals(add_estimates(with_rates(archives), models, on_invalid=on_invalid,
+                                    speeding_floor=speeding_floor))
 
 
 def enriched_archives(spark: SparkSession, base_dir: str) -> DataFrame:

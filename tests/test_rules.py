@@ -140,3 +140,18 @@ def test_invalid_rows_kept_by_default_and_dropped_on_request(spark, small_dir):
     assert kept.count() == source.count()
     assert dropped.count() == source.count() - n_invalid_rows
     assert dropped.columns == kept.columns
+
+
+def test_speeding_floor_is_optional(spark, small_dir):
+    from ladderfill.plans import archives
+
+    source = archives.load_archives(spark, small_dir)
+    models = archives.deployed_models(spark, small_dir)
+    plain = archives.enrich(source, models)
+    floored = archives.enrich(source, models, speeding_floor="counter80")
+    assert floored.filter(F.col("PerKMSecondsOverMph75") < F.col("PerKMSecondsOverMph80")).count() == 0
+    assert floored.filter(F.col("PerKMMetersOverMph75") < F.col("PerKMMetersOverMph80")).count() == 0
+    assert plain.count() == floored.count()
+    unchanged = plain.filter(F.col("PerKMSecondsOverMph75") >= F.col("PerKMSecondsOverMph80")).count()
+    kept = floored.filter(F.col("PerKMSecondsOverMph75") > F.col("PerKMSecondsOverMph80")).count()
+    assert kept <= unchanged
