@@ -284,23 +284,17 @@ def quantile_candidates(values: DataFrame, group_col: str, value_col: str, steps
             .select(group_col, F.col(value_col).alias("cut")).distinct())
 
 
-def cut_search(spark: SparkSession, base_dir: str, steps: int = 20) -> DataFrame:
-    """For each threshold target, the two-segment squared error at every 5% quantile of its split bound.
+def search_cuts(spark: SparkSession, rows: DataFrame, terms: Sequence[str], label: str, steps: int = 20) -> DataFrame:
+    """Two-segment squared error at every 1/steps quantile of ``x``, per ``target``.
 
-    All candidates of all targets are fitted from one aggregation: each fit row is paired with its
+    ``rows`` has columns target, x (the split value), the ``terms`` and the ``label``.  All
+    candidates of all targets are fitted from one aggregation: each row is paired with its
     target's candidates (at most ``steps - 1``, broadcast) and grouped by (target, cut, segment).
     """
-    targets = list(specs.THRESHOLD_TARGETS)
-    rows = materialize(spark, threshold_fit_rows(cleaned_fleet(spark, base_dir), targets), "cut_search_rows")
-    split_x = None
-    for t in targets:
-        x = F.col(t.split)
-        split_x = F.when(F.col("target") == t.name, x) if split_x is None else split_x.when(F.col("target") == t.name, x)
-    rows = rows.withColumn("x", split_x)
     cands = quantile_candidates(rows, "target", "x", steps)
     paired = (rows.join(F.broadcast(cands), "target")
               .withColumn("segment", F.when(F.col("x") <= F.col("cut"), F.lit(C.SMALL)).otherwise(F.lit(C.LARGE))))
-    fits = {f.group: f for f in fit_groups(paired, ["target", "cut", "segment"], ["hi", "lo"], "label")}
+    fits = {f.group: f for f in fit_groups(paired, ["target", "cut", "segment"], list(terms), label)}
     cand_rows = sorted({(g[0], g[1]) for g in fits})
     out = []
     for target, cut in cand_rows:
@@ -315,6 +309,33 @@ def cut_search(spark: SparkSession, base_dir: str, steps: int = 20) -> DataFrame
     return spark.createDataFrame([tuple(r) for r in out], CUT_SEARCH_SCHEMA)
 
 
+def cut_search(spark: SparkSession, base_dir: str, steps: int = 20) -> DataFrame:
+    """For each threshold target, the two-segment squared error at every 5% quantile of its split bound."""
+    targets = list(specs.THRESHOLD_TARGETS)
+    rows = materialize(spark, threshold_fit_rows(cleaned_fleet(spark, base_dir), targets), "cut_search_rows")
+    split_x = None
+    for t in targets:
+        x = F.col(t.split)
+        split_x = F.when(F.col("target") == t.name, x) if split_x is None else split_x.when(F.col("target") == t.name, x)
+    return search_cuts(spark, rows.withColumn("x", split_x), ["hi", "lo"], "label", steps)
+
+
+def speeding_cut_search(spark: SparkSession, base_dir: str, steps: int = 20) -> DataFrame:
+    """Cut search for the segmented speeding design: total 75 mph counter on the 80 mph counter and km.
+
+    For each family (seconds, meters) the split value is the 80 mph counter, as in the two-segment
+    design of the model search; fit rows are the second fleet's training vehicles with every input.
+    The best cut re-derives the speeding cut point from the data.
+    """
+    fleet = speeding_fleet(spark, base_dir).filter(F.col("split") == "train")
+    structs = []
+    for fam, (raw, _rate, label75) in FAMILY_COLUMNS.items():
+        structs.append(F.struct(F.lit(fam).alias("target"), F.col(raw).alias("x"), F.col(raw).alias("raw"),
+                                F.col("km").alias("km"), F.col(label75).alias("label")))
+    rows = materialize(spark, fleet.select(C.rows_of(structs)), "speeding_cut_rows")
+    return search_cuts(spark, rows, ["raw", "km"], "label", steps)
+
+
 # ---------------------------------------------------------------- speeding model search
 
 SELECTION_SCHEMA = T.StructType([

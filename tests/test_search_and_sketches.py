@@ -80,3 +80,13 @@ def test_approximate_distinct_vins_within_five_percent(spark, small_dir):
     exact["both"] = keys.select("k").distinct().count()
     for scope, n in exact.items():
         assert abs(got[scope].approx_vins - n) <= 0.05 * n
+
+
+def test_speeding_cut_search_flags_one_best_cut_per_family(spark, small_dir):
+    rows = training.speeding_cut_search(spark, small_dir).collect()
+    for fam in ("seconds", "meters"):
+        mine = [r for r in rows if r.target == fam]
+        assert mine and sum(r.best for r in mine) == 1
+        best = [r for r in mine if r.best][0]
+        assert best.sse == min(r.sse for r in mine if r.sse is not None)
+        assert all(r.n_small + r.n_large == mine[0].n_small + mine[0].n_large for r in mine)
