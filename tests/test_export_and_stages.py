@@ -57,3 +57,21 @@ def test_delimited_archive_reads_like_parquet(spark, small_dir, tmp_path):
     text = read_archive(spark, out, fmt="delimited", sep="|")
     assert text.columns == parquet.columns
     assert sorted(map(tuple, text.collect()), key=str) == sorted(map(tuple, parquet.collect()), key=str)
+
+
+def test_inputs_missing_or_mistyping_a_column_are_rejected(spark, small_dir, tmp_path):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from ladderfill.sources.readers import SchemaMismatch, archive_paths, read_archive, read_fleet_months
+
+    base = tmp_path / "tables"
+    spark.read.parquet(f"{small_dir}/fleet_months.parquet").drop("SecondsAccMeterPerSecSquaredGe361") \
+        .write.parquet(str(base / "fleet_months.parquet"))
+    with pytest.raises(SchemaMismatch):
+        read_fleet_months(spark, str(base))
+    bad = str(tmp_path / "archive_bad.parquet")
+    spark.read.parquet(archive_paths(small_dir)["spring"]).withColumn("garage_zip", F.col("garage_zip").cast("int")) \
+        .write.parquet(bad)
+    with pytest.raises(SchemaMismatch):
+        read_archive(spark, bad)
