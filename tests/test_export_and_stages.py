@@ -71,7 +71,7 @@ def test_inputs_missing_or_mistyping_a_column_are_rejected(spark, small_dir, tmp
     with pytest.raises(SchemaMismatch):
         read_fleet_months(spark, str(base))
     bad = str(tmp_path / "archive_bad.parquet")
-    spark.read.parquet(archive_paths(small_dir)["spring"]).withColumn("garage_zip", F.col("garage_zip").cast("int")) \
+    spark.read.parquet(archive_paths(small_dir)["spring"]).withColumn("counttotaltrips", F.col("counttotaltrips").cast("int")) \
         .write.parquet(bad)
     with pytest.raises(SchemaMismatch):
         read_archive(spark, bad)
