@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from ladderfill import specs
 from ladderfill.functions import columns as C
 from ladderfill.operators.least_squares import Fit, fit_groups
 from ladderfill.operators.models import load_models, model_rows, models_frame, save_models
-from ladderfill.operators.profile import cumulative_counts
+from ladderfill.operators.profile import cumulative_counts, regression_metrics
 from ladderfill.plans.fleet import cleaned_fleet, fleet_threshold_rows, speeding_fleet
 from ladderfill.sources.readers import read_imputation_models
 from ladderfill.sources.storage import materialize, new_run_dir
@@ -408,8 +410,6 @@ def speeding_model_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     candidates and segments; the fitted coefficients (a few rows per candidate) are broadcast
     back to score the test rows.
     """
-    from ladderfill.operators.profile import regression_metrics
-
     cands = speeding_candidates()
     fleet = speeding_fleet(spark, base_dir)
     complete = None
@@ -489,9 +489,6 @@ def tree_breakpoints(spark: SparkSession, base_dir: str, depth: int = 2) -> Data
 
 def fit_tree_splits(data: DataFrame, x: str, y: str, depth: int = 2) -> list[tuple[int, int, float]]:
     """(node, depth, threshold) of a regression tree of ``y`` on the single feature ``x``."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import DecisionTreeRegressor
-
     rows = data.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) \
         .filter(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
     vec = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
