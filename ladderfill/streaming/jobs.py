@@ -1,9 +1,8 @@
 """Structured Streaming jobs: enrich archive files as they arrive, and keep the current fleet table.
 
 Both read Parquet files as file streams with an explicit schema, from a folder new files land in
-(or from one named file).  Enrichment is a
-stateless projection appended to a Parquet sink, whose commit log gives each file exactly once
-across restarts.  The fleet merge upserts each micro-batch into the keyed fleet store; the
+(or from one named file).  Enrichment is a stateless projection appended to a Parquet sink, whose
+commit log gives each file exactly once across restarts.  The fleet merge upserts each micro-batch into the keyed fleet store; the
 store's batch ids make a replayed micro-batch a no-op, so a restart neither loses nor doubles rows.
 """
 
@@ -56,7 +55,7 @@ def start_fleet_merge_stream(spark: SparkSession, source: str, store_path: str,
     """Upsert every micro-batch of delivered fleet rows into the current fleet table.
 
     Late rows are never discarded: there is no watermark, because the store keeps every distinct
-    delivered row and recomputes only the keys a batch touches.
+    delivered row and recomputes only the months a batch touches.
     """
     store = FleetStore(spark, store_path)
 
