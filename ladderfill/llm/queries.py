@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from ladderfill.llm.chunk_dedup import remove_repeated_passages
 from ladderfill.llm.decontamination import contained_items
 from ladderfill.llm.language_id import identify_language, train_pieces, vocabulary_path
+from ladderfill.llm.repeated_windows import repeated_spans
 from ladderfill.llm.shingle_join import similar_documents
 from ladderfill.llm.source_mixing import mix_sources
+from ladderfill.llm.text_likelihood import score_texts
+from ladderfill.llm.toxicity import learn_lexicon, score_toxicity
+from ladderfill.llm.vector_neighbors import near_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +68,29 @@ def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages an earlier one has: text, bytes removed and their spans."""
     return remove_repeated_passages(_table(spark, folder, "documents"), report=True)
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur anywhere else: sizes, spans, digest."""
+    found = repeated_spans(spark, _table(spark, folder, "documents"))
+    return found.withColumn("n_spans", F.size("spans").cast("long")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, by a lexicon of the labelled ones outside the held-out fifth."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", in_fold("doc_id", 5, 0).alias("held_out"))
+    labels = _table(spark, folder, "labels").where(~in_fold("doc_id", 5, 0))
+    lexicon = learn_lexicon(spark, docs.where("not held_out"), labels)
+    return score_toxicity(spark, docs, lexicon).drop("text")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links, component and survivor for every embedding: cosine 0.98 or more within a label."""
+    return near_duplicates(spark, _table(spark, folder, "embeddings"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 likelihood of every document, learned from all but a held-out tenth."""
+    docs = _table(spark, folder, "documents")
+    return score_texts(spark, docs.withColumn("held_out", in_fold("doc_id", 10, 0)))
