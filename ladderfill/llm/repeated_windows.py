@@ -128,9 +128,11 @@ def _dealt(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iter
 def _repeated(table: pa.Table) -> pa.Table:
     """For every text's part of a bucket, a bit for each fingerprint: whether another text has it too."""
     parts = [np.frombuffer(p.as_buffer(), np.uint64) for p in table.column("prints")]
-    ordered = np.sort(np.concatenate(parts))
+    flat = np.concatenate(parts)
+    ordered = np.sort(flat)
     again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    masks = [np.packbits(np.isin(p, again)).tobytes() if len(again) else b"" for p in parts]
+    hit = again[np.searchsorted(again, flat).clip(max=len(again) - 1)] == flat if len(again) else np.zeros(len(flat), bool)
+    masks = [np.packbits(own).tobytes() for own in np.split(hit, np.cumsum([len(p) for p in parts])[:-1])]
     found = [bool(m.strip(b"\0")) for m in masks]
     return pa.table({"key": table.column("key"), "bucket": table.column("bucket"), "mask": pa.array(masks, pa.binary())}).filter(pa.array(found))
 
