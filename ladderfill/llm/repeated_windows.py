@@ -9,6 +9,8 @@ that is alone in its group is finished:
 2. The windows left are dealt into buckets by the leading digits of their 64-bit fingerprint.
 3. Within a bucket the remaining digits are sorted; equal neighbours are exactly the repeated windows.
 
+Texts travel in packs of a few megabytes, and a pack sends each fingerprint once, however often it has it.
+
 Equal texts are one text with copies throughout.  Windows are compared by 64-bit fingerprints.
 """
 
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,14 +95,25 @@ def _first_digits(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
                                               as_lists(twice[at: at + 1000])], ["key", "digit", "twice"])
 
 
-def _candidates(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(bytes, starts, fingerprints) of the windows whose first digit is not alone."""
-    digits = batch.column("digits")
-    for k, (data, least, _, prints) in enumerate(Windows(length).read(batch.column("text"))):
+def _packed(batches: Iterator[pa.RecordBatch], size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Texts put together to packs of about ``size`` bytes, each named by the key of its first text."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
+        edges = np.unique(np.concatenate([[0], np.searchsorted(sizes, np.arange(size, sizes[-1] if len(sizes) else 0, size)), [len(sizes)]]))
+        lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.concat_arrays([batch.column(c)])) for c in ("key", "text", "digits")]
+        yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(edges[:-1])), *lists], ["pack", "key", "text", "digits"])
+
+
+def _candidates(pack: dict[str, pa.Scalar], length: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """(bytes by text, starts by text, all fingerprints) of a pack's windows whose first digit is not alone."""
+    texts, places, found = [], [], [np.zeros(0, np.uint64)]
+    for k, (data, least, _, prints) in enumerate(Windows(length).read(pack["text"].values)):
         change = np.concatenate([[True], least[1:] != least[:-1]])[: len(least)]
-        shared = np.isin(least[change], digits[k].values.to_numpy().view(np.uint64))
-        starts = np.flatnonzero(shared[np.cumsum(change) - 1]) if len(least) else np.zeros(0, np.int64)
-        yield data, starts, prints[starts]
+        shared = np.isin(least[change], pack["digits"].values[k].values.to_numpy().view(np.uint64))
+        texts.append(data)
+        places.append(np.flatnonzero(shared[np.cumsum(change) - 1]) if len(least) else np.zeros(0, np.int64))
+        found.append(prints[places[-1]])
+    return texts, places, np.concatenate(found)
 
 
 def _bucket(prints: np.ndarray, buckets: int) -> np.ndarray:
@@ -108,25 +122,17 @@ def _bucket(prints: np.ndarray, buckets: int) -> np.ndarray:
 
 def _dealt(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys, places, parts, size = [], [], [], 0
-        for key, (_, _, prints) in zip(batch.column("key").to_pylist(), _candidates(batch, length)):
-            own = np.unique(prints)
+        for row in range(batch.num_rows):
+            own = np.unique(_candidates({c: batch.column(c)[row] for c in ("text", "digits")}, length)[2])
             edges = np.searchsorted(_bucket(own, buckets), np.arange(buckets + 1, dtype=np.uint64))
-            for k in np.flatnonzero(np.diff(edges)):
-                keys.append(key)
-                places.append(k)
-                parts.append(own[edges[k]: edges[k + 1]].tobytes())
-                size += len(parts[-1])
-            if size > 1 << 24:
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(places, pa.int32()), pa.array(parts, pa.binary())],
-                                                 ["key", "bucket", "prints"])
-                keys, places, parts, size = [], [], [], 0
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(places, pa.int32()), pa.array(parts, pa.binary())],
-                                         ["key", "bucket", "prints"])
+            full = np.flatnonzero(np.diff(edges))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([batch.column("pack")[row].as_py()] * len(full), pa.int64()), pa.array(full, pa.int32()),
+                 pa.array([own[edges[k]: edges[k + 1]].tobytes() for k in full], pa.binary())], ["pack", "bucket", "prints"])
 
 
 def _repeated(table: pa.Table) -> pa.Table:
-    """For every text's part of a bucket, a bit for each fingerprint: whether another text has it too."""
+    """For every pack's part of a bucket, a bit for each fingerprint: whether another pack has it too."""
     parts = [np.frombuffer(p.as_buffer(), np.uint64) for p in table.column("prints")]
     flat = np.concatenate(parts)
     ordered = np.sort(flat)
@@ -134,31 +140,34 @@ def _repeated(table: pa.Table) -> pa.Table:
     hit = again[np.searchsorted(again, flat).clip(max=len(again) - 1)] == flat if len(again) else np.zeros(len(flat), bool)
     masks = [np.packbits(own).tobytes() for own in np.split(hit, np.cumsum([len(p) for p in parts])[:-1])]
     found = [bool(m.strip(b"\0")) for m in masks]
-    return pa.table({"key": table.column("key"), "bucket": table.column("bucket"), "mask": pa.array(masks, pa.binary())}).filter(pa.array(found))
+    return pa.table({"pack": table.column("pack"), "bucket": table.column("bucket"), "mask": pa.array(masks, pa.binary())}).filter(pa.array(found))
 
 
 def _spans(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
-        spans, removed, digests = [], [], []
-        for masks, (data, starts, prints) in zip(batch.column("masks").to_pylist(), _candidates(batch, length)):
+        for row in range(batch.num_rows):
+            texts, places, prints = _candidates({c: batch.column(c)[row] for c in ("text", "digits")}, length)
             own, place, count = np.unique(prints, return_inverse=True, return_counts=True)
             again = count > 1
             edges = np.searchsorted(_bucket(own, buckets), np.arange(buckets + 1, dtype=np.uint64))
-            for part in masks or []:
+            for part in batch.column("masks")[row].as_py() or []:
                 a, b = edges[part["bucket"]], edges[part["bucket"] + 1]
                 again[a:b] |= np.unpackbits(np.frombuffer(part["mask"], np.uint8), count=b - a).astype(bool)
-            hit = starts[again[place]]
-            cut = np.flatnonzero(np.diff(hit) > length)  # windows that touch make one span
-            first, last = (hit[np.r_[0, cut + 1]], hit[np.r_[cut, len(hit) - 1]] + length) if len(hit) else (hit, hit)
-            keep = np.ones(len(data), bool)
-            for a, b in zip(first, last):
-                keep[a:b] = False
-            spans.append([{"start": int(a), "end": int(b)} for a, b in zip(first, last)])
-            removed.append(int((~keep).sum()))
-            digests.append(hashlib.sha256(data[keep].tobytes()).hexdigest())
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(spans, kind), pa.array(removed, pa.int64()),
-                                          pa.array(digests, pa.string())], ["key", "spans", "removed", "digest"])
+            hits = np.split(again[place], np.cumsum([len(p) for p in places])[:-1])
+            spans, removed, digests = [], [], []
+            for data, starts, repeated in zip(texts, places, hits):
+                hit = starts[repeated]
+                cut = np.flatnonzero(np.diff(hit) > length)  # windows that touch make one span
+                first, last = (hit[np.r_[0, cut + 1]], hit[np.r_[cut, len(hit) - 1]] + length) if len(hit) else (hit, hit)
+                keep = np.ones(len(data), bool)
+                for a, b in zip(first, last):
+                    keep[a:b] = False
+                spans.append([{"start": int(a), "end": int(b)} for a, b in zip(first, last)])
+                removed.append(int((~keep).sum()))
+                digests.append(hashlib.sha256(data[keep].tobytes()).hexdigest())
+            yield pa.RecordBatch.from_arrays([batch.column("key")[row].values, pa.array(spans, kind), pa.array(removed, pa.int64()),
+                                              pa.array(digests, pa.string())], ["key", "spans", "removed", "digest"])
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -181,14 +190,16 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     shared = (digits.groupBy("digit").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.max("twice").alias("t"))
               .where("a < b or t > 0").select("digit"))
     open_texts = digits.join(shared, "digit").groupBy("key").agg(F.collect_set("digit").alias("digits"))
-    texts = materialize(spark, long_enough.join(open_texts, "key").dropDuplicates(["key"]), "open-texts")
+    texts = materialize(spark, long_enough.join(open_texts, "key").dropDuplicates(["key"]).select("key", "text", "digits").mapInArrow(
+        _packed, "pack long, key array<long>, text array<string>, digits array<array<long>>"), "open-texts")
     # A first digit stands for half as many windows as a window has grams, on average.
-    windows = (texts.agg(F.sum(F.size("digits"))).first()[0] or 0) * Windows(length).grams // 2
+    windows = (texts.agg(F.sum(F.size(F.flatten("digits")))).first()[0] or 0) * Windows(length).grams // 2
     buckets = 1 + int(windows) // bucket
-    masks = (texts.mapInArrow(lambda batches: _dealt(batches, length, buckets), "key long, bucket int, prints binary")
-             .groupBy("bucket").applyInArrow(_repeated, "key long, bucket int, mask binary")
-             .groupBy("key").agg(F.collect_list(F.struct("bucket", "mask")).alias("masks")))
-    found = texts.join(masks, "key", "left").mapInArrow(
+    masks = (texts.select("pack", "text", "digits").mapInArrow(
+        lambda batches: _dealt(batches, length, buckets), "pack long, bucket int, prints binary")
+        .groupBy("bucket").applyInArrow(_repeated, "pack long, bucket int, mask binary")
+        .groupBy("pack").agg(F.collect_list(F.struct("bucket", "mask")).alias("masks")))  # one bit a window at most
+    found = texts.join(masks, "pack", "left").mapInArrow(
         lambda batches: _spans(batches, length, buckets),
         "key long, spans array<struct<start: long, end: long>>, removed long, digest string")
     copies = rows.where(F.col("n_bytes") >= length).groupBy("key").count().where("count > 1").select("key", F.lit(True).alias("copied"))
