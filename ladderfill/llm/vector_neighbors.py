@@ -80,20 +80,26 @@ def entries(links: np.ndarray, medoid: int) -> np.ndarray:
 def range_search(queries: np.ndarray, x: np.ndarray, links: np.ndarray, least: float, beam: int = 32) -> np.ndarray:
     """Which rows of ``x`` each query finds at a cosine of ``least`` or more (query x row)."""
     start = entries(links, int((x @ x.mean(0)).argmax()))
-    rows = np.arange(len(queries))
     cosine = np.full((len(queries), len(x)), -2.0)  # of what has been visited
     cosine[:, start] = queries @ x[start].T
     done = np.zeros(cosine.shape, bool)
-    going = rows
-    while len(going):  # expand the best of each query's beam until all of it is expanded
-        seen = cosine[going]
-        floor = np.partition(seen, max(len(x) - beam, 0), axis=1)[:, max(len(x) - beam, 0)]
-        open_ = np.where(done[going] | (seen < np.maximum(floor, -1.5)[:, None]), -3.0, seen)
-        best = open_.argmax(1)
-        alive = open_[np.arange(len(going)), best] > -2
-        going, best = going[alive], best[alive]
-        done[going, best] = True
-        _visit(going, links[best], queries, x, cosine)
+    going = np.arange(len(queries))
+    best = start[np.argsort(-cosine[:, start], axis=1)[:, :beam]]  # each query's beam, nearest first
+    while len(going):  # expand the nearest of each beam until all of it is expanded
+        row = going[:, None]
+        open_ = ~done[row, best]
+        alive = open_.any(1)
+        going, best, pick = going[alive], best[alive], open_.argmax(1)[alive]
+        expanded = best[np.arange(len(going)), pick]
+        done[going, expanded] = True
+        found = links[expanded]
+        fresh = (found >= 0) & (cosine[going[:, None], found] < -1.5)
+        _visit(going, found, queries, x, cosine)
+        joined = np.concatenate([best, np.where(fresh, found, 0)], 1)
+        close = cosine[going[:, None], joined]
+        close[:, best.shape[1]:][~fresh] = -3  # seen before: in the beam already, or too far for it
+        order = np.argsort(-close, axis=1, kind="stable")[:, :beam]
+        best = np.take_along_axis(joined, order, 1)
     while True:  # expand everything in range
         who, what = np.nonzero((cosine >= least) & ~done)
         if not len(who):
