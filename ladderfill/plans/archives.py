@@ -254,9 +254,8 @@ def archive_regime_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def speeding_consistency_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per 75 mph target: estimates that are negative or below the recorded 80 mph counter."""
     s = speeding_scores(load_archives(spark, base_dir), deployed_models(spark, base_dir))
-    s = s.filter(F.col("estimate_total").isNotNull())
     below = F.col("recorded80").isNotNull() & (F.col("estimate_total") < F.col("recorded80"))
-    agg = s.groupBy("target").agg(F.count(F.lit(1)).alias("n"),
+    agg = s.groupBy("target").agg(F.count("estimate_total").alias("n"),
                                   F.count_if(F.col("estimate_total") < 0).alias("negative"),
                                   F.count_if(below).alias("below_80"))
     return agg.select("target", "n", "negative", "below_80",

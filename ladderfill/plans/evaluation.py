@@ -75,14 +75,14 @@ def blended_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def out_of_range_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of test model rows whose unclamped estimate leaves [lo, hi]."""
-    rows = _model_rows(scored_fleet(spark, base_dir)).filter(F.col("split") == "test")
-    return _bounds_report(rows)
+    return _bounds_report(scored_fleet(spark, base_dir), (F.col("regime") == C.MODEL) & (F.col("split") == "test"))
 
 
-def _bounds_report(rows: DataFrame) -> DataFrame:
-    above, below = F.col("p") > F.col("hi"), F.col("p") < F.col("lo")
+def _bounds_report(rows: DataFrame, counted: Column) -> DataFrame:
+    """Out-of-range counts per target over the ``counted`` rows; a target without any has n 0."""
+    above, below = counted & (F.col("p") > F.col("hi")), counted & (F.col("p") < F.col("lo"))
     agg = rows.groupBy("target").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(above).alias("n_above"),
+        F.count_if(counted).alias("n"), F.count_if(above).alias("n_above"),
         F.count_if(below).alias("n_below"), F.count_if(above | below).alias("_out"))
     return agg.select("target", "n", "n_above", "n_below",
                       F.try_divide(F.col("_out").cast("double"), F.col("n").cast("double")).alias("share"))
@@ -255,7 +255,7 @@ def target_fleet_regime_shares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cross_fleet_out_of_range_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of the second fleet's model rows whose unclamped estimate leaves [lo, hi]."""
-    return _bounds_report(_model_rows(target_fleet_rows(spark, base_dir, with_models=True)))
+    return _bounds_report(target_fleet_rows(spark, base_dir, with_models=True), F.col("regime") == C.MODEL)
 
 
 def validate_cross_fleet(spark: SparkSession, base_dir: str) -> DataFrame:

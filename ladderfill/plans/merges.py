@@ -7,7 +7,8 @@ mid-way is redone from what it already stored.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,11 +36,11 @@ class FleetStore:
 
     ``history`` holds every distinct delivered row once, append-only, in one folder per batch and
     one sub-folder per extract month.  ``current`` is partitioned by extract month and always
-    derived from history: a batch recomputes only the months it touches (reading only their
-    history folders) and replaces only those month partitions (dynamic partition overwrite).  The
-    current row of a key depends only on the set of rows delivered for it, so batches may come in
-    any order; a replayed batch adds nothing, and a batch stopped half-way is redone from the
-    history it already wrote.
+    derived from history: a batch recomputes only the months it touches and replaces only those
+    month partitions (dynamic partition overwrite).  Keys without a valid current row stay in the
+    table, marked as such, so a touched month is never empty.  The current row of a key depends only
+    on the set of rows delivered for it, so batches may come in any order; a replayed batch adds
+    nothing, and a batch stopped at any point is redone without what it had written itself.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -53,67 +54,43 @@ class FleetStore:
     def current_path(self) -> str:
         return f"{self.path}/current"
 
-    def _applied_marker(self, batch_id: str) -> str:
-        return f"{self.path}/applied/{batch_id}"
-
-    def _history(self, months: list | None = None) -> DataFrame | None:
-        """Delivered rows seen so far; with ``months``, only those months' folders are read."""
+    def _history(self, touched: DataFrame, without: str | None = None) -> DataFrame | None:
+        """Delivered rows of the months in ``touched``, leaving out the batch ``without``."""
         if not exists(self.spark, self.history_path):
             return None
         df = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
-        if months is not None:
-            df = df.filter(F.col("fleet_month").isin(months))
-        return df.select(*FLEET_COLUMNS)
-
-    @staticmethod
-    def _months(df: DataFrame, limit: int = 100_000) -> list:
-        months = [r[0] for r in df.select("fleet_month").distinct().limit(limit + 1).collect()]
-        if len(months) > limit:
-            raise ValueError("a delivered batch spans too many months")
-        return months
-
-    def apply(self, batch: DataFrame, batch_id: str) -> None:
-        """Upsert one delivered batch; a batch id already applied is skipped."""
-        batch_id = str(batch_id)
-        if exists(self.spark, self._applied_marker(batch_id)):
+        if without is not None:
+            df = df.filter(F.col("batch") != without)
+        return df.select(*FLEET_COLUMNS).join(touched.select("fleet_month").distinct(), "fleet_month", "left_semi")
+
+    def apply(self, batch: DataFrame, batch_id: str | None = None) -> None:
+        """Upsert one delivered batch; a batch id already applied is skipped, no id means a new batch."""
+        batch_id = str(batch_id) if batch_id is not None else uuid.uuid4().hex
+        marker = f"{self.path}/applied/{batch_id}"
+        if exists(self.spark, marker):
             return
         part = f"{self.history_path}/batch={batch_id}"
         if not is_complete(self.spark, part):
             rows = batch.select(*FLEET_COLUMNS).dropDuplicates()
-            seen = self._history(self._months(rows))
+            seen = self._history(rows, without=batch_id)
             if seen is not None:
-                match = [rows[c].eqNullSafe(seen[c]) for c in FLEET_COLUMNS]
-                rows = rows.join(seen, match, "left_anti")
+                rows = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in FLEET_COLUMNS], "left_anti")
             rows.write.mode("overwrite").partitionBy("fleet_month").parquet(part)
-        fresh = self.spark.read.schema(FLEET_MONTHS_SCHEMA).parquet(part).select(*FLEET_COLUMNS)
-        months = self._months(fresh)
-        if months:
-            kv = keyed_versions(self._history(months), FLEET_KEYS, "received_at", FLEET_MEASURES)
-            rows = kv.filter(F.col("valid")).select(*CURRENT_FLEET_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                if set(self._months(rows)) == set(months):
-                    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy("fleet_month").parquet(self.current_path))
-                else:
-                    self.rebuild()
-            finally:
-                rows.unpersist()
-        write_text(self.spark, self._applied_marker(batch_id), "applied")
-
-    def rebuild(self) -> None:
-        """Recompute the whole current table from history (used when a touched month ends up empty)."""
-        kv = keyed_versions(self._history(), FLEET_KEYS, "received_at", FLEET_MEASURES)
-        (kv.filter(F.col("valid")).select(*CURRENT_FLEET_COLUMNS)
-         .write.mode("overwrite").partitionBy("fleet_month").parquet(self.current_path))
+        fresh = self.spark.read.schema(FLEET_MONTHS_SCHEMA).parquet(part)
+        versions = keyed_versions(self._history(fresh), FLEET_KEYS, "received_at", FLEET_MEASURES)
+        (versions.select(*CURRENT_FLEET_COLUMNS, "valid").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("fleet_month").parquet(self.current_path))
+        write_text(self.spark, marker, "applied")
 
     def read(self) -> DataFrame:
         if not exists(self.spark, self.current_path):
             return self.spark.createDataFrame([], CURRENT_FLEET_SCHEMA)
-        return self.spark.read.schema(CURRENT_FLEET_SCHEMA).parquet(self.current_path).select(*CURRENT_FLEET_COLUMNS)
+        stored = T.StructType(CURRENT_FLEET_SCHEMA.fields + [T.StructField("valid", T.BooleanType())])
+        return self.spark.read.schema(stored).parquet(self.current_path).filter("valid").select(*CURRENT_FLEET_COLUMNS)
 
 
 def merge_fleet_extracts(spark: SparkSession, base_dir: str, store_path: str | None = None,
-                         batch_id: str = "delivered") -> DataFrame:
+                         batch_id: str | None = None) -> DataFrame:
     """Upsert the delivered fleet table into the current table kept at ``store_path``.
 
     Applying further deliveries to the same store, in any order, gives the current table of
@@ -130,12 +107,16 @@ MERGED_COLUMNS = ["vin_key", "score_dt", "source", *APPENDED]
 KEY = ["vin_key", "score_dt"]
 
 
+SOURCES = ("autumn", "spring")
+
+
 class EnrichedStore:
     """The enriched archive keyed by (vin key, scoring date), partitioned by scoring month.
 
-    A batch reads only the stored months it touches, decides each key against what is stored, and
-    replaces only those month partitions (dynamic partition overwrite).  Applied batch ids make a
-    replay a no-op; a batch stopped half-way is redone from its staged decisions.
+    The table holds, for each key and archive, the smallest and largest digest of all rows delivered so
+    far and one copy of the appended values.  These merge in any order: a key's rows agree exactly when
+    both digests are equal, whichever batches they came in.  A batch replaces only the months it touches.
+    Those months are staged first, and a batch stopped half-way is redone from them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -145,85 +126,62 @@ class EnrichedStore:
     def table_path(self) -> str:
         return f"{self.path}/table"
 
-    @property
-    def conflicts_path(self) -> str:
-        return f"{self.path}/conflicts"
+    def _decided(self) -> DataFrame:
+        """Every key with its winning archive (autumn before spring) and whether that archive's rows agree."""
+        best = F.coalesce(*[F.when(F.col(s).isNotNull(), F.struct(F.lit(s).alias("source"), f"{s}.*")) for s in SOURCES])
+        return (self.spark.read.parquet(self.table_path).withColumn("best", best)
+                .select(*KEY, "best.*", (F.col("best.low") == F.col("best.high")).alias("agree")))
 
-    def read(self) -> DataFrame | None:
-        if not exists(self.spark, self.table_path):
-            return None
-        return self.spark.read.parquet(self.table_path).select(*MERGED_COLUMNS)
+    def read(self) -> DataFrame:
+        """The merged rows; keys whose rows disagree are left out."""
+        return self._decided().filter("agree").select(*KEY, "source", "payload.*").select(*MERGED_COLUMNS)
 
-    def apply(self, enriched: DataFrame, batch_id: str) -> None:
-        """Upsert one batch of enriched rows (with their ``archive`` tag)."""
-        batch_id = str(batch_id)
+    def conflicts(self) -> DataFrame:
+        """Keys whose rows from the winning archive disagree, with the number of rows delivered."""
+        return self._decided().filter("not agree").select(*KEY, "source", "n_rows")
+
+    def apply(self, enriched: DataFrame, batch_id: str | None = None) -> None:
+        """Upsert one batch of enriched rows (with their ``archive`` tag); no id means a new batch."""
+        batch_id = str(batch_id) if batch_id is not None else uuid.uuid4().hex
         marker = f"{self.path}/applied/{batch_id}"
         if exists(self.spark, marker):
             return
-        staged = f"{self.path}/staging/decided/batch={batch_id}"
+        staged = f"{self.path}/staging/batch={batch_id}"
         if not is_complete(self.spark, staged):
-            decide_keys(enriched).write.mode("overwrite").parquet(staged)
-        decided = self.spark.read.parquet(staged)
-        decided.filter(~F.col("agree")).select(*KEY, "source", "n_rows") \
-            .write.mode("overwrite").parquet(f"{self.conflicts_path}/batch={batch_id}")
-        fresh = (decided.filter(F.col("agree")).select(*KEY, "source", "payload.*")
-                 .withColumn("score_month", F.trunc("score_dt", "month")))
-        months = [r[0] for r in fresh.select("score_month").distinct().limit(100_001).collect()]
-        if len(months) > 100_000:
-            raise ValueError("a batch spans too many scoring months")
-        if months:
-            result = fresh
+            fresh = keyed_digests(enriched)
             if exists(self.spark, self.table_path):
-                stored = self.spark.read.parquet(self.table_path).filter(F.col("score_month").isin(months))
-                # A stored autumn row outranks a spring row arriving later; otherwise the new row wins.
-                outranked = (fresh.filter(F.col("source") == "spring").select(*KEY)
-                             .join(stored.filter(F.col("source") == "autumn").select(*KEY), KEY, "left_semi"))
-                winners = fresh.join(outranked, KEY, "left_anti")
-                kept = stored.join(winners.select(*KEY), KEY, "left_anti")
-                result = kept.unionByName(winners)
-            # Stage the touched months first: the table cannot be overwritten while it is read.
-            months_path = f"{self.path}/staging/months/batch={batch_id}"
-            result.write.mode("overwrite").parquet(months_path)
-            (self.spark.read.parquet(months_path).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("score_month").parquet(self.table_path))
+                months = fresh.select("score_month").distinct()
+                stored = self.spark.read.parquet(self.table_path).join(months, "score_month", "left_semi")
+                fresh = merged_digests(fresh.unionByName(stored))
+            fresh.write.mode("overwrite").parquet(staged)
+        (self.spark.read.parquet(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("score_month").parquet(self.table_path))
         write_text(self.spark, marker, "applied")
 
 
-def decide_keys(enriched: DataFrame) -> DataFrame:
-    """Per (vin key, scoring date): the winning archive, its row count, whether its rows agree, and
-    the 23 appended values.
+def merged_digests(rows: DataFrame) -> DataFrame:
+    """One row per key from rows with a struct (n_rows, low, high, payload) or null for each archive."""
+    return rows.groupBy(*KEY, "score_month").agg(*[
+        F.when(F.sum(f"{s}.n_rows") > 0, F.struct(
+            F.sum(f"{s}.n_rows").alias("n_rows"), F.min(f"{s}.low").alias("low"), F.max(f"{s}.high").alias("high"),
+            F.first(f"{s}.payload", ignorenulls=True).alias("payload"))).alias(s) for s in SOURCES])
 
-    Placeholder keys are skipped.  The autumn archive wins over spring.  Rows of one archive that
-    share a key must agree on every enriched value: one aggregation decides every key, since per
-    archive the largest and smallest full row are equal exactly when all rows are.
-    """
-    key = vin_key(F.col("vin"))
-    rows = enriched.withColumn("vin_key", key).filter(F.col("vin_key") != F.lit(specs.PLACEHOLDER_VIN))
-    full = F.struct(*[F.col(c) for c in ENRICHED_COLUMNS])
-    payload = F.struct(*[F.col(c) for c in APPENDED])
-    record = F.struct(full.alias("full"), payload.alias("payload"))
-    aggs = []
-    for src in ("autumn", "spring"):
-        mine = F.col("archive") == F.lit(src)
-        aggs += [F.count_if(mine).alias(f"{src}_n"),
-                 F.max(F.when(mine, record)).alias(f"{src}_top"),
-                 F.min(F.when(mine, record)).alias(f"{src}_bot")]
-    per_key = rows.groupBy(*KEY).agg(*aggs)
-    use_autumn = F.col("autumn_n") > 0
-    top = F.when(use_autumn, F.col("autumn_top")).otherwise(F.col("spring_top"))
-    bot = F.when(use_autumn, F.col("autumn_bot")).otherwise(F.col("spring_bot"))
-    return per_key.select(
-        *KEY, F.when(use_autumn, F.lit("autumn")).otherwise(F.lit("spring")).alias("source"),
-        F.when(use_autumn, F.col("autumn_n")).otherwise(F.col("spring_n")).alias("n_rows"),
-        top["full"].eqNullSafe(bot["full"]).alias("agree"), top["payload"].alias("payload"))
+
+def keyed_digests(enriched: DataFrame) -> DataFrame:
+    """The store's rows for one batch.  Placeholder keys are skipped; digests cover every enriched column."""
+    digest = F.md5(F.to_json(F.struct(*ENRICHED_COLUMNS)))
+    rows = (enriched.withColumn("vin_key", vin_key(F.col("vin"))).filter(F.col("vin_key") != F.lit(specs.PLACEHOLDER_VIN))
+            .select(*KEY, F.trunc("score_dt", "month").alias("score_month"), "archive", digest.alias("digest"),
+                    F.struct(*APPENDED).alias("payload")))
+    record = F.struct(F.lit(1).cast("long").alias("n_rows"), F.col("digest").alias("low"), F.col("digest").alias("high"), "payload")
+    return merged_digests(rows.select(*KEY, "score_month", *[F.when(F.col("archive") == s, record).alias(s) for s in SOURCES]))
 
 
 def merge_enriched_archive(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Enrich both archives and upsert them into the table keyed by vehicle and scoring date.
 
-    Keys whose rows from the winning archive disagree are written to the store's conflicts table
-    and left out.
+    Keys whose rows from the winning archive disagree are left out; the store's ``conflicts`` lists them.
     """
     store = EnrichedStore(spark, table_path or new_run_dir(spark, "enriched_keyed"))
-    store.apply(enrich(load_archives(spark, base_dir), deployed_models(spark, base_dir)), "archives")
+    store.apply(enrich(load_archives(spark, base_dir), deployed_models(spark, base_dir)))
     return store.read()

@@ -405,8 +405,8 @@ def speeding_candidate_rows(fleet: DataFrame, candidates: list[dict]) -> DataFra
 def speeding_model_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit every candidate design on training vehicles and measure each on test vehicles' totals.
 
-    Rows are those of the speeding fleet with every input present, the same rows for all
-    candidates, so the metrics compare like for like.  Fitting is one aggregation over all
+    Each design is fitted on all training rows that have its own inputs.  Test rows are those with
+    every input present, the same for all candidates, so the metrics compare like for like.  Fitting is one aggregation over all
     candidates and segments; the fitted coefficients (a few rows per candidate) are broadcast
     back to score the test rows.
     """
@@ -418,13 +418,13 @@ def speeding_model_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     for c in need:
         cond = F.col(c).isNotNull() & ~F.isnan(F.col(c))
         complete = cond if complete is None else complete & cond
-    long = speeding_candidate_rows(fleet.filter(complete), cands)
+    long = speeding_candidate_rows(fleet.filter(complete | (F.col("split") == "train")), cands)
     by_group = {}
     for c in cands:
         for seg in _segments(c):
             own = c.get("by_segment", {}).get(seg, c["terms"])
             by_group[(c["family"], c["candidate"], seg)] = [f"x{c['terms'].index(t)}" for t in own]
-    fits = fit_groups(long.filter(F.col("split") == "train"), ["family", "candidate", "segment"],
+    fits = fit_groups(long.filter((F.col("split") == "train") & F.col("segment").isNotNull()), ["family", "candidate", "segment"],
                       ["x0", "x1", "x2", "x3"], "y", terms_by_group=by_group)
     coef_rows = []
     for f in fits:

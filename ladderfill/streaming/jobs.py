@@ -8,6 +8,7 @@ store's batch ids make a replayed micro-batch a no-op, so a restart neither lose
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from ladderfill.operators.models import TargetModel
 from ladderfill.plans.archives import ENRICHED_SCHEMA, RETURNED_COLUMNS, deployed_models, enrich
 from ladderfill.plans.merges import FleetStore
 from ladderfill.sources.readers import archive_paths, table_path
-from ladderfill.sources.storage import is_directory, new_run_dir
+from ladderfill.sources.storage import is_directory, new_run_dir, read_text
 from ladderfill.sources.schemas import ARCHIVE_SCHEMA, FLEET_MONTHS_SCHEMA
 
 
@@ -60,7 +61,9 @@ def start_fleet_merge_stream(spark: SparkSession, source: str, store_path: str,
     store = FleetStore(spark, store_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, f"stream-{batch_id}")
+        # A new checkpoint counts from 0 again; its own id keeps its batches apart from earlier ones.
+        query = json.loads(read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
+        store.apply(batch, f"stream-{query}-{batch_id}")
 
     writer = (file_stream(spark, FLEET_MONTHS_SCHEMA, source).writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))

@@ -64,3 +64,33 @@ def test_enriched_merge_keeps_autumn_over_later_spring(spark, small_dir, tmp_pat
     a = sorted(map(tuple, together.read().collect()), key=str)
     b = sorted(map(tuple, apart.read().collect()), key=str)
     assert a == b
+
+
+def test_later_deliveries_and_stopped_batches_are_merged(spark, small_dir, tmp_path):
+    raw = read_fleet_months(spark, small_dir)
+    early, late = raw.filter("vehicle_id % 2 = 0"), raw.filter("vehicle_id % 2 = 1")
+    store = FleetStore(spark, str(tmp_path / "store"))
+    store.apply(early)  # without ids, each delivery is a new batch
+    store.apply(late, "late")
+    expected = _sorted(current_fleet(raw))
+    assert _sorted(store.read()) == expected
+    # A stop after the history files, before the commit marker: the batch must not take its own rows for old ones.
+    (tmp_path / "store/history/batch=late/_SUCCESS").unlink()
+    (tmp_path / "store/applied/late").unlink()
+    store.apply(late, "late")
+    assert _sorted(store.read()) == expected
+
+
+def test_conflicts_are_found_across_batches(spark, small_dir, tmp_path):
+    from ladderfill.plans import archives
+    from ladderfill.plans.merges import EnrichedStore
+
+    enriched = archives.enrich(archives.load_archives(spark, small_dir), archives.deployed_models(spark, small_dir))
+    changed = enriched.withColumn("exposure", F.coalesce("exposure", F.lit(0.0)) + 1)
+    apart, together = EnrichedStore(spark, str(tmp_path / "apart")), EnrichedStore(spark, str(tmp_path / "together"))
+    apart.apply(enriched)
+    merged = apart.read().count()
+    apart.apply(changed)
+    together.apply(enriched.unionByName(changed))
+    assert merged > 0 and apart.read().count() == together.read().count() == 0
+    assert apart.conflicts().count() == together.conflicts().count() >= merged

@@ -64,14 +64,17 @@ def test_tree_finds_a_planted_breakpoint(spark):
     assert root[1] == 1 and abs(root[2] - 40) < 3
 
 
-def test_model_search_matches_numpy(spark, small_dir):
+def test_model_search_matches_numpy(spark, data_root):
+    """Some vehicles have no trips: they count for the designs that do not use distance per trip."""
     import numpy as np
 
-    fleet = speeding_fleet(spark, small_dir).toPandas()
+    tables = str(data_root / "sf0.01")
+    fleet = speeding_fleet(spark, tables).toPandas()
     need = ["km", "meters", "distance_per_trip", "mean_speed", "seconds_over80", "seconds_over80_per_km",
             "seconds_over75", "meters_over80", "meters_over80_per_km", "meters_over75"]
-    fleet = fleet.dropna(subset=need)
-    train, test = fleet[fleet.split == "train"], fleet[fleet.split == "test"]
+    own = [c for c in need if c != "distance_per_trip"]
+    train, test = fleet[fleet.split == "train"].dropna(subset=own), fleet[fleet.split == "test"].dropna(subset=need)
+    assert len(train) > len(train.dropna(subset=need))
 
     def fit(df, cols, y):
         X = np.column_stack([np.ones(len(df))] + [df[c].to_numpy() for c in cols])
@@ -81,7 +84,7 @@ def test_model_search_matches_numpy(spark, small_dir):
     def pred(df, cols, beta):
         return np.column_stack([np.ones(len(df))] + [df[c].to_numpy() for c in cols]) @ beta
 
-    got = {(r.family, r.candidate): r for r in training.speeding_model_selection(spark, small_dir).collect()}
+    got = {(r.family, r.candidate): r for r in training.speeding_model_selection(spark, tables).collect()}
     # rate_rate: label75 / km on the 80 mph rate, measured on totals
     beta = fit(train, ["seconds_over80_per_km"], (train.seconds_over75 / train.km).to_numpy())
     p = pred(test, ["seconds_over80_per_km"], beta) * test.km.to_numpy()
