@@ -1,16 +1,22 @@
 """Readers that hold every input to an explicit schema.
 
 Parquet and delimited text are both read by column name.  A required column that is missing, or
-present with another type, raises :class:`SchemaMismatch` before any data is scanned.
+present with another type, in any file of an input raises :class:`SchemaMismatch` before any data is
+scanned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ladderfill.sources.schemas import (
     ARCHIVE_SCHEMA,
@@ -18,6 +24,7 @@ from ladderfill.sources.schemas import (
     IMPUTATION_MODELS_SCHEMA,
     TARGET_FLEET_SCHEMA,
 )
+from ladderfill.sources.storage import exists
 
 
 class SchemaMismatch(ValueError):
@@ -43,11 +50,49 @@ def check_schema(actual: T.StructType, required: T.StructType, what: str) -> Non
         raise SchemaMismatch(f"{what}: {len(problems)} required column(s) fail: {listed}")
 
 
+def _stored_type(column: pa.Field) -> T.DataType:
+    kind = column.type.value_type if pa.types.is_dictionary(column.type) else column.type
+    return from_arrow_type(kind)
+
+
+def file_problems(spark: SparkSession, files: Sequence[str], required: T.StructType) -> DataFrame:
+    """(file, column, problem) for every required column that a Parquet file lacks or mistypes.
+
+    Spark takes a folder's schema from one of its files and fills in nulls for the others, so each
+    footer is read on its own, by as many tasks as there are hundreds of files.
+    """
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for file in batch["file"]:
+                store, name = FileSystem.from_uri(file)
+                with store.open_input_file(name) as source:
+                    columns = pq.read_schema(source)
+                have = T.StructType([T.StructField(c.name, _stored_type(c)) for c in columns
+                                     if c.name in required.names])
+                found += [(file, *problem) for problem in schema_problems(have, required)]
+            yield pd.DataFrame(found, columns=["file", "column", "problem"], dtype="object")
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(len(files) // 100 + 1)
+    return listed.mapInPandas(check, "file string, column string, problem string")
+
+
+def check_files(spark: SparkSession, files: Sequence[str], required: T.StructType) -> None:
+    """Raise :class:`SchemaMismatch` when any of the Parquet files fails the required columns."""
+    problems = file_problems(spark, files, required).take(20)
+    if problems:
+        raise SchemaMismatch("; ".join(f"{p.file}: {p.column} ({p.problem})" for p in problems))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read Parquet; with a schema, validate the file's columns and read only those columns."""
+    """Read Parquet; with a schema, validate the columns of every file and read only those columns."""
+    found = spark.read.parquet(path)
     if schema is None:
-        return spark.read.parquet(path)
-    check_schema(spark.read.parquet(path).schema, schema, path)
+        return found
+    check_schema(found.schema, schema, path)
+    files = found.inputFiles()
+    if len(files) > 1:
+        check_files(spark, files, schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -55,15 +100,19 @@ _EMPTY_MARK = "\u0000"
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",",
-                   header: bool = True, multiline: bool = True) -> DataFrame:
+                   header: bool = True, multiline: bool = False, infer_types: bool = False) -> DataFrame:
     """Read delimited text with a header, mapping columns by header name rather than position.
 
-    Without a schema every column is read as text.  With one, the header must contain every
-    schema column; other columns are read as text and dropped.  Empty unquoted fields are null.
+    Without a schema every column is read as text, or with ``infer_types`` as the narrowest type that
+    fits all its values (one more pass).  With a schema, the header must contain every schema column;
+    other columns are read as text and dropped.  Empty unquoted fields are null.  A large file is read
+    by many tasks; ``multiline`` allows line breaks inside quoted fields but reads each file in one task.
     """
     opts = {"header": str(header).lower(), "sep": sep, "quote": '"', "escape": '"',
             "multiLine": str(multiline).lower(), "enforceSchema": "false",
             "nullValue": "", "emptyValue": _EMPTY_MARK}
+    if schema is None and infer_types:
+        schema = spark.read.options(**opts).option("inferSchema", "true").csv(path).schema
     names = spark.read.options(**opts).csv(path).columns
     wanted = {f.name: f.dataType for f in (schema.fields if schema else [])}
     missing = [n for n in wanted if n not in names]
@@ -100,12 +149,20 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """The table ``name`` of a folder: ``name.parquet`` or, where that is absent, ``name.csv`` with a header."""
+    text = f"{base_dir.rstrip('/')}/{name}.csv"
+    if not exists(spark, table_path(base_dir, name)) and exists(spark, text):
+        return read_delimited(spark, text, schema)
+    return read_parquet(spark, table_path(base_dir, name), schema)
+
+
 def read_fleet_months(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_parquet(spark, table_path(base_dir, "fleet_months"), FLEET_MONTHS_SCHEMA)
+    return read_table(spark, base_dir, "fleet_months", FLEET_MONTHS_SCHEMA)
 
 
 def read_target_fleet(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_parquet(spark, table_path(base_dir, "target_fleet"), TARGET_FLEET_SCHEMA)
+    return read_table(spark, base_dir, "target_fleet", TARGET_FLEET_SCHEMA)
 
 
 def read_imputation_models(spark: SparkSession, base_dir: str) -> DataFrame:

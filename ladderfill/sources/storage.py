@@ -65,6 +65,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def write_whole(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write Parquet so that ``path`` is either absent or complete: write a sibling, then rename it."""
+    fs, target = _fs(spark, path)
+    sibling = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.tmp-{uuid.uuid4().hex}")
+    df.write.parquet(sibling.toString())
+    if fs.exists(target) or not fs.rename(sibling, target):
+        raise FileExistsError(f"{path} cannot take the finished table {sibling.toString()}")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 

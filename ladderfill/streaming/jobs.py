@@ -1,15 +1,17 @@
 """Structured Streaming jobs: enrich archive files as they arrive, and keep the current fleet table.
 
-Both read Parquet files as file streams with an explicit schema, from a folder new files land in
-(or from one named file).  Enrichment is a stateless projection appended to a Parquet sink, whose
-commit log gives each file exactly once across restarts.  The fleet merge upserts each micro-batch into the keyed fleet store; the
-store's batch ids make a replayed micro-batch a no-op, so a restart neither loses nor doubles rows.
+Both stream the names of Parquet files from a folder new files land in (or one named file).  Each
+micro-batch first checks the columns of all its files, then reads them as an ordinary table: a file that
+lacks or mistypes a column stops the stream before any row of its batch is written.  Enrichment writes one
+folder per micro-batch and the fleet merge upserts into the keyed fleet store; both replace what a stopped
+micro-batch had written, so a restart neither loses nor doubles rows.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -18,37 +20,55 @@ from pyspark.sql.streaming import StreamingQuery
 from ladderfill.operators.models import TargetModel
 from ladderfill.plans.archives import ENRICHED_SCHEMA, RETURNED_COLUMNS, deployed_models, enrich
 from ladderfill.plans.merges import FleetStore
-from ladderfill.sources.readers import archive_paths, table_path
+from ladderfill.sources.readers import archive_paths, check_files, table_path
 from ladderfill.sources.storage import is_directory, new_run_dir, read_text
 from ladderfill.sources.schemas import ARCHIVE_SCHEMA, FLEET_MONTHS_SCHEMA
 
+# The columns Spark gives for whole files.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-def file_stream(spark: SparkSession, schema: T.StructType, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
-    """Parquet files arriving at ``path`` (a folder), or the one file ``path`` names, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_directory(spark, path):
-        return reader.parquet(path)
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    return reader.option("pathGlobFilter", name).parquet(parent)
 
+def arriving_files(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Names of the Parquet files arriving at ``path`` (a folder), or of the one file it names, as a stream.
 
-def archive_stream(spark: SparkSession, paths: Sequence[str], max_files_per_trigger: int = 1000) -> DataFrame:
-    """Archive files arriving at any of ``paths``, read by column name against the 183 shared columns."""
-    streams = [file_stream(spark, ARCHIVE_SCHEMA, p, max_files_per_trigger) for p in paths]
-    out = streams[0]
-    for s in streams[1:]:
-        out = out.unionByName(s)
-    return out
+    Only the names are read here; ``max_files_per_trigger`` sets the pace and bounds a micro-batch.
+    """
+    reader = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    if is_directory(spark, path):
+        return reader.load(path).select("path")
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).load(parent).select("path")
+
+
+def start_file_job(spark: SparkSession, sources: Sequence[str], schema: T.StructType,
+                   job: Callable[[DataFrame, str], None], checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Call ``job`` with the rows of each micro-batch of files and an id that a replay repeats."""
+    def run(names: DataFrame, batch_id: int) -> None:
+        files = [r.path for r in names.collect()]
+        if files:
+            rows = spark.read.schema(schema).parquet(*files)
+            check_files(spark, rows.inputFiles(), schema)
+            # A new checkpoint counts from 0 again; its own id keeps its batches apart from earlier ones.
+            query = json.loads(read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
+            job(rows, f"stream-{query}-{batch_id}")
+
+    names = reduce(DataFrame.union, [arriving_files(spark, s) for s in sources])
+    writer = names.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_enrichment_stream(spark: SparkSession, sources: Sequence[str], models: Mapping[str, TargetModel],
                             output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append the 206-column enrichment of every archive file arriving at ``sources`` to ``output``."""
-    enriched = enrich(archive_stream(spark, sources), models)
-    writer = (enriched.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", output))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Add the 206-column enrichment of every archive file arriving at ``sources`` to ``output``.
+
+    ``output`` has one folder per micro-batch (``batch=<id>``).
+    """
+    def write(archives: DataFrame, batch_id: str) -> None:
+        enrich(archives, models).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    return start_file_job(spark, sources, ARCHIVE_SCHEMA, write, checkpoint, available_now)
 
 
 def start_fleet_merge_stream(spark: SparkSession, source: str, store_path: str, checkpoint: str,
@@ -59,16 +79,7 @@ def start_fleet_merge_stream(spark: SparkSession, source: str, store_path: str,
     delivered row and recomputes only the months a batch touches.
     """
     store = FleetStore(spark, store_path)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # A new checkpoint counts from 0 again; its own id keeps its batches apart from earlier ones.
-        query = json.loads(read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
-        store.apply(batch, f"stream-{query}-{batch_id}")
-
-    writer = (file_stream(spark, FLEET_MONTHS_SCHEMA, source).writeStream.foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_file_job(spark, [source], FLEET_MONTHS_SCHEMA, store.apply, checkpoint, available_now)
 
 
 def enrich_archive_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ def test_enrichment_stream_restart_adds_nothing(spark, small_dir, tmp_path):
     first = spark.read.parquet(out).count()
     jobs.start_enrichment_stream(spark, sources, models, out, ckpt).awaitTermination()
     batch = archives.enrich(archives.load_archives(spark, small_dir), models).drop("archive")
-    streamed = spark.read.parquet(out)
+    streamed = spark.read.parquet(out).drop("batch")
     assert first == streamed.count() == batch.count()
     assert streamed.columns == archives.ENRICHED_COLUMNS
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
