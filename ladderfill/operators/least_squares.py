@@ -2,22 +2,23 @@
 
 Spark computes, per group, the row count, the means and the centred cross-products of the
 features and the label (``avg``, ``covar_pop`` and ``var_pop``, which merge partial results
-stably).  Only those few numbers per group reach the driver, where a k×k system (k ≤ 4) is
-solved.  One pass over the data fits every target and segment at once, instead of one job per
-fit, and partial aggregation keeps the shuffle to a handful of rows per partition.
+stably).  From those few numbers a k×k system (k ≤ 4) is solved: on the driver for groups that the
+job itself names, such as targets and segments (``fit_groups``), or on the executors for groups that
+come from the data, such as one fit per vehicle (``fit_table``).  One pass over the data fits every
+group at once, and partial aggregation keeps the shuffle to a handful of rows per partition.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-MAX_GROUPS = 100_000
+from pyspark.sql import types as T
 
 
 @dataclass
@@ -56,19 +57,10 @@ def _valid(cols: Sequence[str], label: str, weight: str | None) -> Column:
     return cond
 
 
-def fit_groups(df: DataFrame, group_cols: Sequence[str], terms: Sequence[str], label: str,
-               weight: str | None = None,
-               terms_by_group: Mapping[tuple, Sequence[str]] | None = None,
-               rollup: bool = False) -> list[Fit]:
-    """Fit ``label ~ intercept + terms`` separately in every group of ``group_cols``.
-
-    Rows with a null or NaN label or term are left out (per group, only the group's own terms
-    count when ``terms_by_group`` gives each group its own list).  With ``weight``, minimises the
-    weighted squared error.  A group with fewer than k + 1 rows or a singular design gets no
-    estimates.  With ``rollup``, the same aggregation also fits every prefix of the grouping (the
-    dropped columns are None in ``Fit.group``), for example a pooled fit per target beside its
-    segment fits.
-    """
+def group_moments(df: DataFrame, group_cols: Sequence[str], terms: Sequence[str], label: str,
+                  weight: str | None = None, terms_by_group: Mapping[tuple, Sequence[str]] | None = None,
+                  rollup: bool = False) -> DataFrame:
+    """One row per group with the sums or moments a fit needs; see :func:`fit_groups` for the arguments."""
     terms = list(terms)
     if terms_by_group:
         valid = None
@@ -86,7 +78,7 @@ def fit_groups(df: DataFrame, group_cols: Sequence[str], terms: Sequence[str], l
     k = len(terms)
     if weight is None:
         aggs += [F.avg(t).alias(f"m_{i}") for i, t in enumerate(terms)]
-        aggs += [F.avg(label).alias("m_y"), F.var_pop(label).alias("v_y")]
+        aggs += [F.avg(label).alias("m_y"), F.var_pop(label).alias("c_y_y")]
         for i in range(k):
             aggs.append(F.covar_pop(terms[i], label).alias(f"c_{i}_y"))
             for j in range(i, k):
@@ -101,19 +93,75 @@ def fit_groups(df: DataFrame, group_cols: Sequence[str], terms: Sequence[str], l
             for j in range(i, k):
                 aggs.append(F.sum(w * F.col(terms[i]) * F.col(terms[j])).alias(f"s_{i}_{j}"))
     grouped = data.rollup(*group_cols) if rollup else data.groupBy(*group_cols)
-    rows = grouped.agg(*aggs).limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups to fit")
+    return grouped.agg(*aggs)
+
+
+def fit_groups(df: DataFrame, group_cols: Sequence[str], terms: Sequence[str], label: str,
+               weight: str | None = None,
+               terms_by_group: Mapping[tuple, Sequence[str]] | None = None,
+               rollup: bool = False) -> list[Fit]:
+    """Fit ``label ~ intercept + terms`` separately in every group of ``group_cols``.
+
+    Rows with a null or NaN label or term are left out (per group, only the group's own terms
+    count when ``terms_by_group`` gives each group its own list).  With ``weight``, minimises the
+    weighted squared error.  A group with fewer than k + 1 rows or a singular design gets no
+    estimates.  With ``rollup``, the same aggregation also fits every prefix of the grouping (the
+    dropped columns are None in ``Fit.group``), for example a pooled fit per target beside its
+    segment fits.  For groups that the data bring, use :func:`fit_table`.
+    """
+    terms = list(terms)
     fits = []
-    for r in rows:
+    for r in group_moments(df, group_cols, terms, label, weight, terms_by_group, rollup).collect():
         key = tuple(r[g] for g in group_cols)
         own = list(terms_by_group[key]) if terms_by_group and key in terms_by_group else terms
         idx = [terms.index(t) for t in own]
-        fits.append(_solve(key, own, idx, r.asDict(), weight is not None))
+        fits.append(solve(key, own, idx, r.asDict(), weight is not None))
     return fits
 
 
-def _solve(key: tuple, own: list[str], idx: list[int], s: dict, weighted: bool) -> Fit:
+def fit_table(df: DataFrame, group_cols: Sequence[str], terms: Sequence[str], label: str,
+              weight: str | None = None) -> DataFrame:
+    """The fits of :func:`fit_groups` for any number of groups, solved where the moments are.
+
+    Columns: the groups, n, intercept, coefficients (in the order of ``terms``), rss, and the reason why a
+    group has no estimates.
+    """
+    terms, groups = list(terms), list(group_cols)
+
+    def solved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            fits = [solve((), terms, list(range(len(terms))), s, weight is not None) for s in batch.to_dict("records")]
+            out = batch[groups].copy()
+            out["n"] = [f.n for f in fits]
+            out["intercept"] = [f.intercept for f in fits]
+            out["coefficients"] = [list(f.coefficients) if f.ok else None for f in fits]
+            out["rss"] = [f.rss for f in fits]
+            out["reason"] = [f.reason for f in fits]
+            yield out
+
+    schema = T.StructType([df.schema[g] for g in groups] + [
+        T.StructField("n", T.LongType()), T.StructField("intercept", T.DoubleType()),
+        T.StructField("coefficients", T.ArrayType(T.DoubleType())), T.StructField("rss", T.DoubleType()),
+        T.StructField("reason", T.StringType())])
+    return group_moments(df, groups, terms, label, weight).mapInPandas(solved, schema)
+
+
+def merge_moments(a: dict, b: dict) -> dict:
+    """Moments of two disjoint sets of rows together, as :func:`group_moments` gives them without weights."""
+    share = b["n"] / (a["n"] + b["n"])
+    out = {"n": a["n"] + b["n"]}
+    for name in a:
+        kind, *of = name.split("_")
+        if kind in ("m", "c"):
+            out[name] = (1 - share) * a[name] + share * b[name]
+        if kind == "c":
+            apart = [b[f"m_{i}"] - a[f"m_{i}"] for i in of]
+            out[name] += share * (1 - share) * apart[0] * apart[1]
+    return out
+
+
+def solve(key: tuple, own: list[str], idx: list[int], s: dict, weighted: bool = False) -> Fit:
+    """The fit of one group from its moments ``s``; ``idx`` gives the places of its ``own`` terms in them."""
     n = int(s["n"])
     k = len(own)
     fit = Fit(group=key, terms=tuple(own), n=n)
@@ -144,7 +192,7 @@ def _solve(key: tuple, own: list[str], idx: list[int], s: dict, weighted: bool)
                 lo, hi = min(i, j), max(i, j)
                 cov[a, b] = s[f"c_{lo}_{hi}"]
         cxy = np.array([s[f"c_{i}_y"] for i in idx], dtype=float)
-        vy = float(s["v_y"])
+        vy = float(s["c_y_y"])
         scale = float(n)
     diag = np.diag(cov)
     if k and (not np.all(np.isfinite(cov)) or np.any(diag <= 0)):

@@ -3,7 +3,7 @@
 A model table has the columns of ``IMPUTATION_MODELS_SCHEMA``: the target, its segment, the split
 feature and cut that route a row to the segment, and the intercept and coefficients over named
 features.  Scoring never joins the model table to the data: its few rows are read once on the
-driver (their number is checked) and turned into one ``CASE`` expression per target, so scoring
+driver (a few per target) and turned into one ``CASE`` expression per target, so scoring
 is a narrow projection that also runs on a stream.
 """
 
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from ladderfill.functions.columns import LARGE, MEDIUM, SMALL, linear, segment
 from ladderfill.sources.schemas import IMPUTATION_MODELS_SCHEMA
 
-MAX_MODEL_ROWS = 10_000
 MODEL_COLUMNS = [f.name for f in IMPUTATION_MODELS_SCHEMA.fields]
 
 
@@ -94,10 +93,8 @@ def _resolve(name: str, cols: Mapping[str, Column] | None) -> Column:
 
 
 def compile_models(models: DataFrame) -> dict[str, TargetModel]:
-    """Read a model table (at most ``MAX_MODEL_ROWS`` rows) into per-target scoring models."""
-    rows = models.select(*MODEL_COLUMNS).limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(f"a model table holds at most {MAX_MODEL_ROWS} rows")
+    """Read a model table into per-target scoring models."""
+    rows = models.select(*MODEL_COLUMNS).collect()
     grouped: dict[str, list[SegmentModel]] = {}
     for r in rows:
         grouped.setdefault(r["target"], []).append(SegmentModel(

@@ -1,19 +1,20 @@
 """Profiles that replace local plots: histograms, binned scatters, metrics and exact ranks.
 
 Each returns a small DataFrame computed by partial aggregation, so no raw rows are collected.
-Per-series minima and maxima (one row per series, bounded by the plan, not the data) come back to
-the driver as bin edges, so the rows are binned by literal expressions in a single further pass.
+A series is a measured column or a target that the job names.  Its minimum and maximum come back to the
+driver as bin edges, so the rows are binned by literal expressions in a single further pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ladderfill.sources.storage import materialize
+
 
 def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
@@ -26,14 +27,6 @@ def _bin(v: Column, mn: Column, mx: Column, bins: int) -> Column:
     return F.when(mx == mn, F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")
 
 
-def _edges(stats: DataFrame, limit: int = 100_000) -> list:
-    """Collect per-group edges (one row per group), refusing more groups than ``limit``."""
-    rows = stats.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} groups to bin")
-    return rows
-
-
 def _case(key: Column, values: dict, fallback=None) -> Column:
     out = None
     for k, v in values.items():
@@ -52,7 +45,7 @@ def histogram(long_df: DataFrame, series_col: str, value_col: str, bins: int) ->
     spark = long_df.sparkSession
     vals = long_df.select(F.col(series_col).alias("series"), F.col(value_col).cast("double").alias("v")) \
         .filter(_finite(F.col("v")))
-    stats = _edges(vals.groupBy("series").agg(F.min("v").alias("mn"), F.max("v").alias("mx")))
+    stats = vals.groupBy("series").agg(F.min("v").alias("mn"), F.max("v").alias("mx")).collect()
     out_schema = T.StructType([T.StructField(series_col, long_df.schema[series_col].dataType),
                                T.StructField("bin", T.IntegerType()), T.StructField("low", T.DoubleType()),
                                T.StructField("high", T.DoubleType()), T.StructField("n", T.LongType())])
@@ -83,8 +76,8 @@ def grid2d(df: DataFrame, group_col: str, x: str, y: str, bins: int) -> DataFram
     """
     pts = df.select(F.col(group_col).alias("g"), F.col(x).cast("double").alias("x"),
                     F.col(y).cast("double").alias("y")).filter(_finite(F.col("x")) & _finite(F.col("y")))
-    stats = _edges(pts.groupBy("g").agg(F.min("x").alias("xmn"), F.max("x").alias("xmx"),
-                                        F.min("y").alias("ymn"), F.max("y").alias("ymx")))
+    stats = pts.groupBy("g").agg(F.min("x").alias("xmn"), F.max("x").alias("xmx"),
+                                 F.min("y").alias("ymn"), F.max("y").alias("ymx")).collect()
     key = F.col("g")
     lim = {c: _case(key, {r["g"]: F.lit(r[c]) for r in stats}) for c in ("xmn", "xmx", "ymn", "ymx")}
     binned = pts.select(
@@ -95,18 +88,23 @@ def grid2d(df: DataFrame, group_col: str, x: str, y: str, bins: int) -> DataFram
             .select(F.col("g").alias(group_col), "x_bin", "y_bin", "n"))
 
 
-def regression_metrics(df: DataFrame, group_cols: Sequence[str], label: str, pred: str) -> DataFrame:
+def regression_metrics(df: DataFrame, group_cols: Sequence[str], label: str, pred: str,
+                       all_rows: bool = False) -> DataFrame:
     """(groups..., n, r2, mse, rmse, mae) over rows with label and prediction present.
 
+    With ``all_rows``, ``n`` counts every row with a label, and a group that lacks a prediction for any of
+    them has null metrics, so that groups stay comparable.
+
     ``r2 = 1 - mse / var_pop(label)``, null when the label is constant, as a regression
     evaluator defines it (not the squared correlation).
     """
     e = F.col(label) - F.col(pred)
-    rows = df.filter(_finite(F.col(label)) & _finite(F.col(pred)))
+    scored = _finite(F.col(pred))
+    rows = df.filter(_finite(F.col(label)) & (F.lit(all_rows) | scored))
     agg = rows.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg(e * e).alias("mse"),
-        F.avg(F.abs(e)).alias("mae"),
+        F.when(F.every(scored), F.avg(e * e)).alias("mse"),
+        F.when(F.every(scored), F.avg(F.abs(e))).alias("mae"),
         F.var_pop(label).alias("_vl"),
     )
     return agg.select(
@@ -115,58 +113,29 @@ def regression_metrics(df: DataFrame, group_cols: Sequence[str], label: str, pre
         "mse", F.sqrt("mse").alias("rmse"), "mae")
 
 
-def cumulative_counts(values: DataFrame, group_col: str, value_col: str, parts: int | None = None,
-                      values_per_bucket: int = 1_000_000) -> DataFrame:
+def cumulative_counts(values: DataFrame, group_col: str, value_col: str, parts: int | None = None) -> DataFrame:
     """Exact rank information for every distinct value: (group, value, n, cum, total).
 
     ``cum`` counts the rows with a value <= this one within the group.  Values are first
     pre-aggregated to distinct (value, n) pairs, so a value repeated a billion times is one row.
-    Distinct values are then cut into ordered buckets at approximate quantiles whose edges (a few
-    per group) are fixed on the driver; bucket totals give each bucket its offset, and a running
-    sum inside each bucket finishes the job.  No task ever sorts a whole group: unless ``parts``
-    is given, the number of buckets grows with the number of distinct values, about
-    ``values_per_bucket`` each.
+    The pairs are then ordered by range over ``parts`` partitions (by default as many as a shuffle
+    has) and stored with their partition's number; partition totals give each its offset, and a
+    running sum inside each finishes the job.  No task ever sorts a whole group.
     """
+    spark = values.sparkSession
     counts = (values.select(F.col(group_col).alias("g"), F.col(value_col).cast("double").alias("v"))
               .filter(_finite(F.col("v")))
               .groupBy("g", "v").agg(F.count(F.lit(1)).alias("n")))
-    if parts is None:
-        widest = counts.groupBy("g").agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()[0] or 0
-        parts = int(min(max(64, widest // values_per_bucket + 1), 100_000))
-    probs = [i / parts for i in range(1, parts)]
-    accuracy = max(10_000, 10 * parts)
-    edge_rows = _edges(counts.groupBy("g").agg(F.percentile_approx("v", probs, accuracy).alias("edges")))
-    bucketed = _bucketize(counts, {r["g"]: sorted(set(float(e) for e in r["edges"])) for r in edge_rows})
-    totals = bucketed.groupBy("g", "bucket").agg(F.sum("n").alias("bucket_n"))
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = materialize(spark, counts.repartitionByRange(parts, "g", "v")
+                          .withColumn("bucket", F.spark_partition_id()), "value_ranks")
+    totals = ordered.groupBy("g", "bucket").agg(F.sum("n").alias("bucket_n"))
     by_group = Window.partitionBy("g")
     offsets = totals.select(
         "g", "bucket",
         (F.sum("bucket_n").over(by_group.orderBy("bucket")) - F.col("bucket_n")).alias("offset"),
         F.sum("bucket_n").over(by_group).alias("total"))
     running = Window.partitionBy("g", "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    return (bucketed.join(F.broadcast(offsets), ["g", "bucket"])
+    return (ordered.join(offsets, ["g", "bucket"])
             .select(F.col("g").alias(group_col), F.col("v").alias(value_col), "n",
                     (F.col("offset") + F.sum("n").over(running)).alias("cum"), "total"))
-
-
-def _bucketize(counts: DataFrame, edges: dict) -> DataFrame:
-    """Ordered bucket of every (g, v) row by its group's edges, by binary search (MLlib ``Bucketizer``).
-
-    Each group's values sit in their own column (NaN elsewhere), so one multi-column bucketizer
-    serves every group; the number of groups is fixed by the plan.
-    """
-    names = {g: f"_v{i}" for i, g in enumerate(edges)}
-    if not names:
-        return counts.select("g", "v", "n", F.lit(0).alias("bucket"))
-    nan = F.lit(float("nan"))
-    spread = counts.select("g", "v", "n", *[F.when(F.col("g") == F.lit(g), F.col("v")).otherwise(nan).alias(c)
-                                            for g, c in names.items()])
-    splits = [[float("-inf"), *e, float("inf")] for e in edges.values()]
-    out_cols = [f"{c}_b" for c in names.values()]
-    binned = Bucketizer(splitsArray=splits, inputCols=list(names.values()), outputCols=out_cols,
-                        handleInvalid="keep").transform(spread)
-    bucket = None
-    for g, c in names.items():
-        hit = F.col("g") == F.lit(g)
-        bucket = F.when(hit, F.col(f"{c}_b")) if bucket is None else bucket.when(hit, F.col(f"{c}_b"))
-    return binned.select("g", "v", "n", bucket.cast("int").alias("bucket"))

@@ -21,7 +21,7 @@ from ladderfill.plans.training import train_imputation_models
 from ladderfill.sources.readers import archive_paths, read_archives, read_imputation_models
 from ladderfill.sources.schemas import ARCHIVE_COLUMNS, ARCHIVE_FIELDS
 from ladderfill.sources.sinks import read_back_delimited, write_delimited
-from ladderfill.sources.storage import is_complete, new_run_dir
+from ladderfill.sources.storage import exists, new_run_dir, write_whole
 
 KM = "KMDistanceTraveled"
 RATE_APPENDED = [specs.archive_rate_name(k, lv) for k in specs.KINDS for lv in specs.ARCHIVE_LEVELS]
@@ -164,12 +164,16 @@ def enriched_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich(load_archives(spark, base_dir), deployed_models(spark, base_dir))
 
 
-def enrich_archives(spark: SparkSession, base_dir: str, output: str | None = None, mode: str = "errorifexists") -> DataFrame:
-    """Enrich both archives and export the 206 columns pipe-delimited with a header.
+def enrich_archives(spark: SparkSession, base_dir: str, output: str | None = None, mode: str = "errorifexists",
+                    archives: Mapping[str, str] | None = None, fmt: str = "parquet", sep: str = "|") -> DataFrame:
+    """Enrich archives and export the 206 columns pipe-delimited with a header.
 
+    ``archives`` names any number of archives and their paths, Parquet or (``fmt="delimited"``) text with
+    a header; by default the two archives of ``base_dir``, which also holds the models.
     Returns vin, score_dt, idl, garage_zip and the 23 appended columns for every archive row.
     """
-    enriched = enriched_archives(spark, base_dir)
+    source = read_archives(spark, archives or archive_paths(base_dir), fmt=fmt, sep=sep)
+    enriched = enrich(source, deployed_models(spark, base_dir))
     write_delimited(enriched.drop("archive"), output or f"{new_run_dir(spark, 'enrich')}/export",
                     sep="|", header=True, mode=mode)
     return enriched.select(*RETURNED_COLUMNS)
@@ -320,17 +324,17 @@ def enrich_in_stages(spark: SparkSession, archives: DataFrame, models: Mapping[s
     """Enrich in two stages through a stored table; a rerun resumes after the last complete stage.
 
     Stage one stores the union with its rates and the three 3.61 and acceleration 4.72 estimates;
-    stage two reads that table back and adds the rest.  A stage counts as done only when its
-    write committed, so a run stopped inside a stage redoes just that stage.  Returns the path of
-    the final 206-column table.
+    stage two reads that table back and adds the rest.  Each stage's table appears in one step once
+    it is complete, so a run stopped inside a stage redoes just that stage and nobody reads half a
+    table.  Returns the path of the final 206-column table.
     """
     stage1, final = f"{work_dir}/stage1", f"{work_dir}/enriched"
-    if not is_complete(spark, stage1):
-        add_estimates(with_rates(archives), models, STAGE_ONE_TARGETS).write.mode("overwrite").parquet(stage1)
-    if not is_complete(spark, final):
+    if not exists(spark, stage1):
+        write_whole(spark, add_estimates(with_rates(archives), models, STAGE_ONE_TARGETS), stage1)
+    if not exists(spark, final):
         staged = spark.read.parquet(stage1)
         done = add_totals(add_estimates(staged, models, STAGE_TWO_TARGETS))
-        done.select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(final)
+        write_whole(spark, done.select(*ENRICHED_COLUMNS), final)
     return final
 
 
@@ -345,7 +349,7 @@ def enrich_with_trained_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the six models on the fleets, store them, and enrich both archives with the stored models.
 
     The whole lifecycle in one job: the scoring step reads the model table back from storage, as a
-    separate scoring job would.
+    separate scoring job would.  A segment too thin to fit takes its target's fit over both segments.
     """
-    models = compile_models(train_imputation_models(spark, base_dir))
+    models = compile_models(train_imputation_models(spark, base_dir, fallback="pooled"))
     return enrich(load_archives(spark, base_dir), models).select(*RETURNED_COLUMNS)

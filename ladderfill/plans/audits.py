@@ -155,8 +155,10 @@ def archive_repeat_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     outs = []
     for name in ("spring", "autumn"):
         df = _raw_archive(spark, base_dir, name)
+        # Rows meet by the digest of all their columns, so only the digest is shuffled.
+        whole_row = F.md5(F.to_json(F.struct(*df.columns), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}))
         placeholder = F.regexp_replace(F.col("vin"), _WS_EDGES, "") == F.lit(specs.PLACEHOLDER_VIN)
-        rows = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"),
+        rows = (df.groupBy(whole_row.alias("_row")).agg(F.count(F.lit(1)).alias("_copies"),
                                               F.max(placeholder.cast("int")).alias("_ph"))
                 .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
                      F.sum(F.col("_copies") * F.col("_ph")).alias("placeholder_rows"))

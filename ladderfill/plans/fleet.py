@@ -85,13 +85,16 @@ def load_target_fleet(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_target_fleet_rates(target_fleet_filled(spark, base_dir))
 
 
+SEGMENTS = (C.SMALL, C.MEDIUM, C.LARGE)
+
+
 def threshold_struct(t: specs.ThresholdTarget, hi: Column, lo: Column, label: Column | None,
                      model: TargetModel | None = None, cols: dict | None = None,
                      extra: dict | None = None) -> Column:
     """The inputs of one row and one threshold target, as a struct for :func:`route`.
 
     Fields: target, hi, lo, label, the segment the row would fall in (``seg_any``) and each
-    segment model's linear prediction (``lin_small``, ``lin_large``).  With a model the segment
+    segment model's linear prediction (``lin_small`` and so on).  With a model the segment
     follows the model's own split feature and cut; without one, the target's split bound and cut
     (and no predictions).
     """
@@ -99,13 +102,12 @@ def threshold_struct(t: specs.ThresholdTarget, hi: Column, lo: Column, label: Co
     if model is not None:
         seg = model.segment_col(cols)
         lines = model.segment_lines(cols)
-        small, large = lines.get(C.SMALL, none), lines.get(C.LARGE, none)
     else:
         seg = C.segment(hi if t.split == "hi" else lo, [t.cut])
-        small = large = none
+        lines = {}
     fields = [F.lit(t.name).alias("target"), hi.alias("hi"), lo.alias("lo"),
               (label if label is not None else none).alias("label"),
-              seg.alias("seg_any"), small.alias("lin_small"), large.alias("lin_large")]
+              seg.alias("seg_any"), *[lines.get(s, none).alias(f"lin_{s}") for s in SEGMENTS]]
     for name, c in (extra or {}).items():
         fields.append(c.alias(name))
     return F.struct(*fields)
@@ -120,11 +122,10 @@ def route(rows: DataFrame) -> DataFrame:
     """
     reg = rows.select("*", C.regime("hi", "lo").alias("regime"))
     model = F.col("regime") == C.MODEL
-    p = (F.when(F.col("seg_any") == C.SMALL, F.col("lin_small"))
-         .when(F.col("seg_any") == C.LARGE, F.col("lin_large")))
+    p = F.coalesce(*[F.when(F.col("seg_any") == s, F.col(f"lin_{s}")) for s in SEGMENTS])
     seg = reg.select("*", F.when(model, F.col("seg_any")).alias("segment"), F.when(model, p).alias("p"))
     est = seg.select("*", C.estimate("regime", "hi", "lo", "p").alias("estimate_rate"))
-    return est.drop("seg_any", "lin_small", "lin_large")
+    return est.drop("seg_any", *[f"lin_{s}" for s in SEGMENTS])
 
 
 def fleet_threshold_rows(df: DataFrame, models: dict[str, TargetModel] | None = None,

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 
 from ladderfill import specs
 from ladderfill.functions import columns as C
-from ladderfill.operators.least_squares import Fit, fit_groups
+from ladderfill.operators.least_squares import Fit, fit_groups, group_moments, merge_moments, solve
 from ladderfill.operators.models import load_models, model_rows, models_frame, save_models
 from ladderfill.operators.profile import cumulative_counts, regression_metrics
 from ladderfill.plans.fleet import cleaned_fleet, fleet_threshold_rows, speeding_fleet
@@ -289,21 +291,27 @@ def quantile_candidates(values: DataFrame, group_col: str, value_col: str, steps
 def search_cuts(spark: SparkSession, rows: DataFrame, terms: Sequence[str], label: str, steps: int = 20) -> DataFrame:
     """Two-segment squared error at every 1/steps quantile of ``x``, per ``target``.
 
-    ``rows`` has columns target, x (the split value), the ``terms`` and the ``label``.  All
-    candidates of all targets are fitted from one aggregation: each row is paired with its
-    target's candidates (at most ``steps - 1``, broadcast) and grouped by (target, cut, segment).
+    ``rows`` has columns target, x (the split value), the ``terms`` and the ``label``.  The candidates
+    of a target cut its rows into at most ``steps`` intervals.  One aggregation gives each interval's
+    moments; those left and right of a candidate, added up, give its two fits.
     """
-    cands = quantile_candidates(rows, "target", "x", steps)
-    paired = (rows.join(F.broadcast(cands), "target")
-              .withColumn("segment", F.when(F.col("x") <= F.col("cut"), F.lit(C.SMALL)).otherwise(F.lit(C.LARGE))))
-    fits = {f.group: f for f in fit_groups(paired, ["target", "cut", "segment"], list(terms), label)}
-    cand_rows = sorted({(g[0], g[1]) for g in fits})
+    cuts: dict[str, list[float]] = {}
+    for r in quantile_candidates(rows, "target", "x", steps).orderBy("target", "cut").collect():
+        cuts.setdefault(r["target"], []).append(r["cut"])
+    interval = F.coalesce(*[F.when(F.col("target") == t, reduce(add, [(F.col("x") > c).cast("int") for c in cs]))
+                            for t, cs in cuts.items()], F.lit(None).cast("int"))
+    placed = rows.withColumn("interval", interval).filter(F.col("interval").isNotNull())
+    moments: dict[str, dict[int, dict]] = {}
+    for r in group_moments(placed, ["target", "interval"], terms, label).collect():
+        moments.setdefault(r["target"], {})[r["interval"]] = r.asDict()
     out = []
-    for target, cut in cand_rows:
-        fs, fl = fits.get((target, cut, C.SMALL)), fits.get((target, cut, C.LARGE))
-        ns, nl = (fs.n if fs else 0), (fl.n if fl else 0)
-        sse = fs.rss + fl.rss if fs is not None and fl is not None and fs.ok and fl.ok else None
-        out.append([target, float(cut), ns, nl, sse, False])
+    for target, by_interval in moments.items():
+        for i, cut in enumerate(cuts[target]):
+            sides = ([m for k, m in by_interval.items() if k <= i], [m for k, m in by_interval.items() if k > i])
+            fits = [solve((target, cut), list(terms), list(range(len(terms))), reduce(merge_moments, side))
+                    for side in sides if side]
+            sse = sum(f.rss for f in fits) if len(fits) == 2 and all(f.ok for f in fits) else None
+            out.append([target, float(cut), *[sum(m["n"] for m in side) for side in sides], sse, False])
     for target in {r[0] for r in out}:
         scored = [r for r in out if r[0] == target and r[4] is not None]
         if scored:
@@ -406,9 +414,10 @@ def speeding_model_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit every candidate design on training vehicles and measure each on test vehicles' totals.
 
     Each design is fitted on all training rows that have its own inputs.  Test rows are those with
-    every input present, the same for all candidates, so the metrics compare like for like.  Fitting is one aggregation over all
-    candidates and segments; the fitted coefficients (a few rows per candidate) are broadcast
-    back to score the test rows.
+    every input present, the same for all candidates, so the metrics compare like for like.  A design
+    with a segment that could not be fitted but has test rows gets null metrics.  Fitting is one
+    aggregation over all candidates and segments; the fitted coefficients (a few rows per candidate)
+    are broadcast back to score the test rows.
     """
     cands = speeding_candidates()
     fleet = speeding_fleet(spark, base_dir)
@@ -433,12 +442,13 @@ def speeding_model_selection(spark: SparkSession, base_dir: str) -> DataFrame:
         est = dict(zip(f.terms, f.coefficients))
         coef_rows.append((*f.group, f.intercept, *[est.get(f"x{i}", 0.0) for i in range(4)]))
     coefs = spark.createDataFrame(coef_rows, SELECTION_SCHEMA)
-    test = long.filter(F.col("split") == "test").join(F.broadcast(coefs), ["family", "candidate", "segment"])
+    test = long.filter(F.col("split") == "test").join(
+        F.broadcast(coefs), ["family", "candidate", "segment"], "left")
     p = F.col("b0") + F.col("b1") * F.col("x0") + F.col("b2") * F.col("x1") + F.col("b3") * F.col("x2") \
         + F.col("b4") * F.col("x3")
     pred_total = F.when(F.col("scale") == "rate", p * F.col("km")).otherwise(p)
     scored = test.select("family", "candidate", F.col("label_total").alias("label"), pred_total.alias("pred"))
-    return regression_metrics(scored, ["family", "candidate"], "label", "pred")
+    return regression_metrics(scored, ["family", "candidate"], "label", "pred", all_rows=True)
 
 
 # ---------------------------------------------------------------- regression trees

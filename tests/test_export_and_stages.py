@@ -33,8 +33,9 @@ def test_staged_enrichment_resumes_from_the_checkpoint(spark, small_dir, tmp_pat
     first_stage_time = os.path.getmtime(marker)
     expected = sorted(map(tuple, archives.enrich(source, models).collect()), key=str)
     assert sorted(map(tuple, spark.read.parquet(final).collect()), key=str) == expected
-    # A run stopped after stage one: the final output never committed.
-    os.remove(os.path.join(final, "_SUCCESS"))
+    # A run stopped while it wrote the final table: only an unfinished sibling is there.
+    os.rename(final, f"{final}.tmp-stopped")
+    os.remove(os.path.join(f"{final}.tmp-stopped", "_SUCCESS"))
     again = archives.enrich_in_stages(spark, source, models, work)
     assert os.path.getmtime(marker) == first_stage_time
     assert sorted(map(tuple, spark.read.parquet(again).collect()), key=str) == expected
