@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderfill.llm.components import connected_components
@@ -127,6 +127,23 @@ def _compared(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": names[pairs[:, 0]], "b": names[pairs[:, 1]]})
 
 
+def _maybe_among(rows: DataFrame, wanted: DataFrame, bits: int = 27) -> DataFrame:
+    """The rows whose hash ``row`` may occur in ``wanted``: all that do, and a few others.
+
+    Keeps texts that have no partner out of the next shuffle.  The hashes set bits in a bitmap of
+    2 ** ``bits`` bits (16 MB by default, however large the tables), which is broadcast.
+    """
+    def spot(row: Column) -> Column:
+        return F.pmod(row, F.lit(1 << bits)) + 1
+
+    marks = wanted.groupBy(F.bitmap_bucket_number(spot(F.col("row"))).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(spot(F.col("row")))).alias("bitmap"))
+    at = F.bitmap_bit_position(spot(rows["row"])).cast("int")
+    byte = F.conv(F.hex(F.substr("bitmap", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    marked = (F.bitmap_bucket_number(spot(rows["row"])) == F.col("bucket")) & (F.getbit(byte, at % 8) == 1)
+    return rows.join(F.broadcast(marks), marked, "left_semi")
+
+
 def _grouped(spark: SparkSession, docs: DataFrame, words: int, percent: int, block: int) -> DataFrame:
     """(id, row, n, component, first) per row of docs(id, row, text); first is a component's row to keep."""
     members = materialize(spark, docs.mapInArrow(
@@ -143,7 +160,7 @@ def _grouped(spark: SparkSession, docs: DataFrame, words: int, percent: int, blo
     blocks = met.groupBy("leader").agg(F.ceil(F.sum("n") / block).cast("int").alias("blocks"))
     groups = met.join(blocks, "leader").groupBy("row", "class").agg(
         F.collect_list(F.struct("leader", "blocks")).alias("groups"))  # no more than the class has keys
-    sets = (docs.select("row", "text").join(groups, "row").dropDuplicates(["row"]).select("class", "groups", "text")
+    sets = (_maybe_among(docs.select("row", "text"), met).join(groups, "row").dropDuplicates(["row"]).select("class", "groups", "text")
             .mapInArrow(lambda batches: _sets(batches, words),
                         "class long, groups array<struct<leader: long, blocks: int>>, shingles binary"))
     links = (sets.select("class", "shingles", F.inline("groups"))

@@ -15,7 +15,7 @@ from ladderfill.llm.chunk_dedup import remove_repeated_passages
 from ladderfill.llm.decontamination import contained_items, without_items
 from ladderfill.llm.language_id import identify_language, train_pieces, vocabulary_path
 from ladderfill.llm.repeated_windows import repeated_spans
-from ladderfill.llm.shingle_join import distinct_documents, linked, part_keys, similar_documents
+from ladderfill.llm.shingle_join import _maybe_among, distinct_documents, linked, part_keys, similar_documents
 from ladderfill.llm.source_mixing import mix_sources
 from ladderfill.llm.text_likelihood import score_texts
 from ladderfill.llm.toxicity import learn_lexicon, score_toxicity
@@ -72,6 +72,15 @@ def test_every_pair_above_the_threshold_shares_a_key():
                 assert list(linked([own], [other], 85))
 
 
+def test_no_wanted_row_is_filtered_out(spark):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("row"), "id")
+    wanted = rows.where("id % 7 = 0").select("row")
+    found = {r.id for r in _maybe_among(rows, wanted, bits=20).collect()}
+    assert found >= set(range(0, 20_000, 7)) and len(found) < 3000
+    assert _maybe_among(rows, wanted.limit(0)).count() == 0
+    assert _maybe_among(rows, wanted, bits=3).count() == 20_000  # a full bitmap lets all pass
+
+
 def test_repeated_spans_match_brute_force(spark, docs):
     rows = docs.collect()
     texts = [(r.text or "").encode() for r in rows]
