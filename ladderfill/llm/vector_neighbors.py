@@ -1,10 +1,13 @@
 """Near-duplicate vectors by search in a robust-pruned neighbour graph.
 
-Vectors of one label are dealt to the shards of their nearest pivots, two each, so shards overlap.  Every
-shard builds a flat graph: each vector keeps near neighbours that are not already reached through a
-nearer one.  The adjacency lists that a vector gets in several shards are united.  Each vector then
-searches the graph of its own shard: greedily from the medoid, then onwards from everything in range
-until nothing new is.  All links are verified in double precision.
+Vectors of one label are dealt to the shards of pivots.  Two linked vectors meet in the shard of the pivot
+nearest to the point halfway between them, so each vector goes to every pivot that can be the nearest of
+such a point: one for most vectors, several near a border.  Pivots close to each other are one, so a dense
+group is not split.  Every shard builds a flat graph: each vector keeps near neighbours that are not
+already reached through a nearer one.  The adjacency lists that a vector gets in several shards are united.
+Each vector then searches the graphs of its shards: greedily from the medoid, then onwards from everything
+in range until nothing new is.  A link found in several shards counts in the first.  All links are verified
+in double precision.
 
 Equal vectors are one class with a weight.  A shard with too many vectors is dealt into parts, and its
 vectors search all of them, so no task holds an unbounded group.
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +35,38 @@ def unit_vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def apart(x: np.ndarray, least: float) -> np.ndarray:
+    """Rows of ``x`` such that no two have a cosine of ``least`` or more, and every other row has with one of them."""
+    open_, kept = np.ones(len(x), bool), []
+    for k in range(len(x)):
+        if open_[k]:
+            kept.append(k)
+            open_ &= x @ x[k] < least
+    return np.array(kept, np.int64)
+
+
+def border_width(x: np.ndarray, least: float) -> float:
+    """How far a vector's halfway points can lie from it along the line between two pivots.
+
+    At most as far as the points are from the vector.  Where the sample ``x`` spreads over many dimensions,
+    only a part of that distance falls on one line; four standard deviations of it are enough.
+    """
+    halfway = np.sqrt(2 - 2 * np.sqrt((1 + least) / 2))
+    dimensions = 1 / np.square(x.T @ x / len(x)).sum()
+    return float(halfway * min(1, 4 / np.sqrt(dimensions))) + 1e-9
+
+
+def reachable(x: np.ndarray, centres: np.ndarray, width: float) -> list[np.ndarray]:
+    """For each row, the pivots that can be the nearest of a point halfway to a partner."""
+    cosine = x @ centres.T
+    nearest = cosine.argmax(1)
+    behind = cosine.max(1, keepdims=True) - cosine
+    row, column = np.nonzero(behind <= 2 * width)  # pivots are at most 2 apart
+    between = np.sqrt(np.maximum(2 - 2 * np.einsum("ij,ij->i", centres[nearest[row]], centres[column]), 0))
+    inside = behind[row, column] <= width * between + 1e-12
+    return np.split(column[inside], np.searchsorted(row[inside], np.arange(1, len(x))))
+
+
 def pruned_neighbours(x: np.ndarray, near: int = 56, far: int = 24) -> np.ndarray:
     """Up to DEGREE neighbours of every row, -1 where there are fewer.
 
@@ -124,14 +160,25 @@ def _build(table: pa.Table) -> pa.Table:
     return pa.table({"class": names, "near": pa.array([names[own[own >= 0]] for own in links], pa.list_(pa.int64()))})
 
 
+def _earlier(table: pa.Table) -> np.ndarray:
+    """Which shards before this one the rows are in as well (row x shard)."""
+    lists = table.column("shards").combine_chunks()
+    row, shard = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+    before = shard < table.column("shard")[0].as_py()
+    names, column = np.unique(shard[before], return_inverse=True)
+    member = np.zeros((len(table), len(names)), np.float32)
+    member[row[before], column] = 1
+    return member
+
+
 def _search(table: pa.Table, least: float) -> pa.Table:
     names, weight = table.column("class").to_numpy(), table.column("weight").to_numpy()
     node = table.column("node").to_numpy(zero_copy_only=False).astype(bool)
-    query = np.flatnonzero(table.column("query").to_numpy(zero_copy_only=False))
+    query, earlier = np.arange(len(names)), _earlier(table)
     vectors = unit_vectors(table.column("vector"))
     inside = np.flatnonzero(node)
     count, edges = np.zeros(len(query), np.int64), []
-    if len(inside) and len(query):
+    if len(inside):
         order = inside[np.argsort(names[inside])]
         near = [np.asarray(v if v is not None else [], np.int64) for v in table.column("near").take(pa.array(order)).to_pylist()]
         links = np.full((len(order), max(1, *map(len, near))), -1, np.int64)
@@ -149,6 +196,7 @@ def _search(table: pa.Table, least: float) -> pa.Table:
         for at in range(0, len(query), 500):
             own = query[at: at + 500]
             found = range_search(vectors[own], vectors[order], links, least) & (names[order] != names[own][:, None])
+            found &= earlier[own] @ earlier[order].T == 0
             count[at: at + 500] = found @ weight[order]
             for a, b in zip(*np.nonzero(found)):
                 a, b = int(names[own[a]]), int(names[order[b]])
@@ -160,6 +208,39 @@ def _search(table: pa.Table, least: float) -> pa.Table:
                      "links": np.concatenate([count, np.zeros(len(ends), np.int64)])})
 
 
+def _in_spaces(vectors: DataFrame, id_col: str, vector_col: str, label_col: str) -> DataFrame:
+    """Id, vector and ``space``: a hash of label and length, null for vectors that link with nothing."""
+    vector = F.col(vector_col).cast("array<double>")
+    good = (F.col(label_col).isNotNull() & F.coalesce(F.size(vector) > 0, F.lit(False))
+            & F.forall(vector, lambda v: F.coalesce(~F.isnan(v) & (F.abs(v) < float("inf")), F.lit(False)))
+            & F.exists(vector, lambda v: v != 0))
+    space = F.struct(F.col(label_col).cast("string"), F.size(vector))
+    return vectors.select(F.col(id_col).cast("long").alias("id"), F.when(F.coalesce(good, F.lit(False)), F.xxhash64(space)).alias("space"),
+                          vector.alias("vector"))
+
+
+def link_recall(vectors: DataFrame, found: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
+                label_col: str = "label", least: float = 0.98, sample: int = 500) -> float:
+    """The share of all links of ``sample`` vectors that ``found``, a result of ``near_duplicates``, counts.
+
+    The sample is compared with every vector.  Ids must be unique.  Without any link the share is 1.
+    """
+    rows = _in_spaces(vectors, id_col, vector_col, label_col).where("space is not null")
+    drawn = rows.orderBy(F.xxhash64("id"), "id").limit(sample).collect()
+    by_space = {s: unit_vectors(pa.array([r.vector for r in drawn if r.space == s])) for s in {r.space for r in drawn}}
+
+    def count(batches):
+        for batch in batches:
+            spaces = batch.column("space").to_numpy()
+            links = [int((unit_vectors(batch.column("vector").filter(pa.array(spaces == s))) @ x.T >= least).sum())
+                     for s, x in by_space.items() if (spaces == s).any()]
+            yield pa.RecordBatch.from_arrays([pa.array([sum(links)], pa.int64())], ["n"])
+
+    true = (rows.select("space", "vector").mapInArrow(count, "n long").agg(F.sum("n")).first()[0] or 0) - len(drawn)
+    counted = found.where(F.col(id_col).isin([r.id for r in drawn])).agg(F.sum("n_links")).first()[0] or 0
+    return counted / true if true else 1.0
+
+
 def near_duplicates(spark: SparkSession, vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                     label_col: str = "label", least: float = 0.98, shard: int = 1500, pivots: int = 20_000) -> DataFrame:
     """One row per vector: id, ``n_links``, ``component_id`` (smallest id reachable by links) and ``kept``.
@@ -167,16 +248,11 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, id_col: str = "vec_
     Vectors link when their labels are equal and their cosine is ``least`` or more.  A vector that is
     null, empty, zero or holds a null or non-finite component links with nothing, like one without a
     label; its component is its own id.  Repeated rows link with each other.  Vectors of one label must
-    have one length; other lengths are kept apart.  Shards have about ``shard`` vectors; pivots are a
-    sample of at most about ``pivots`` vectors.  Links can be missed by the search, never invented.
+    have one length; other lengths are kept apart.  Shards are searched in parts of about ``shard`` to three times
+    as many vectors; pivots are a sample of at most about ``pivots`` vectors.  Links can be missed by the
+    search, never invented; ``link_recall`` measures how many are found.
     """
-    vector = F.col(vector_col).cast("array<double>")
-    good = (F.col(label_col).isNotNull() & F.coalesce(F.size(vector) > 0, F.lit(False))
-            & F.forall(vector, lambda v: F.coalesce(~F.isnan(v) & (F.abs(v) < float("inf")), F.lit(False)))
-            & F.exists(vector, lambda v: v != 0))
-    space = F.struct(F.col(label_col).cast("string"), F.size(vector))
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.when(F.coalesce(good, F.lit(False)), F.xxhash64(space)).alias("space"),
-                          vector.alias("vector"))
+    rows = _in_spaces(vectors, id_col, vector_col, label_col)
     rows = rows.withColumn("class", F.when(F.col("space").isNotNull(), F.xxhash64("space", "vector")))
     rows = materialize(spark, rows, "vectors")
     classes = materialize(spark, rows.where("class is not null").groupBy("class").agg(
@@ -186,34 +262,38 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, id_col: str = "vec_
     share = min(1 / shard, pivots / max(total, 1)) * 1.5
     centre = (classes.join(crowded, "space").where(F.pmod(F.xxhash64("class"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
               .select("space", "class", "vector").collect())
-    by_space: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    by_space: dict[int, tuple[np.ndarray, np.ndarray, float]] = {}
     for own in {c.space for c in centre}:
         some = [c for c in centre if c.space == own]
-        by_space[own] = np.array([c["class"] for c in some]), unit_vectors(pa.array([c.vector for c in some]))
+        centres = unit_vectors(pa.array([c.vector for c in some]))
+        kept = apart(centres, 2 * least ** 2 - 1)  # the cosine of twice the angle of a link
+        by_space[own] = np.array([some[k]["class"] for k in kept]), centres[kept], border_width(centres, least)
     shared = spark.sparkContext.broadcast(by_space)
 
     def assign(batches):
         for batch in batches:
-            shards = []
-            for space_, own in zip(batch.column("space").to_pylist(), batch.column("vector").to_pylist()):
-                if space_ not in shared.value:
-                    shards.append([space_])
-                    continue
-                names, centres = shared.value[space_]
-                shards.append(names[np.argsort(-(centres @ np.asarray(own)), kind="stable")[:2]].tolist())
+            spaces = batch.column("space").to_numpy()
+            shards = [[own] for own in spaces.tolist()]
+            for space in set(spaces.tolist()) & shared.value.keys():
+                names, centres, width = shared.value[space]
+                rows_ = np.flatnonzero(spaces == space)
+                for at in range(0, len(rows_), 500):
+                    some = rows_[at: at + 500]
+                    for row, near in zip(some, reachable(unit_vectors(batch.column("vector").take(pa.array(some))), centres, width)):
+                        shards[row] = names[near].tolist()
             yield batch.append_column("shards", pa.array(shards, pa.list_(pa.int64())))
 
     dealt = (classes.select("class", "space", "weight", "vector")
              .mapInArrow(assign, "class long, space long, weight long, vector array<double>, shards array<long>")
-             .select("class", "space", "weight", "vector", F.posexplode("shards").alias("rank", "shard")))
+             .select("class", "space", "weight", "vector", "shards", F.explode("shards").alias("shard")))
     dealt = materialize(spark, dealt, "vector-shards")
     parts = dealt.groupBy("space", "shard").agg(F.ceil(F.count("*") / (3 * shard)).cast("int").alias("parts"))
     dealt = dealt.join(parts, ["space", "shard"]).withColumn("part", F.pmod(F.xxhash64("class", F.lit(1)), "parts").cast("int"))
     built = dealt.groupBy("space", "shard", "part").applyInArrow(_build, "class long, near array<long>")
-    graph = built.groupBy("class").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))  # two lists at most
+    graph = built.groupBy("class").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
     work = (dealt.join(graph, "class").withColumn("to", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .select("space", "shard", "to", "class", "weight", "vector", "near", (F.col("part") == F.col("to")).alias("node"),
-                    (F.col("rank") == 0).alias("query")).where("node or query"))
+            .select("space", "shard", "to", "shards", "class", "weight", "vector", "near",
+                    (F.col("part") == F.col("to")).alias("node")))
     found = materialize(spark, work.groupBy("space", "shard", "to").applyInArrow(
         lambda table: _search(table, least), "a long, b long, links long"), "vector-links")
     counts = found.where("a = b").groupBy(F.col("a").alias("class")).agg(F.sum("links").alias("links"))

@@ -20,7 +20,7 @@ from ladderfill.llm.source_mixing import mix_sources
 from ladderfill.llm.text_likelihood import score_texts
 from ladderfill.llm.toxicity import learn_lexicon, score_toxicity
 from ladderfill.llm.url_filter import judge_urls, train_url_model
-from ladderfill.llm.vector_neighbors import near_duplicates
+from ladderfill.llm.vector_neighbors import link_recall, near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string, row long"
 
@@ -176,6 +176,18 @@ def test_near_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in (900, 901, 902, 903)) and found[904].component_id == 0
 
 
+def test_links_of_dense_groups_and_spread_pairs_are_found(spark):
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    dense = unit(unit(rng.normal(size=64)) + 0.09 * unit(rng.normal(size=(4000, 64))))
+    single = unit(rng.normal(size=(4000, 64)))
+    pairs = np.concatenate([single, unit(single + 0.17 * unit(rng.normal(size=single.shape)))])
+    for x, shard in ((dense, 1000), (pairs, 100)):
+        table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+        found = near_duplicates(spark, table, shard=shard).cache()
+        assert 0.99 <= link_recall(table, found, sample=2000) <= 1
+
+
 def test_mix_follows_its_targets(spark):
     rows = [(i, "a" if i % 10 else "b", "x" if i % 3 else "y", 10) for i in range(30_000)]
     table = spark.createDataFrame(rows + [(None, None, None, None)], "doc_id long, source string, lang string, copies int")
