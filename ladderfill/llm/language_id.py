@@ -90,9 +90,13 @@ class PieceModel:
             text[rows, k + 1] = data[starts[rows] + k]
         alpha = np.zeros((width + 1, len(starts), len(self.languages)))
         alpha[0] = 1
-        total = lengths + 1
+        total, scale = lengths + 1, np.zeros(alpha.shape[1:])
         for at in range(width):  # push the mass at each position along all pieces that start there
             rows = np.flatnonzero(total > at)
+            if at and at % self.longest == 0:  # start from 1 again, as many stray bytes would underflow
+                mass = alpha[at, rows]
+                scale[rows] += np.log(mass)
+                alpha[at: at + self.longest, rows] /= mass  # no piece has reached further yet
             mass = alpha[at, rows]
             alpha[at + 1, rows] += mass * STRAY_BYTE
             rolled = np.zeros(len(rows), np.uint64)
@@ -101,7 +105,7 @@ class PieceModel:
                 piece = self._lookup(rolled)
                 hit = np.flatnonzero((piece >= 0) & (at + size <= total[rows]))
                 alpha[at + size, rows[hit]] += mass[hit] * self.probability[piece[hit]]
-        return np.log(alpha[total, np.arange(len(starts))])
+        return np.log(alpha[total, np.arange(len(starts))]) + scale
 
     def word_scores(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Log probability of each word by language, each distinct word scored once."""

@@ -124,6 +124,16 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in identify_language(spark, table, train_pieces(spark, table.limit(0), vocabulary_path())).collect()} == {"und"}
 
 
+def test_runs_that_no_piece_covers_leave_the_language_clear(spark):
+    """The separators are made up for the test."""
+    rng = random.Random(6)
+    rows = [(i, prose(rng, 30, "sch" if i % 2 else "qu"), "de" if i % 2 else "fr") for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    odd = [(k, prose(rng, 30, "sch") + " " + run + " " + prose(rng, 5, "sch")) for k, run in enumerate(("＝" * 16, "🎉" * 12, "𐎠𐎡𐎢" * 40))]
+    found = identify_language(spark, spark.createDataFrame(odd, "doc_id long, text string"), train_pieces(spark, table, vocabulary_path())).collect()
+    assert [r.lang_pred for r in found] == ["de"] * 3 and all(0.9 < r.score <= 1 for r in found)
+
+
 def test_toxic_terms_are_learned(spark):
     """The insult is a made-up word; digits and look-alike letters hide it in some texts."""
     rng = random.Random(3)
