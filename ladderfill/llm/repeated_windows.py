@@ -82,12 +82,15 @@ class Windows:
 
 
 def _first_digits(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    grams = Windows(length).grams
     for batch in batches:
         digits, twice = [], []
         for _, least, tied, _ in Windows(length).read(batch.column("text")):
             runs = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]])) if len(least) else np.zeros(0, np.int64)
             own, place, count = np.unique(least[runs], return_inverse=True, return_counts=True)
-            more = np.bincount(place, np.add.reduceat(tied.astype(np.int64), runs), len(own)) if len(runs) else count
+            # One gram is in as many windows as a window has grams; a longer run has the same gram further on.
+            again = (np.add.reduceat(tied.astype(np.int64), runs) > 0) | (np.diff(runs, append=len(least)) > grams) if len(runs) else runs
+            more = np.bincount(place, again, len(own))
             digits.append(own)
             twice.append(((count > 1) | (more > 0)).astype(np.uint64))
         for at in range(0, len(digits), 1000):

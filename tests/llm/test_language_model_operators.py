@@ -94,6 +94,17 @@ def test_repeated_spans_match_brute_force(spark, docs):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_lines_of_a_fixed_width_repeat_within_one_text(spark):
+    """For every width: the text repeats from one window and one line on, and not a byte earlier."""
+    rng = random.Random(12)
+    cases = [(length, width, more) for length, widths in ((60, (7, 31, 32, 33, 50)), (200, (127, 128, 129))) for width in widths for more in (-1, 0, 40)]
+    for length in (60, 200):
+        own = [(i, (prose(rng, width)[: width - 1] + "\n") * 40, length + width + more) for i, (n, width, more) in enumerate(cases) if n == length]
+        table = spark.createDataFrame([(i, text[:size]) for i, text, size in own], "doc_id long, text string")
+        found = {r.doc_id: r.n_removed for r in repeated_spans(spark, table, length=length).collect()}
+        assert found == {i: 0 if cases[i][2] < 0 else size for i, _, size in own}
+
+
 def test_passages_stay_with_the_first_document(spark, docs):
     found = {r.doc_id: r for r in remove_repeated_passages(docs, report=True).collect()}
     source = {r.doc_id: r.text for r in docs.collect()}
