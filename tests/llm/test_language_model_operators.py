@@ -124,6 +124,16 @@ def test_items_are_found_by_their_share_of_shingles(spark, docs):
     assert without_items(spark, docs, items.limit(0)).count() == docs.count()
 
 
+def test_short_items_and_unspaced_scripts_are_found(spark):
+    items = ["3 + 4 = ?", "Capital of Peru?", "水的沸点是多少度？请回答。", "น้ำเดือดที่อุณหภูมิเท่าไร", "where «is» the—old harbour"]
+    texts = ["Sum: 3 + 4 = 7", "the capital of peru, of course", "问题：水的沸点是多少度,请回答！谢谢", "ถาม น้ำเดือดที่อุณหภูมิเท่าไร ตอบ", "Where is the old harbour",
+             "3 and 4", "capital of", "peru", "水是多少", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in contained_items(spark, table, known).collect()) == [(i, i, 1.0) for i in range(5)]
+    assert sorted(r.doc_id for r in without_items(spark, table, known).collect()) == [5, 6, 7, 8, 9]
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(2)
     rows = [(i, prose(rng, 30, "sch" if i % 2 else "qu"), "de" if i % 2 else "fr") for i in range(80)]
