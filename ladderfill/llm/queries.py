@@ -12,6 +12,7 @@ from ladderfill.llm.repeated_windows import repeated_spans
 from ladderfill.llm.shingle_join import similar_documents
 from ladderfill.llm.source_mixing import mix_sources
 from ladderfill.llm.text_likelihood import score_texts
+from ladderfill.llm.token_alignment import align_tokens, vocabulary_files
 from ladderfill.llm.toxicity import learn_lexicon, score_toxicity
 from ladderfill.llm.vector_neighbors import near_duplicates
 
@@ -94,3 +95,8 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 likelihood of every document, learned from all but a held-out tenth."""
     docs = _table(spark, folder, "documents")
     return score_texts(spark, docs.withColumn("held_out", in_fold("doc_id", 10, 0)))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of every document correspond between a byte-level and a piece vocabulary."""
+    return align_tokens(spark, _table(spark, folder, "documents"), *vocabulary_files())
