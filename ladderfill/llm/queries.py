@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ladderfill.llm.chunk_dedup import remove_repeated_passages
 from ladderfill.llm.decontamination import contained_items
 from ladderfill.llm.language_id import identify_language, train_pieces, vocabulary_path
+from ladderfill.llm.page_text import extract_text
 from ladderfill.llm.repeated_windows import repeated_spans
 from ladderfill.llm.shingle_join import similar_documents
 from ladderfill.llm.source_mixing import mix_sources
@@ -100,3 +101,8 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of every document correspond between a byte-level and a piece vocabulary."""
     return align_tokens(spark, _table(spark, folder, "documents"), *vocabulary_files())
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, comments and other surroundings."""
+    return extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
