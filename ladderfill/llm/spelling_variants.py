@@ -33,38 +33,34 @@ def document_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(*[c for c in docs.columns if c not in (text_col, "word")], F.explode(words).alias("word"))
 
 
-def with_signatures(words: DataFrame) -> DataFrame:
-    """words(word, n) once per signature: ``key`` and ``role``, which is 0 for partners of equal length, 1 and 2
-    for the shorter and the longer word of a pair whose lengths differ by one."""
+def signatures(words: DataFrame, longer: bool) -> DataFrame:
+    """words(word) once per signature ``key``: those it shares with near words of equal length, and with longer
+    near words or, if it is to be the ``longer`` one of a pair, with shorter ones."""
     letters = F.sort_array(F.regexp_extract_all("word", F.lit("."), F.lit(0)))
 
     def part(p: int) -> Column:
         return F.concat_ws("", F.filter(letters, lambda letter: F.ascii(letter) % PARTS == p)).alias(f"part{p}")
 
-    length = F.length("word")
-
-    def keys(role: int, base: Column, differ: int) -> list[Column]:
+    def keys(base: Column, differ: int) -> list[Column]:
         """Signatures of a pair whose shorter word has ``base`` letters and that differs in ``differ`` parts."""
         half = F.floor(base / 2).cast("int")
-        halves = (F.substring(F.col("word"), F.lit(1), half), F.substring(F.col("word"), length - base + half + 1, base))
-        return [F.struct(F.lit(role).alias("role"), F.xxhash64(
-                    F.lit(f"{side} {left_out}"), base, kept,
-                    *[f"part{p}" for p in range(PARTS) if p not in left_out]).alias("key"))
+        halves = (F.substring(F.col("word"), F.lit(1), half),
+                  F.substring(F.col("word"), F.length("word") - base + half + 1, base))
+        return [F.xxhash64(F.lit(f"{side} {left_out}"), base, kept, *[f"part{p}" for p in range(PARTS) if p not in left_out])
                 for left_out in combinations(range(PARTS), differ) for side, kept in enumerate(halves)]
 
-    return words.select("word", "n", *[part(p) for p in range(PARTS)]).select(
-        "word", "n", F.inline(F.array(*keys(0, length, 2), *keys(1, length, 1), *keys(2, length - 1, 1))))
+    length = F.length("word")
+    return words.select("word", *[part(p) for p in range(PARTS)]).select(
+        "word", F.explode(F.array(*keys(length, 2), *keys(length - 1 if longer else length, 1))).alias("key"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """(word, n, other, other_n) for every ordered pair of near words in words(word, n), each pair once."""
-    published = with_signatures(words)
-    other = published.select("key", F.col("role").alias("other_role"), F.col("word").alias("other"), F.col("n").alias("other_n"))
-    partners = ((F.col("role") == 0) & (F.col("other_role") == 0) & (F.col("word") < F.col("other"))
-                | (F.col("role") == 1) & (F.col("other_role") == 2))
-    pairs = (published.join(other, "key").where(partners & (F.levenshtein("word", "other", 1) == 1))
-             .select("word", "n", "other", "other_n").distinct())
-    return pairs.union(pairs.select("other", "other_n", "word", "n"))
+    """(word, other) for every ordered pair of near words in words(word), each pair once."""
+    others = signatures(words, longer=True).withColumnRenamed("word", "other")
+    once = (F.length("word") < F.length("other")) | (F.col("word") < F.col("other"))
+    pairs = (signatures(words, longer=False).join(others, "key")
+             .where(once & (F.levenshtein("word", "other", 1) == 1)).select("word", "other").distinct())
+    return pairs.union(pairs.select("other", "word"))
 
 
 def group_spellings(spark: SparkSession, words: DataFrame, least_length: int = 7, least_count: int = 2,
@@ -80,9 +76,12 @@ def group_spellings(spark: SparkSession, words: DataFrame, least_length: int = 7
     """
     counted = (words.where(F.length("word") >= least_length).groupBy("word")
                .agg(F.count("*").alias("n")).where(F.col("n") >= least_count))
-    counted = materialize(spark, counted, "spelling-words")
+    # Every word becomes dozens of signatures, so the few words of each task are spread over many.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = materialize(spark, counted.repartition(tasks), "spelling-words")
     best = F.min(F.struct((-F.col("other_n")).alias("less"), F.col("other").alias("form")))
-    near = near_words(counted).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
+    counts = counted.select(F.col("word").alias("other"), F.col("n").alias("other_n"))
+    near = near_words(counted).join(counts, "other").groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     form_n = -F.col("best.less")
     is_form = form_n >= ratio * F.col("n")
     found = materialize(spark, counted.join(near, "word", "left").select(
