@@ -180,6 +180,8 @@ def main_text(html: str | None) -> str:
     zone = next((z for z in ("article", "main") if any(b.zone == z for b in page)), "")
     page = [b for b in page if b.zone == zone]
     labels = [b.is_text for b in page]
+    if True not in labels:  # perhaps a language whose stop words are not known
+        labels = [False if b.linked > LINK_SHARE else None for b in page]
     if zone == "article":  # a single link, or a long block without stop words, is unclear there
         links = [False, *[b.linked > LINK_SHARE for b in page], False]
         labels = [False if own and (before or after) else label or None

@@ -3,8 +3,8 @@
 Two words are near when one inserted, deleted or replaced letter turns one into the other.  Seen as a
 multiset of letters, that is a binary vector (first e, second e, first n, ...), and near words have vectors
 of Hamming distance two at most: exactly two after a replacement, exactly one after an insertion.  The
-letters are dealt into ``PARTS`` parts.  A word publishes one signature for every choice of as many parts
-as a pair can differ in: the letters of all other parts.  Near words agree on at least one choice
+letters are dealt into ``PARTS`` parts.  A word publishes one signature for every choice of parts that a
+pair may differ in: the letters of all other parts.  Near words agree on at least one choice
 (partition and enumerate), so an equi-join of signatures misses no pair.  A signature also holds the half
 of the word that the edit leaves alone, without which anagrams would fill the groups.
 """
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from ladderfill.sources.storage import materialize
 
 PARTS = 5
+#: Choices of parts that a pair may differ in, for pairs with one and with two differing letters.
+CHOICES = {1: [(0, 1), (2, 3), (4,)], 2: list(combinations(range(PARTS), 2))}
 #: Runs of Latin letters, in the basic alphabet or the Latin-1 supplement.
 LATIN_WORD = r"[A-Za-zÀ-ÿ]+"
 
@@ -42,12 +44,12 @@ def signatures(words: DataFrame, longer: bool) -> DataFrame:
         return F.concat_ws("", F.filter(letters, lambda letter: F.ascii(letter) % PARTS == p)).alias(f"part{p}")
 
     def keys(base: Column, differ: int) -> list[Column]:
-        """Signatures of a pair whose shorter word has ``base`` letters and that differs in ``differ`` parts."""
+        """Signatures of a pair whose shorter word has ``base`` letters and that differs in ``differ`` letters."""
         half = F.floor(base / 2).cast("int")
         halves = (F.substring(F.col("word"), F.lit(1), half),
                   F.substring(F.col("word"), F.length("word") - base + half + 1, base))
-        return [F.xxhash64(F.lit(f"{side} {left_out}"), base, kept, *[f"part{p}" for p in range(PARTS) if p not in left_out])
-                for left_out in combinations(range(PARTS), differ) for side, kept in enumerate(halves)]
+        return [F.xxhash64(F.lit(f"{differ} {side} {left_out}"), base, kept, *[f"part{p}" for p in range(PARTS) if p not in left_out])
+                for left_out in CHOICES[differ] for side, kept in enumerate(halves)]
 
     length = F.length("word")
     return words.select("word", *[part(p) for p in range(PARTS)]).select(

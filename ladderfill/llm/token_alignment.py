@@ -88,7 +88,8 @@ def shared_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     lo, hi, reach = np.array([0]), np.array([len(a) - 1]), np.array([0])
     found = [np.array([len(a) - 1])]
-    while len(lo):
+    while (some := lo < hi).any():
+        lo, hi, reach = lo[some], hi[some], reach[some]
         middle = (lo + hi) // 2
         first, last = np.maximum(lo, middle - reach), np.minimum(hi, middle + reach + 1)
         near, begin = ranges(first, last)
@@ -101,8 +102,6 @@ def shared_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         wider = ~hit & ((first > lo) | (last < hi))
         lo, hi, reach = (np.concatenate([lo[hit], cut + 1, lo[wider]]), np.concatenate([cut, hi[hit], hi[wider]]),
                          np.concatenate([np.zeros(2 * len(cut), np.int64), 2 * reach[wider] + 1]))
-        some = lo < hi
-        lo, hi, reach = lo[some], hi[some], reach[some]
     cuts = np.sort(np.concatenate(found))
     return cuts, np.searchsorted(b, a[cuts])
 
