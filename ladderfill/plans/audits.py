@@ -14,6 +14,7 @@ from ladderfill.functions import columns as C
 from ladderfill.plans.fleet import FLEET_KEYS, fleet_versions
 from ladderfill.sources.readers import (
     archive_paths,
+    file_problems,
     read_archives,
     read_fleet_months,
     read_target_fleet,
@@ -200,14 +201,14 @@ VALIDATION_SCHEMA = T.StructType([T.StructField("archive", T.StringType()),
 
 
 def archive_schema_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each archive's columns against the 183 required ones: ok, type_mismatch, missing or extra."""
+    """Each archive's columns against the 183 required ones: ok, type_mismatch, missing or extra.
+
+    A required column is ok when every file of the archive has it with its type.
+    """
     rows = []
     for name, path in archive_paths(base_dir).items():
-        actual = spark.read.parquet(path).schema
-        have = {f.name: f.dataType for f in actual.fields}
-        required = {f.name: f.dataType for f in ARCHIVE_SCHEMA.fields}
-        for c, t in required.items():
-            status = "missing" if c not in have else ("ok" if have[c] == t else "type_mismatch")
-            rows.append((name, c, status))
-        rows += [(name, c, "extra") for c in have if c not in required]
+        found = spark.read.parquet(path)
+        failed = {column: problem for _, column, problem in file_problems(spark, found.inputFiles(), ARCHIVE_SCHEMA)}
+        rows += [(name, c, failed.get(c, "ok")) for c in ARCHIVE_SCHEMA.names]
+        rows += [(name, c, "extra") for c in found.columns if c not in ARCHIVE_SCHEMA.names]
     return spark.createDataFrame(rows, VALIDATION_SCHEMA)

@@ -7,16 +7,13 @@ scanned.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import csv
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_type
 
 from ladderfill.sources.schemas import (
     ARCHIVE_SCHEMA,
@@ -24,7 +21,7 @@ from ladderfill.sources.schemas import (
     IMPUTATION_MODELS_SCHEMA,
     TARGET_FLEET_SCHEMA,
 )
-from ladderfill.sources.storage import exists
+from ladderfill.sources.storage import exists, first_lines, parquet_footers
 
 
 class SchemaMismatch(ValueError):
@@ -43,87 +40,87 @@ def schema_problems(actual: T.StructType, required: T.StructType) -> list[tuple[
     return problems
 
 
-def check_schema(actual: T.StructType, required: T.StructType, what: str) -> None:
-    problems = schema_problems(actual, required)
-    if problems:
-        listed = ", ".join(f"{c} ({p})" for c, p in problems[:20])
-        raise SchemaMismatch(f"{what}: {len(problems)} required column(s) fail: {listed}")
-
-
-def _stored_type(column: pa.Field) -> T.DataType:
-    kind = column.type.value_type if pa.types.is_dictionary(column.type) else column.type
-    return from_arrow_type(kind)
+def file_problems(spark: SparkSession, files: Sequence[str], required: T.StructType) -> list[tuple[str, str, str]]:
+    """(file, column, 'missing' | 'type_mismatch') for every required column that a Parquet file fails.
 
-
-def file_problems(spark: SparkSession, files: Sequence[str], required: T.StructType) -> DataFrame:
-    """(file, column, problem) for every required column that a Parquet file lacks or mistypes.
-
-    Spark takes a folder's schema from one of its files and fills in nulls for the others, so each
-    footer is read on its own, by as many tasks as there are hundreds of files.
+    Spark takes a folder's schema from one of its files and fills in nulls for the others, so every footer
+    is read.  Files whose footers agree share one schema, which Spark reads from one of them.
     """
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for file in batch["file"]:
-                store, name = FileSystem.from_uri(file)
-                with store.open_input_file(name) as source:
-                    columns = pq.read_schema(source)
-                have = T.StructType([T.StructField(c.name, _stored_type(c)) for c in columns
-                                     if c.name in required.names])
-                found += [(file, *problem) for problem in schema_problems(have, required)]
-            yield pd.DataFrame(found, columns=["file", "column", "problem"], dtype="object")
-
-    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(len(files) // 100 + 1)
-    return listed.mapInPandas(check, "file string, column string, problem string")
+    by_footer: dict[str, list[str]] = {}
+    for file, footer in parquet_footers(spark, files):
+        by_footer.setdefault(footer, []).append(file)
+    problems = []
+    for alike in by_footer.values():
+        found = schema_problems(spark.read.parquet(alike[0]).schema, required)
+        problems += [(file, *problem) for file in alike for problem in found]
+    return problems
 
 
 def check_files(spark: SparkSession, files: Sequence[str], required: T.StructType) -> None:
     """Raise :class:`SchemaMismatch` when any of the Parquet files fails the required columns."""
-    problems = file_problems(spark, files, required).take(20)
+    problems = file_problems(spark, files, required)
     if problems:
-        raise SchemaMismatch("; ".join(f"{p.file}: {p.column} ({p.problem})" for p in problems))
+        raise SchemaMismatch("; ".join(f"{file}: {column} ({problem})" for file, column, problem in problems[:20]))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read Parquet; with a schema, validate the columns of every file and read only those columns."""
-    found = spark.read.parquet(path)
     if schema is None:
-        return found
-    check_schema(found.schema, schema, path)
-    files = found.inputFiles()
-    if len(files) > 1:
-        check_files(spark, files, schema)
-    return spark.read.schema(schema).parquet(path)
+        return spark.read.parquet(path)
+    found = spark.read.schema(schema).parquet(path)
+    check_files(spark, found.inputFiles(), schema)
+    return found
 
 
 _EMPTY_MARK = "\u0000"
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",",
-                   header: bool = True, multiline: bool = False, infer_types: bool = False) -> DataFrame:
-    """Read delimited text with a header, mapping columns by header name rather than position.
+def _common_type(types: set[T.DataType]) -> T.DataType:
+    """The narrowest type that holds the values of all the inferred ones."""
+    numbers = [T.IntegerType(), T.LongType(), T.DoubleType()]
+    if len(types) == 1:
+        return next(iter(types))
+    return max(types, key=numbers.index) if types <= set(numbers) else T.StringType()
+
 
-    Without a schema every column is read as text, or with ``infer_types`` as the narrowest type that
-    fits all its values (one more pass).  With a schema, the header must contain every schema column;
-    other columns are read as text and dropped.  Empty unquoted fields are null.  A large file is read
-    by many tasks; ``multiline`` allows line breaks inside quoted fields but reads each file in one task.
+def read_delimited(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None, sep: str = ",",
+                   header: bool = True, multiline: bool = False, infer_types: bool = False) -> DataFrame:
+    """Read delimited text with a header from any number of files, each by its own header.
+
+    Files may have their columns in different orders.  Without a schema every column is read as text, or
+    with ``infer_types`` as the narrowest type that fits all its values (one more pass), and all files must
+    have the first one's columns.  With a schema, every header must contain every schema column; other
+    columns are dropped.  A file that lacks a column raises :class:`SchemaMismatch` before any data is read.
+    Empty unquoted fields are null and quoted ones empty text.  A large file is read by many tasks;
+    ``multiline`` allows line breaks inside quoted fields but reads each file in one task.
     """
     opts = {"header": str(header).lower(), "sep": sep, "quote": '"', "escape": '"',
             "multiLine": str(multiline).lower(), "enforceSchema": "false",
             "nullValue": "", "emptyValue": _EMPTY_MARK}
+    paths = [path] if isinstance(path, str) else list(path)
+    orders: dict[tuple[str, ...], list[str]] = {}
+    if header:
+        for file, line in first_lines(spark, spark.read.text(paths).inputFiles()):
+            if line is not None:  # a file without any line has no rows
+                names = next(csv.reader([line.removeprefix("\ufeff")], delimiter=sep))
+                orders.setdefault(tuple(names), []).append(file)
+    orders = orders or {tuple(spark.read.options(**opts).csv(paths).columns): paths}
+    keep = [f.name for f in schema.fields] if schema else list(next(iter(orders)))
+    for names, files in orders.items():
+        missing = [c for c in keep if c not in names]
+        if missing:
+            raise SchemaMismatch(f"{files[0]}: header lacks {len(missing)} required column(s): {missing[:20]}")
+    types = {f.name: f.dataType for f in schema.fields} if schema else {}
     if schema is None and infer_types:
-        schema = spark.read.options(**opts).option("inferSchema", "true").csv(path).schema
-    names = spark.read.options(**opts).csv(path).columns
-    wanted = {f.name: f.dataType for f in (schema.fields if schema else [])}
-    missing = [n for n in wanted if n not in names]
-    if missing:
-        raise SchemaMismatch(f"{path}: header lacks {len(missing)} required column(s): {missing[:20]}")
-    file_schema = T.StructType([T.StructField(n, wanted.get(n, T.StringType()), True) for n in names])
-    df = spark.read.options(**opts).schema(file_schema).csv(path)
-    keep = list(wanted) if schema else names
-    # An unquoted empty field is null; a quoted empty field ("") is empty text.
-    return df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
-                       if isinstance(file_schema[c].dataType, T.StringType) else F.col(c) for c in keep])
+        inferred = [spark.read.options(**opts, inferSchema="true").csv(files).schema for files in orders.values()]
+        types = {c: _common_type({found[c].dataType for found in inferred}) for c in keep}
+    parts = []
+    for names, files in orders.items():
+        file_schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in names])
+        df = spark.read.options(**opts).schema(file_schema).csv(files)
+        parts.append(df.select(*[F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c)
+                                 if isinstance(file_schema[c].dataType, T.StringType) else F.col(f"`{c}`") for c in keep]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def union_aligned(dfs: Sequence[DataFrame], columns: Sequence[str] | None = None) -> DataFrame:
@@ -172,14 +169,14 @@ def read_imputation_models(spark: SparkSession, base_dir: str) -> DataFrame:
 ARCHIVE_NAMES = ("spring", "autumn")
 
 
-def read_archive(spark: SparkSession, path: str, fmt: str = "parquet", sep: str = "|") -> DataFrame:
+def read_archive(spark: SparkSession, path: str | Sequence[str], fmt: str = "parquet", sep: str = "|") -> DataFrame:
     """One archive narrowed to the 183 shared columns, in the shared order.
 
-    ``fmt="delimited"`` reads a delimited text extract with a header (pipe-separated by default),
-    mapping columns by header name and typing them by the shared schema.
+    ``fmt="delimited"`` reads delimited text files with headers (pipe-separated by default), mapping columns
+    by header name and typing them by the shared schema.  Quoted text may hold line breaks.
     """
     if fmt == "delimited":
-        return read_delimited(spark, path, schema=ARCHIVE_SCHEMA, sep=sep)
+        return read_delimited(spark, path, schema=ARCHIVE_SCHEMA, sep=sep, multiline=True)
     return read_parquet(spark, path, ARCHIVE_SCHEMA)
 
 
@@ -187,7 +184,7 @@ def archive_paths(base_dir: str) -> dict[str, str]:
     return {name: table_path(base_dir, f"archive_{name}") for name in ARCHIVE_NAMES}
 
 
-def read_archives(spark: SparkSession, paths: Mapping[str, str], tag: str | None = "archive",
+def read_archives(spark: SparkSession, paths: Mapping[str, str | Sequence[str]], tag: str | None = "archive",
                   fmt: str = "parquet", sep: str = "|") -> DataFrame:
     """Union of several archives on the 183 shared columns, repeats kept.
 

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +63,41 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def first_lines(spark: SparkSession, files: Sequence[str], at_once: int = 32) -> list[tuple[str, str | None]]:
+    """(path, first line) of every file that Spark lists as an input, None for an empty one."""
+    jvm = spark.sparkContext._jvm
+
+    def first(path: str) -> tuple[str, str | None]:
+        fs, p = _fs(spark, path)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+        try:
+            return path, reader.readLine()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(first, map(unquote, files)))
+
+
+def parquet_footers(spark: SparkSession, files: Sequence[str], at_once: int = 1000) -> Iterator[tuple[str, str]]:
+    """(path, columns and types as text) of every Parquet file that Spark lists as an input.
+
+    The footers are read ``at_once`` through Hadoop's file systems, in parallel and without row groups.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    wanted = {unquote(f).rpartition("/")[::2] for f in files}
+    found = jvm.java.util.ArrayList()
+    for folder in sorted({folder for folder, _ in wanted}):
+        fs, p = _fs(spark, folder)
+        for status in fs.listStatus(p):
+            if (folder, status.getPath().getName()) in wanted:
+                found.add(status)
+    for start in range(0, found.size(), at_once):
+        some = found.subList(start, min(start + at_once, found.size()))
+        for footer in jvm.org.apache.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(conf, some, True):
+            yield footer.getFile().toString(), footer.getParquetMetadata().getFileMetaData().getSchema().toString()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -1,8 +1,11 @@
 """Every file of an input is held to its schema; archives and fleets may also come as delimited text."""
 
+from urllib.parse import quote
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ladderfill.plans import archives
 from ladderfill.sources.readers import (SchemaMismatch, archive_paths, read_archive, read_delimited, read_fleet_months,
@@ -70,3 +73,33 @@ def test_delimited_text_is_split_and_its_types_inferred(spark, tmp_path):
         assert df.agg(F.sum("id")).first()[0] == sum(range(50_000))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_tables_on_a_store_that_only_spark_opens(spark, small_dir, mixed_folder, tmp_path):
+    """``viewfs`` paths exist only in Hadoop's configuration, like those of cloud stores."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.default.link./mixed", f"file://{quote(mixed_folder)}")
+    hadoop.set("fs.viewfs.mounttable.default.link./good", f"file://{tmp_path}/good")
+    good = spark.read.parquet(archive_paths(small_dir)["autumn"])
+    good.repartition(3).write.parquet(str(tmp_path / "good"))
+    with pytest.raises(SchemaMismatch, match="(?i)" + LACKING):
+        read_archive(spark, "viewfs:///mixed")
+    assert read_archive(spark, "viewfs:///good").count() == good.count()
+    query = jobs.start_enrichment_stream(spark, ["viewfs:///good"], archives.deployed_models(spark, small_dir),
+                                         str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == good.count()
+
+
+def test_delimited_files_with_their_own_column_orders(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id|text|n\n1|"line\nbreak | ""quoted"""|5\n2|""|\n', newline="")
+    (tmp_path / "b.csv").write_text('n|extra|id|text\n7|x|3| padded \n', newline="")
+    (tmp_path / "empty.csv").write_text("")
+    schema = "id long, text string, n int"
+    typed = read_delimited(spark, str(tmp_path), T._parse_datatype_string(schema), sep="|", multiline=True)
+    rows = [(1, 'line\nbreak | "quoted"', 5), (2, "", None), (3, " padded ", 7)]
+    assert sorted(map(tuple, typed.collect())) == rows
+    inferred = read_delimited(spark, [str(tmp_path / "a.csv"), str(tmp_path / "empty.csv")], sep="|", multiline=True, infer_types=True)
+    assert sorted(map(tuple, inferred.collect())) == rows[:2]
+    with pytest.raises(SchemaMismatch, match="extra"):
+        read_delimited(spark, [str(tmp_path / "b.csv"), str(tmp_path / "a.csv")], sep="|")
