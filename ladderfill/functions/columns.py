@@ -127,6 +127,13 @@ def split_of(key: Column | str, seed: int = 100, modulus: int = 100, train_below
     return F.when(key_bucket(key, seed, modulus) < F.lit(train_below), F.lit("train")).otherwise(F.lit("test"))
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """A 128-bit fingerprint of a row as a struct of two longs; nulls count, and equal rows have equal ones."""
+    cells = [F.col(f"`{c}`") for c in columns]
+    cells += [c.isNull() for c in cells]  # the hash itself passes over nulls
+    return F.struct(F.xxhash64(*cells).alias("a"), F.xxhash64(F.lit(1), *cells).alias("b"))
+
+
 def rows_of(structs: Sequence[Column]) -> Column:
     """Turn one wide row into several long rows (one per struct) without a shuffle: ``inline(array(...))``."""
     return F.inline(F.array(*structs))

@@ -7,7 +7,7 @@ driver as bin edges, so the rows are binned by literal expressions in a single f
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,29 +113,51 @@ def regression_metrics(df: DataFrame, group_cols: Sequence[str], label: str, pre
         "mse", F.sqrt("mse").alias("rmse"), "mae")
 
 
+def running_sums(rows: DataFrame, group_col: str, value_col: str, sums: Mapping[str, Column],
+                 parts: int | None = None) -> DataFrame:
+    """Per group and distinct value: the named sums of its rows, each also over all rows up to it and over the group.
+
+    Columns: group, value, and for every name in ``sums`` (aggregates such as ``F.count("*")``) the sum
+    itself, ``<name>_cum`` and ``<name>_total``.  Null and NaN values are left out.  Rows are first aggregated
+    by value, so a value repeated a billion times is one row.  Those are then ordered by range over
+    ``parts`` partitions (by default as many as a shuffle has) and stored with their partition's number;
+    partition totals give each its offset, and a running sum inside each finishes the job.  No task ever
+    sorts a whole group.
+    """
+    spark = rows.sparkSession
+    value = F.col(value_col).cast("double")
+    distinct = (rows.withColumn("_v", value + F.lit(0.0)).filter(_finite(F.col("_v")))
+                .groupBy(F.col(group_col).alias("_g"), "_v").agg(*[c.alias(n) for n, c in sums.items()]))
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = materialize(spark, distinct.repartitionByRange(parts, "_g", "_v")
+                          .withColumn("_part", F.spark_partition_id()), "value_ranks")
+    by_group = Window.partitionBy("_g")
+    offsets = ordered.groupBy("_g", "_part").agg(*[F.sum(n).alias(n) for n in sums]).select(
+        "_g", "_part",
+        *[(F.sum(n).over(by_group.orderBy("_part")) - F.col(n)).alias(f"_{n}_before") for n in sums],
+        *[F.sum(n).over(by_group).alias(f"{n}_total") for n in sums])
+    running = Window.partitionBy("_g", "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    return ordered.join(offsets, ["_g", "_part"]).select(
+        F.col("_g").alias(group_col), F.col("_v").alias(value_col), *sums,
+        *[(F.col(f"_{n}_before") + F.sum(n).over(running)).alias(f"{n}_cum") for n in sums],
+        *[f"{n}_total" for n in sums])
+
+
 def cumulative_counts(values: DataFrame, group_col: str, value_col: str, parts: int | None = None) -> DataFrame:
     """Exact rank information for every distinct value: (group, value, n, cum, total).
 
-    ``cum`` counts the rows with a value <= this one within the group.  Values are first
-    pre-aggregated to distinct (value, n) pairs, so a value repeated a billion times is one row.
-    The pairs are then ordered by range over ``parts`` partitions (by default as many as a shuffle
-    has) and stored with their partition's number; partition totals give each its offset, and a
-    running sum inside each finishes the job.  No task ever sorts a whole group.
+    ``cum`` counts the rows with a value <= this one within the group; see :func:`running_sums`.
     """
-    spark = values.sparkSession
-    counts = (values.select(F.col(group_col).alias("g"), F.col(value_col).cast("double").alias("v"))
-              .filter(_finite(F.col("v")))
-              .groupBy("g", "v").agg(F.count(F.lit(1)).alias("n")))
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = materialize(spark, counts.repartitionByRange(parts, "g", "v")
-                          .withColumn("bucket", F.spark_partition_id()), "value_ranks")
-    totals = ordered.groupBy("g", "bucket").agg(F.sum("n").alias("bucket_n"))
-    by_group = Window.partitionBy("g")
-    offsets = totals.select(
-        "g", "bucket",
-        (F.sum("bucket_n").over(by_group.orderBy("bucket")) - F.col("bucket_n")).alias("offset"),
-        F.sum("bucket_n").over(by_group).alias("total"))
-    running = Window.partitionBy("g", "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    return (ordered.join(offsets, ["g", "bucket"])
-            .select(F.col("g").alias(group_col), F.col("v").alias(value_col), "n",
-                    (F.col("offset") + F.sum("n").over(running)).alias("cum"), "total"))
+    found = running_sums(values, group_col, value_col, {"n": F.count(F.lit(1))}, parts)
+    return found.withColumnsRenamed({"n_cum": "cum", "n_total": "total"})
+
+
+def largest_gap(rows: DataFrame, group_col: str, value_col: str, side: Column) -> DataFrame:
+    """(group, gap): the largest distance between the two sides' shares of values <= x, over all x.
+
+    ``side`` is true for the rows of one side and false for those of the other.  0 means equal
+    distributions, 1 that they do not overlap; null where a side has no values.
+    """
+    found = running_sums(rows, group_col, value_col, {"one": F.count_if(side), "other": F.count_if(~side)})
+    gap = F.abs(F.try_divide("one_cum", "one_total") - F.try_divide("other_cum", "other_total"))
+    return found.groupBy(group_col).agg(F.max(gap).alias("gap"))

@@ -1,6 +1,6 @@
 """Keyed tables maintained by upserts: the current training fleet and the enriched archive.
 
-Both are partitioned by month and replace only the months a batch touches.  Both are idempotent:
+Both are partitioned by month and replace only the partitions a batch touches.  Both are idempotent:
 replaying a batch, or rerunning with the same input, leaves the table as it was, and a job stopped
 mid-way is redone from what it already stored.
 """
@@ -9,21 +9,24 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ladderfill import specs
+from ladderfill.functions.columns import row_digest
 from ladderfill.operators.current import keyed_versions
 from ladderfill.plans.archives import APPENDED, ENRICHED_COLUMNS, deployed_models, enrich, load_archives
 from ladderfill.plans.audits import vin_key
 from ladderfill.plans.fleet import FLEET_KEYS
 from ladderfill.sources.readers import read_fleet_months
 from ladderfill.sources.schemas import FLEET_MEASURES, FLEET_MONTHS_SCHEMA
-from ladderfill.sources.storage import exists, is_complete, new_run_dir, write_text
+from ladderfill.sources.storage import exists, is_complete, new_run_dir, read_text, write_text
 
 FLEET_COLUMNS = [f.name for f in FLEET_MONTHS_SCHEMA.fields]
-HISTORY_SCHEMA = T.StructType(FLEET_MONTHS_SCHEMA.fields + [T.StructField("batch", T.StringType())])
+PARTITIONS = ["fleet_month", "bucket"]
+BUCKET = T.StructField("bucket", T.IntegerType())
+HISTORY_SCHEMA = T.StructType(FLEET_MONTHS_SCHEMA.fields + [BUCKET, T.StructField("batch", T.StringType())])
 CURRENT_FLEET_COLUMNS = [*FLEET_KEYS, "received_at", "versions", *FLEET_MEASURES]
 CURRENT_FLEET_SCHEMA = T.StructType(
     [f for f in FLEET_MONTHS_SCHEMA.fields if f.name in FLEET_KEYS + ["received_at"]]
@@ -34,17 +37,19 @@ CURRENT_FLEET_SCHEMA = T.StructType(
 class FleetStore:
     """The current training fleet, one row per vehicle and month, kept from delivered batches.
 
-    ``history`` holds every distinct delivered row once, append-only, in one folder per batch and
-    one sub-folder per extract month.  ``current`` is partitioned by extract month and always
-    derived from history: a batch recomputes only the months it touches and replaces only those
-    month partitions (dynamic partition overwrite).  Keys without a valid current row stay in the
-    table, marked as such, so a touched month is never empty.  The current row of a key depends only
+    ``history`` holds every distinct delivered row once, append-only, in one folder per batch.  Both it and
+    ``current`` are partitioned by extract month and a ``bucket`` of the vehicle's hash.  ``current`` is
+    always derived from history: a batch recomputes only the buckets it touches and replaces only those
+    partitions (dynamic partition overwrite), so one late row rewrites one bucket of its month.  A store
+    keeps the number of ``buckets`` it was made with.  Keys without a valid current row stay in the
+    table, marked as such, so a touched partition is never empty.  The current row of a key depends only
     on the set of rows delivered for it, so batches may come in any order; a replayed batch adds
     nothing, and a batch stopped at any point is redone without what it had written itself.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
         self.spark, self.path = spark, path.rstrip("/")
+        self.buckets = int(read_text(spark, f"{self.path}/buckets") or buckets)
 
     @property
     def history_path(self) -> str:
@@ -55,13 +60,13 @@ class FleetStore:
         return f"{self.path}/current"
 
     def _history(self, touched: DataFrame, without: str | None = None) -> DataFrame | None:
-        """Delivered rows of the months in ``touched``, leaving out the batch ``without``."""
+        """Delivered rows of the partitions in ``touched``, leaving out the batch ``without``."""
         if not exists(self.spark, self.history_path):
             return None
         df = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
         if without is not None:
             df = df.filter(F.col("batch") != without)
-        return df.select(*FLEET_COLUMNS).join(touched.select("fleet_month").distinct(), "fleet_month", "left_semi")
+        return df.select(*FLEET_COLUMNS, "bucket").join(touched.select(*PARTITIONS).distinct(), PARTITIONS, "left_semi")
 
     def apply(self, batch: DataFrame, batch_id: str | None = None) -> None:
         """Upsert one delivered batch; a batch id already applied is skipped, no id means a new batch."""
@@ -71,15 +76,18 @@ class FleetStore:
             return
         part = f"{self.history_path}/batch={batch_id}"
         if not is_complete(self.spark, part):
-            rows = batch.select(*FLEET_COLUMNS).dropDuplicates()
+            if not exists(self.spark, f"{self.path}/buckets"):
+                write_text(self.spark, f"{self.path}/buckets", str(self.buckets))
+            bucket = F.pmod(F.xxhash64("vehicle_id"), F.lit(self.buckets)).cast("int")
+            rows = batch.select(*FLEET_COLUMNS, bucket.alias("bucket")).dropDuplicates()
             seen = self._history(rows, without=batch_id)
             if seen is not None:
                 rows = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in FLEET_COLUMNS], "left_anti")
-            rows.write.mode("overwrite").partitionBy("fleet_month").parquet(part)
-        fresh = self.spark.read.schema(FLEET_MONTHS_SCHEMA).parquet(part)
-        versions = keyed_versions(self._history(fresh), FLEET_KEYS, "received_at", FLEET_MEASURES)
-        (versions.select(*CURRENT_FLEET_COLUMNS, "valid").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("fleet_month").parquet(self.current_path))
+            rows.repartition(*PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(part)
+        fresh = self.spark.read.schema(T.StructType(FLEET_MONTHS_SCHEMA.fields + [BUCKET])).parquet(part)
+        versions = keyed_versions(self._history(fresh), [*FLEET_KEYS, "bucket"], "received_at", FLEET_MEASURES)
+        (versions.select(*CURRENT_FLEET_COLUMNS, "valid", "bucket").repartition(*PARTITIONS).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(self.current_path))
         write_text(self.spark, marker, "applied")
 
     def read(self) -> DataFrame:
@@ -107,38 +115,38 @@ MERGED_COLUMNS = ["vin_key", "score_dt", "source", *APPENDED]
 KEY = ["vin_key", "score_dt"]
 
 
-SOURCES = ("autumn", "spring")
+# Archives from the earliest to the latest; the latest one's row is kept.
+SOURCES = ("spring", "autumn")
+FILES_PER_MONTH = 16
 
 
 class EnrichedStore:
     """The enriched archive keyed by (vin key, scoring date), partitioned by scoring month.
 
-    The table holds, for each key and archive, the smallest and largest digest of all rows delivered so
-    far and one copy of the appended values.  These merge in any order: a key's rows agree exactly when
-    both digests are equal, whichever batches they came in.  A batch replaces only the months it touches.
-    Those months are staged first, and a batch stopped half-way is redone from them.
+    ``rows`` holds every distinct delivered row of a key and archive once, by a digest of its values, in one
+    folder per batch that only this batch writes.  ``table`` is always derived from it: a batch recomputes
+    the months it touches from all batches.  So batches stopped and redone in any order give one table,
+    and rows delivered again change nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
+    @property
+    def rows_path(self) -> str:
+        return f"{self.path}/rows"
+
     @property
     def table_path(self) -> str:
         return f"{self.path}/table"
 
-    def _decided(self) -> DataFrame:
-        """Every key with its winning archive (autumn before spring) and whether that archive's rows agree."""
-        best = F.coalesce(*[F.when(F.col(s).isNotNull(), F.struct(F.lit(s).alias("source"), f"{s}.*")) for s in SOURCES])
-        return (self.spark.read.parquet(self.table_path).withColumn("best", best)
-                .select(*KEY, "best.*", (F.col("best.low") == F.col("best.high")).alias("agree")))
-
     def read(self) -> DataFrame:
-        """The merged rows; keys whose rows disagree are left out."""
-        return self._decided().filter("agree").select(*KEY, "source", "payload.*").select(*MERGED_COLUMNS)
+        """The merged rows: per key the one of the later archive whose rows agree, if any."""
+        return self.spark.read.parquet(self.table_path).filter("held").select(*MERGED_COLUMNS)
 
     def conflicts(self) -> DataFrame:
-        """Keys whose rows from the winning archive disagree, with the number of rows delivered."""
-        return self._decided().filter("not agree").select(*KEY, "source", "n_rows")
+        """Keys and archives whose rows disagree, with the number of distinct rows; none of them is merged."""
+        return self.spark.read.parquet(self.table_path).filter("n_rows > 1").select(*KEY, "source", "n_rows")
 
     def apply(self, enriched: DataFrame, batch_id: str | None = None) -> None:
         """Upsert one batch of enriched rows (with their ``archive`` tag); no id means a new batch."""
@@ -146,41 +154,48 @@ class EnrichedStore:
         marker = f"{self.path}/applied/{batch_id}"
         if exists(self.spark, marker):
             return
-        staged = f"{self.path}/staging/batch={batch_id}"
-        if not is_complete(self.spark, staged):
-            fresh = keyed_digests(enriched)
-            if exists(self.spark, self.table_path):
-                months = fresh.select("score_month").distinct()
-                stored = self.spark.read.parquet(self.table_path).join(months, "score_month", "left_semi")
-                fresh = merged_digests(fresh.unionByName(stored))
-            fresh.write.mode("overwrite").parquet(staged)
-        (self.spark.read.parquet(staged).write.mode("overwrite")
+        part = f"{self.rows_path}/batch={batch_id}"
+        if not is_complete(self.spark, part):
+            fresh = keyed_rows(enriched)
+            if exists(self.spark, self.rows_path):
+                seen = self.spark.read.schema(fresh.schema.add("batch", "string")).parquet(self.rows_path)
+                seen = seen.filter(F.col("batch") != batch_id)
+                fresh = fresh.join(seen, [*KEY, "score_month", "source", "digest"], "left_anti")
+            fresh.repartition("score_month", F.pmod(F.xxhash64("vin_key"), F.lit(FILES_PER_MONTH))).write.mode(
+                "overwrite").partitionBy("score_month").parquet(part)
+        stored = self.spark.read.parquet(self.rows_path)
+        months = stored.filter(F.col("batch") == batch_id).select("score_month").distinct()
+        current = merged_rows(stored.join(months, "score_month", "left_semi"))
+        (current.repartition("score_month", F.pmod(F.xxhash64("vin_key"), F.lit(FILES_PER_MONTH))).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("score_month").parquet(self.table_path))
         write_text(self.spark, marker, "applied")
 
 
-def merged_digests(rows: DataFrame) -> DataFrame:
-    """One row per key from rows with a struct (n_rows, low, high, payload) or null for each archive."""
-    return rows.groupBy(*KEY, "score_month").agg(*[
-        F.when(F.sum(f"{s}.n_rows") > 0, F.struct(
-            F.sum(f"{s}.n_rows").alias("n_rows"), F.min(f"{s}.low").alias("low"), F.max(f"{s}.high").alias("high"),
-            F.first(f"{s}.payload", ignorenulls=True).alias("payload"))).alias(s) for s in SOURCES])
+def keyed_rows(enriched: DataFrame) -> DataFrame:
+    """The distinct rows of each key and archive with a digest of every enriched column, the vehicle as its key.
+    Placeholder keys are left out."""
+    keyed = enriched.withColumns({"vin_key": vin_key(F.col("vin")), "score_month": F.trunc("score_dt", "month")})
+    digest = row_digest([c for c in ENRICHED_COLUMNS if c != "vin"])
+    return (keyed.filter(F.col("vin_key") != F.lit(specs.PLACEHOLDER_VIN))
+            .select(*KEY, "score_month", F.col("archive").alias("source"), digest.alias("digest"), *APPENDED)
+            .dropDuplicates([*KEY, "source", "digest"]))
 
 
-def keyed_digests(enriched: DataFrame) -> DataFrame:
-    """The store's rows for one batch.  Placeholder keys are skipped; digests cover every enriched column."""
-    digest = F.md5(F.to_json(F.struct(*ENRICHED_COLUMNS)))
-    rows = (enriched.withColumn("vin_key", vin_key(F.col("vin"))).filter(F.col("vin_key") != F.lit(specs.PLACEHOLDER_VIN))
-            .select(*KEY, F.trunc("score_dt", "month").alias("score_month"), "archive", digest.alias("digest"),
-                    F.struct(*APPENDED).alias("payload")))
-    record = F.struct(F.lit(1).cast("long").alias("n_rows"), F.col("digest").alias("low"), F.col("digest").alias("high"), "payload")
-    return merged_digests(rows.select(*KEY, "score_month", *[F.when(F.col("archive") == s, record).alias(s) for s in SOURCES]))
+def merged_rows(rows: DataFrame) -> DataFrame:
+    """One row per key and archive with its number of distinct rows, and which archive's row the key ``held``."""
+    group = [*KEY, "score_month", "source"]
+    counted = rows.groupBy(*group).agg(F.count_distinct("digest").alias("n_rows"), *[F.any_value(c).alias(c) for c in APPENDED])
+    # A key has one row for each archive here, so no window is large.
+    best = F.max(F.when(F.col("n_rows") == 1, F.array_position(F.array(*map(F.lit, SOURCES)), F.col("source"))))
+    return (counted.withColumn("best", best.over(Window.partitionBy(*KEY)))
+            .withColumn("held", F.coalesce((F.col("n_rows") == 1) & (F.col("source") == F.element_at(
+                F.array(*map(F.lit, SOURCES)), F.col("best").cast("int"))), F.lit(False))).drop("best"))
 
 
 def merge_enriched_archive(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Enrich both archives and upsert them into the table keyed by vehicle and scoring date.
 
-    Keys whose rows from the winning archive disagree are left out; the store's ``conflicts`` lists them.
+    An archive whose rows for a key disagree has no row merged; the store's ``conflicts`` lists them.
     """
     store = EnrichedStore(spark, table_path or new_run_dir(spark, "enriched_keyed"))
     store.apply(enrich(load_archives(spark, base_dir), deployed_models(spark, base_dir)))

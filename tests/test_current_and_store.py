@@ -94,3 +94,42 @@ def test_conflicts_are_found_across_batches(spark, small_dir, tmp_path):
     together.apply(enriched.unionByName(changed))
     assert merged > 0 and apart.read().count() == together.read().count() == 0
     assert apart.conflicts().count() == together.conflicts().count() >= merged
+
+
+def test_stopped_enriched_batches_redone_after_others_lose_nothing(spark, small_dir, tmp_path):
+    import shutil
+
+    from ladderfill.plans import archives
+    from ladderfill.plans.merges import EnrichedStore
+
+    enriched = archives.enrich(archives.load_archives(spark, small_dir), archives.deployed_models(spark, small_dir))
+    a, b = enriched.filter("crc32(vin) % 2 = 0"), enriched.filter("crc32(vin) % 2 = 1")
+    whole = EnrichedStore(spark, str(tmp_path / "whole"))
+    whole.apply(enriched)
+    expected, disputed = (sorted(map(tuple, t.collect()), key=str) for t in (whole.read(), whole.conflicts()))
+    store = EnrichedStore(spark, str(tmp_path / "store"))
+    store.apply(a, "a")
+    (tmp_path / "store/applied/a").unlink()  # stopped before its marker
+    store.apply(b, "b")
+    store.apply(a, "a")
+    assert sorted(map(tuple, store.read().collect()), key=str) == expected
+    (tmp_path / "store/applied/a").unlink()
+    (tmp_path / "store/rows/batch=a/_SUCCESS").unlink()  # stopped while it wrote its rows
+    shutil.rmtree(next((tmp_path / "store/rows/batch=a").glob("score_month=*")))
+    store.apply(a, "a")
+    store.apply(enriched)  # delivered again as a new batch
+    assert sorted(map(tuple, store.read().collect()), key=str) == expected
+    assert sorted(map(tuple, store.conflicts().collect()), key=str) == disputed
+
+
+def test_one_late_row_rewrites_one_bucket(spark, small_dir, tmp_path):
+    raw = read_fleet_months(spark, small_dir)
+    store = FleetStore(spark, str(tmp_path / "store"), buckets=4)
+    store.apply(raw)
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "store/current").rglob("*.parquet")}
+    late = raw.limit(1).withColumn("received_at", F.lit("2027-01-01").cast("timestamp"))
+    FleetStore(spark, str(tmp_path / "store")).apply(late)
+    after = {p: p.stat().st_mtime_ns for p in (tmp_path / "store/current").rglob("*.parquet")}
+    assert len({p.parent for p in before.keys() ^ after.keys()}) == 1
+    assert len({p.parent for p in before}) == 8
+    assert _sorted(store.read()) == _sorted(current_fleet(raw.unionByName(late)))
