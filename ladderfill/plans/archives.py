@@ -7,7 +7,7 @@ no shuffle, so it streams, resumes from a checkpoint and scales with the number
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from ladderfill.functions import columns as C
 from ladderfill.operators.models import TargetModel, compile_models
 from ladderfill.plans.fleet import route, threshold_struct
 from ladderfill.plans.training import train_imputation_models
-from ladderfill.sources.readers import archive_paths, read_archives, read_imputation_models
+from ladderfill.sources.readers import archive_paths, read_archive, read_archives, read_imputation_models
 from ladderfill.sources.schemas import ARCHIVE_COLUMNS, ARCHIVE_FIELDS
 from ladderfill.sources.sinks import read_back_delimited, write_delimited
 from ladderfill.sources.storage import exists, new_run_dir, write_whole
@@ -179,6 +179,19 @@ def enrich_archives(spark: SparkSession, base_dir: str, output: str | None = Non
     return enriched.select(*RETURNED_COLUMNS)
 
 
+def enrich_delimited_archives(spark: SparkSession, files: Sequence[str], models: Mapping[str, TargetModel],
+                              output: str | None = None) -> DataFrame:
+    """Enrich pipe-delimited archive files, any number of them, and export the 206 columns as one table.
+
+    Each file has a header and its own column order.  One that lacks a required column stops the job before
+    anything is written.  Text keeps every character, line breaks and quotes included.  Returns vin,
+    score_dt, idl, garage_zip and the 23 appended columns for every row of every file.
+    """
+    enriched = enrich(read_archive(spark, files, fmt="delimited"), models)
+    write_delimited(enriched, output or f"{new_run_dir(spark, 'enrich')}/export", sep="|", header=True)
+    return enriched.select(*RETURNED_COLUMNS)
+
+
 def export_enriched_delimited(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Write the enriched export and read it back with its schema: the round trip must be exact."""
     path = output or f"{new_run_dir(spark, 'export')}/export"

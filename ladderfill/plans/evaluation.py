@@ -8,13 +8,15 @@ scatters, whose edges are fixed first).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ladderfill import specs
 from ladderfill.functions import columns as C
-from ladderfill.operators.models import compile_models
+from ladderfill.operators.models import TargetModel, compile_models
 from ladderfill.operators.profile import grid2d, histogram, regression_metrics
 from ladderfill.plans.fleet import (
     cleaned_fleet,
@@ -78,12 +80,18 @@ def out_of_range_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return _bounds_report(scored_fleet(spark, base_dir), (F.col("regime") == C.MODEL) & (F.col("split") == "test"))
 
 
+def every_target(counts: DataFrame) -> DataFrame:
+    """Counts per threshold target, with zeros for targets that had no rows at all."""
+    targets = counts.sparkSession.createDataFrame([(t.name,) for t in specs.THRESHOLD_TARGETS], "target string")
+    return targets.join(F.broadcast(counts), "target", "left").fillna(0)
+
+
 def _bounds_report(rows: DataFrame, counted: Column) -> DataFrame:
     """Out-of-range counts per target over the ``counted`` rows; a target without any has n 0."""
     above, below = counted & (F.col("p") > F.col("hi")), counted & (F.col("p") < F.col("lo"))
-    agg = rows.groupBy("target").agg(
+    agg = every_target(rows.groupBy("target").agg(
         F.count_if(counted).alias("n"), F.count_if(above).alias("n_above"),
-        F.count_if(below).alias("n_below"), F.count_if(above | below).alias("_out"))
+        F.count_if(below).alias("n_below"), F.count_if(above | below).alias("_out")))
     return agg.select("target", "n", "n_above", "n_below",
                       F.try_divide(F.col("_out").cast("double"), F.col("n").cast("double")).alias("share"))
 
@@ -150,10 +158,10 @@ def row_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every cleaned row of each target accounted for as zero, match, model or invalid."""
     rows = fleet_threshold_rows(cleaned_fleet(spark, base_dir))
     reg = F.col("regime")
-    return rows.groupBy("target").agg(
+    return every_target(rows.groupBy("target").agg(
         F.count(F.lit(1)).alias("n_in"), F.count_if(reg == C.ZERO).alias("n_zero"),
         F.count_if(reg == C.MATCH).alias("n_match"), F.count_if(reg == C.MODEL).alias("n_model"),
-        F.count_if(reg == C.INVALID).alias("n_invalid"))
+        F.count_if(reg == C.INVALID).alias("n_invalid")))
 
 
 _SEG_GRID = T.StructType([T.StructField("target", T.StringType()), T.StructField("split", T.StringType()),
@@ -258,18 +266,20 @@ def cross_fleet_out_of_range_share(spark: SparkSession, base_dir: str) -> DataFr
     return _bounds_report(target_fleet_rows(spark, base_dir, with_models=True), F.col("regime") == C.MODEL)
 
 
+def predicted_rate(models: Mapping[str, TargetModel]) -> Column:
+    """Each row's unclamped prediction by the model of its ``target``, from the bounds ``hi`` and ``lo``."""
+    by_target = []
+    for t in specs.THRESHOLD_TARGETS:
+        bounds = {t.hi: F.col("hi"), t.lo: F.col("lo")}
+        by_target.append(F.when(F.col("target") == t.name, models[t.name].predict_col(bounds)))
+    return F.coalesce(*by_target)
+
+
 def validate_cross_fleet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy of rules plus unclamped models in reproducing the second fleet's recorded rates."""
     rows = target_fleet_rows(spark, base_dir)
-    models = deployed_models(spark, base_dir)
-    seg_p = None
-    for t in specs.THRESHOLD_TARGETS:
-        m = models[t.name]
-        cols = {t.split_feature: F.col("hi") if t.split_feature == t.hi else F.col("lo"),
-                t.hi: F.col("hi"), t.lo: F.col("lo")}
-        p = m.predict_col(cols)
-        seg_p = F.when(F.col("target") == t.name, p) if seg_p is None else seg_p.when(F.col("target") == t.name, p)
-    pred = (F.when(F.col("hi") == 0, F.lit(0.0)).when(F.col("hi") == F.col("lo"), F.col("hi")).otherwise(seg_p))
+    pred = (F.when(F.col("hi") == 0, F.lit(0.0)).when(F.col("hi") == F.col("lo"), F.col("hi"))
+            .otherwise(predicted_rate(deployed_models(spark, base_dir))))
     return regression_metrics(rows.select("target", "label", pred.alias("pred")), ["target"], "label", "pred")
 
 

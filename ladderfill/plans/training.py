@@ -501,6 +501,8 @@ def fit_tree_splits(data: DataFrame, x: str, y: str, depth: int = 2) -> list[tup
     """(node, depth, threshold) of a regression tree of ``y`` on the single feature ``x``."""
     rows = data.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) \
         .filter(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
+    if rows.isEmpty():
+        return []
     vec = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
     model = DecisionTreeRegressor(maxDepth=depth, labelCol="y", featuresCol="features").fit(vec)
     return tree_splits(model.toDebugString)

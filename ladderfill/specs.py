@@ -126,6 +126,9 @@ SPEEDING_TARGETS = (
 )
 SPEEDING_BY_NAME = {t.name: t for t in SPEEDING_TARGETS}
 
+# Cuts of the three-segment braking 3.61 design, on the 3.5 rate.
+BRAKE_361_CUTS = (18.31, 60.18)
+
 # Cuts of the segmented speeding designs, per counter family.
 SPEEDING_CUTS = {
     "seconds": {"seg2": (2845.0,), "seg3": (681.0, 2845.0), "rate": (1.0830397184898577,)},
