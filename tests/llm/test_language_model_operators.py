@@ -114,6 +114,25 @@ def test_passages_stay_with_the_first_document(spark, docs):
     assert remove_repeated_passages(docs).columns == docs.columns
 
 
+def test_passages_are_removed_to_their_edges(spark):
+    """Made-up texts around shared passages of just over 50 words; each text's own words are found nowhere else."""
+    rng = random.Random(8)
+    passages = [prose(rng, 52) for _ in range(40)] + ["é" * 200, "漢字" * 60]
+    rows, expected = [], {}
+    for i in range(120):
+        passage = passages[i % len(passages)]
+        before, after = (" ".join(f"{side}{i}x{k}" for k in range(rng.randint(0, 40))) for side in "pq")
+        rows.append((i, f"{before} {passage} {after}", i))
+        expected[i] = f"{before} {passage} {after}" if i < len(passages) else f"{before}  {after}"
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, key int"))
+    got = {r.doc_id: r.text for r in found.collect()}
+    assert found.columns == ["doc_id", "text", "key"]
+    spaced = [i for i in expected if i % len(passages) < 40]
+    assert {i: " ".join(got[i].split()) for i in spaced} == {i: " ".join(expected[i].split()) for i in spaced}
+    assert all(got[i] == expected[i] for i in range(len(passages)))
+    assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_items_are_found_by_their_share_of_shingles(spark, docs):
     text = {r.doc_id: r.text for r in docs.collect()}
     inside = " ".join(text[12].split()[3000:3040]).upper().replace(" ", ", ", 5)
