@@ -84,18 +84,28 @@ def group_moments(df: DataFrame, group_cols: Sequence[str], terms: Sequence[str]
             for j in range(i, k):
                 aggs.append(F.covar_pop(terms[i], terms[j]).alias(f"c_{i}_{j}"))
     else:
-        w = F.col(weight).cast("double")
-        aggs.append(F.sum(w).alias("sw"))
-        aggs += [F.sum(w * F.col(t)).alias(f"s_{i}") for i, t in enumerate(terms)]
-        aggs += [F.sum(w * F.col(label)).alias("s_y"), F.sum(w * F.col(label) * F.col(label)).alias("s_yy")]
-        for i in range(k):
-            aggs.append(F.sum(w * F.col(terms[i]) * F.col(label)).alias(f"s_{i}_y"))
-            for j in range(i, k):
-                aggs.append(F.sum(w * F.col(terms[i]) * F.col(terms[j])).alias(f"s_{i}_{j}"))
+        return _weighted_moments(data, group_cols, terms, label, weight, rollup)
     grouped = data.rollup(*group_cols) if rollup else data.groupBy(*group_cols)
     return grouped.agg(*aggs)
 
 
+def _weighted_moments(data: DataFrame, group_cols: Sequence[str], terms: list[str], label: str, weight: str,
+                      rollup: bool) -> DataFrame:
+    """Weighted means and centred products.  A first pass finds the overall means; sums of what differs from
+    them keep their digits however far the values lie from 0."""
+    names = {str(i): t for i, t in enumerate(terms)} | {"y": label}
+    centre = data.agg(*[F.avg(c).alias(f"m_{i}") for i, c in names.items()]).first()
+    shift = {i: F.lit(centre[f"m_{i}"] or 0.0) for i in names}
+    w, apart = F.col(weight).cast("double"), {i: F.col(c) - shift[i] for i, c in names.items()}
+    pairs = [(i, j) for k, i in enumerate(names) for j in list(names)[k:]]
+    grouped = data.rollup(*group_cols) if rollup else data.groupBy(*group_cols)
+    sums = grouped.agg(F.count(F.lit(1)).alias("n"), F.sum(w).alias("sw"), *[F.sum(w * apart[i]).alias(f"s_{i}") for i in names],
+                       *[F.sum(w * apart[i] * apart[j]).alias(f"s_{i}_{j}") for i, j in pairs])
+    mean = {i: F.col(f"s_{i}") / F.col("sw") for i in names}
+    return sums.select(*group_cols, "n", "sw", *[(mean[i] + shift[i]).alias(f"m_{i}") for i in names],
+                       *[(F.col(f"s_{i}_{j}") / F.col("sw") - mean[i] * mean[j]).alias(f"c_{i}_{j}") for i, j in pairs])
+
+
 def fit_groups(df: DataFrame, group_cols: Sequence[str], terms: Sequence[str], label: str,
                weight: str | None = None,
                terms_by_group: Mapping[tuple, Sequence[str]] | None = None,
@@ -168,32 +178,15 @@ def solve(key: tuple, own: list[str], idx: list[int], s: dict, weighted: bool =
     if n < k + 1 or n == 0:
         fit.reason = "too_few_rows"
         return fit
-    if weighted:
-        sw = float(s["sw"])
-        if not sw > 0:
-            fit.reason = "no_weight"
-            return fit
-        mean = np.array([s[f"s_{i}"] / sw for i in idx])
-        my = s["s_y"] / sw
-        cov = np.empty((k, k))
-        for a, i in enumerate(idx):
-            for b, j in enumerate(idx):
-                lo, hi = min(i, j), max(i, j)
-                cov[a, b] = s[f"s_{lo}_{hi}"] / sw - mean[a] * mean[b]
-        cxy = np.array([s[f"s_{i}_y"] / sw - mean[a] * my for a, i in enumerate(idx)])
-        vy = s["s_yy"] / sw - my * my
-        scale = sw
-    else:
-        mean = np.array([s[f"m_{i}"] for i in idx], dtype=float)
-        my = float(s["m_y"])
-        cov = np.empty((k, k))
-        for a, i in enumerate(idx):
-            for b, j in enumerate(idx):
-                lo, hi = min(i, j), max(i, j)
-                cov[a, b] = s[f"c_{lo}_{hi}"]
-        cxy = np.array([s[f"c_{i}_y"] for i in idx], dtype=float)
-        vy = float(s["c_y_y"])
-        scale = float(n)
+    scale = float(s["sw"] if weighted else n)
+    if not scale > 0:
+        fit.reason = "no_weight"
+        return fit
+    mean = np.array([s[f"m_{i}"] for i in idx], dtype=float)
+    my = float(s["m_y"])
+    cov = np.array([[s[f"c_{min(i, j)}_{max(i, j)}"] for j in idx] for i in idx], dtype=float).reshape(k, k)
+    cxy = np.array([s[f"c_{i}_y"] for i in idx], dtype=float)
+    vy = float(s["c_y_y"])
     diag = np.diag(cov)
     if k and (not np.all(np.isfinite(cov)) or np.any(diag <= 0)):
         fit.reason = "singular"

@@ -4,14 +4,19 @@
 segments, optionally with a feature list of its own per segment, optionally weighted) from one
 aggregation; its model scores with a ``CASE`` over per-segment expressions.  ``ThresholdImputer``
 fits a threshold target on a cleaned fleet and scores with the exact rules, the segment models
-and clamping.  Both models turn into model-table rows, so they save and load as Parquet.
+and clamping.  Both models can be stages of a saved ``PipelineModel``, and both turn into model-table rows
+for scoring jobs that load all targets from one table.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,39 +45,68 @@ def _segment_names(cuts: Sequence[float]) -> list[str]:
     return {0: ["all"], 1: [C.SMALL, C.LARGE], 2: [C.SMALL, C.MEDIUM, C.LARGE]}[len(cuts)]
 
 
-class PiecewiseRegressionModel(Model):
+class StoredModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """A model that keeps all it was fitted to in one text parameter, so that it is saved and read like any stage."""
+
+    fitted = Param(Params._dummy(), "fitted", "what the model was fitted to, as JSON", TypeConverters.toString)
+
+    def _keep(self, **values) -> None:
+        self._set(fitted=json.dumps(values))
+
+    def _kept(self, name: str):
+        return json.loads(self.getOrDefault(self.fitted))[name]
+
+
+class PiecewiseRegressionModel(StoredModel):
     """Per-segment linear models; ``transform`` appends ``segment`` and the unclamped prediction."""
 
-    def __init__(self, target: str, split_col: str | None, cuts: Sequence[float], fits: Mapping[str, Fit],
-                 features: Mapping[str, Sequence[str]], prediction_col: str = "prediction"):
+    def __init__(self, target: str | None = None, split_col: str | None = None, cuts: Sequence[float] = (),
+                 fits: Mapping[str, Fit] | None = None, features: Mapping[str, Sequence[str]] | None = None,
+                 prediction_col: str = "prediction"):
         super().__init__()
-        self.target, self.split_col, self.cuts = target, split_col, list(cuts)
-        self.fits, self.features, self.prediction_col = dict(fits), dict(features), prediction_col
+        if target is not None:  # a reader makes an empty model and then sets its parameter
+            self._keep(target=target, split_col=split_col, cuts=list(cuts), prediction_col=prediction_col,
+                       fits={name: asdict(f) for name, f in fits.items()}, features={n: list(f) for n, f in features.items()})
+
+    @property
+    def target(self) -> str:
+        return self._kept("target")
+
+    @property
+    def cuts(self) -> list[float]:
+        return self._kept("cuts")
+
+    @property
+    def fits(self) -> dict[str, Fit]:
+        return {name: Fit(**f) for name, f in self._kept("fits").items()}
+
+    @property
+    def features(self) -> dict[str, list[str]]:
+        return self._kept("features")
 
     def to_target_model(self) -> TargetModel:
-        segs = []
-        names = _segment_names(self.cuts)
-        for i, name in enumerate(names):
-            f = self.fits.get(name)
+        segs, cuts, fits, features = [], self.cuts, self.fits, self.features
+        for i, name in enumerate(_segment_names(cuts)):
+            f = fits.get(name)
             ok = f is not None and f.ok
-            cut = None if name == "all" else float(self.cuts[min(i, len(self.cuts) - 1)])
-            segs.append(SegmentModel(name, self.split_col, cut, f.intercept if ok else None,
-                                     tuple(self.features[name]),
-                                     tuple(f.coefficients) if ok else tuple([None] * len(self.features[name]))))
+            cut = None if name == "all" else float(cuts[min(i, len(cuts) - 1)])
+            segs.append(SegmentModel(name, self._kept("split_col"), cut, f.intercept if ok else None,
+                                     tuple(features[name]),
+                                     tuple(f.coefficients) if ok else tuple([None] * len(features[name]))))
         return TargetModel(self.target, tuple(segs))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         model = self.to_target_model()
         seg = model.segment_col()
         staged = dataset.withColumn("segment", seg)
-        return staged.withColumn(self.prediction_col, model.predict_col(seg=F.col("segment")))
+        return staged.withColumn(self._kept("prediction_col"), model.predict_col(seg=F.col("segment")))
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """Estimate, standard error, t and two-sided p-value of every term, intercept first."""
-        rows = []
+        rows, fits, features = [], self.fits, self.features
         for name in _segment_names(self.cuts):
-            f = self.fits.get(name)
-            for i, term in enumerate(["intercept", *self.features[name]]):
+            f = fits.get(name)
+            for i, term in enumerate(["intercept", *features[name]]):
                 if f is None or not f.ok:
                     rows.append((name, term, None, None, None, None, f.n if f else 0))
                     continue
@@ -88,7 +122,7 @@ class PiecewiseRegressionModel(Model):
         return models_frame(spark, [model_rows(self.target, s.segment, s.split_feature, s.cut, s.intercept,
                                                s.features, s.coefficients) for s in tm.segments])
 
-    def save(self, path: str, mode: str = "errorifexists") -> None:
+    def save_table(self, path: str, mode: str = "errorifexists") -> None:
         """Store as a model table (features, split column and cuts included)."""
         save_models(self.model_table(SparkSession.getActiveSession()), path, mode)
 
@@ -128,34 +162,43 @@ class PiecewiseRegression(Estimator):
                                         {f.group[0]: f for f in fits}, self.features, self.prediction_col)
 
 
-class ThresholdImputerModel(Model):
+class ThresholdImputerModel(StoredModel):
     """Scores one threshold target: regime, segment, unclamped ``p`` and the clamped estimate."""
 
-    def __init__(self, target: specs.ThresholdTarget, model: TargetModel, prefix: str | None = None):
+    def __init__(self, target: specs.ThresholdTarget | None = None, model: TargetModel | None = None, prefix: str | None = None):
         super().__init__()
-        self.spec, self.model = target, model
-        self.prefix = prefix or target.name
+        if target is not None:  # a reader makes an empty model and then sets its parameter
+            self._keep(target=target.name, prefix=prefix or target.name, segments=[asdict(s) for s in model.segments])
+
+    @property
+    def spec(self) -> specs.ThresholdTarget:
+        return specs.THRESHOLD_BY_NAME[self._kept("target")]
+
+    @property
+    def model(self) -> TargetModel:
+        return TargetModel(self._kept("target"), tuple(SegmentModel(**s) for s in self._kept("segments")))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        t, pre = self.spec, self.prefix
+        t, pre, model = self.spec, self._kept("prefix"), self.model
         hi, lo = F.col(t.hi), F.col(t.lo)
         staged = dataset.select("*", C.regime(hi, lo).alias(f"{pre}_regime"),
-                                self.model.segment_col().alias(f"_{pre}_seg"),
-                                self.model.predict_col().alias(f"_{pre}_p"))
+                                model.segment_col().alias(f"_{pre}_seg"),
+                                model.predict_col().alias(f"_{pre}_p"))
         model_row = F.col(f"{pre}_regime") == C.MODEL
         staged = staged.select("*", F.when(model_row, F.col(f"_{pre}_seg")).alias(f"{pre}_segment"),
                                F.when(model_row, F.col(f"_{pre}_p")).alias(f"{pre}_p"))
         out = staged.select("*", C.estimate(f"{pre}_regime", hi, lo, f"{pre}_p").alias(f"{pre}_estimate"))
         return out.drop(f"_{pre}_seg", f"_{pre}_p")
 
-    def save(self, path: str, mode: str = "errorifexists") -> None:
+    def save_table(self, path: str, mode: str = "errorifexists") -> None:
+        """Store as a model table, which :meth:`from_table` and every scoring job can load."""
         spark = SparkSession.getActiveSession()
         save_models(models_frame(spark, [model_rows(self.model.target, s.segment, s.split_feature, s.cut,
                                                     s.intercept, s.features, s.coefficients)
                                          for s in self.model.segments]), path, mode)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, target: str) -> "ThresholdImputerModel":
+    def from_table(cls, spark: SparkSession, path: str, target: str) -> "ThresholdImputerModel":
         return cls(specs.THRESHOLD_BY_NAME[target], compile_models(load_models(spark, path))[target])
 
 

@@ -28,8 +28,8 @@ def test_threshold_imputer_scores_like_the_routed_rows(spark, small_dir, tmp_pat
     fleet = cleaned_fleet(spark, small_dir)
     model = ThresholdImputer("brake_ge361").fit(fleet)
     path = str(tmp_path / "brake_model")
-    model.save(path)
-    reloaded = ThresholdImputerModel.load(spark, path, "brake_ge361")
+    model.save_table(path)
+    reloaded = ThresholdImputerModel.from_table(spark, path, "brake_ge361")
     scored = reloaded.transform(fleet).select("vehicle_id", "fleet_month", "brake_ge361_regime",
                                               "brake_ge361_segment", "brake_ge361_estimate")
     routed = fleet_threshold_rows(fleet, {"brake_ge361": model.model},
@@ -137,3 +137,18 @@ def test_thin_segment_falls_back_to_the_pooled_fit(spark, small_dir, tmp_path):
         elif status == "fitted":
             assert r.intercept is not None
     assert "pooled" in report.values()
+
+
+def test_saved_pipelines_score_the_same(spark, small_dir, tmp_path):
+    from pyspark.ml import Pipeline, PipelineModel
+
+    fleet = cleaned_fleet(spark, small_dir)
+    t = specs.THRESHOLD_BY_NAME["acc_ge361"]
+    stages = [ThresholdImputer("brake_ge361"), PiecewiseRegression([t.hi, t.lo], t.label, t.hi, [42.3], target="rate")]
+    model = Pipeline(stages=stages).fit(fleet)
+    model.save(str(tmp_path / "pipeline"))
+    reloaded = PipelineModel.load(str(tmp_path / "pipeline"))
+    columns = ["vehicle_id", "fleet_month", "brake_ge361_estimate", "segment", "prediction"]
+    before, after = (sorted(map(tuple, m.transform(fleet).select(*columns).collect()), key=str) for m in (model, reloaded))
+    assert before == after and any(r[-1] is not None for r in before)
+    assert reloaded.stages[1].terms(spark).collect() == model.stages[1].terms(spark).collect()

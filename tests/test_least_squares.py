@@ -85,3 +85,15 @@ def test_rows_with_missing_values_are_left_out(spark):
     df = spark.createDataFrame(rows, "g string, x1 double, x2 double, y double")
     f = fit_groups(df, ["g"], ["x1", "x2"], "y")[0]
     assert f.n == 10 and f.coefficients[0] == pytest.approx(2.0) and f.intercept == pytest.approx(1.0)
+
+
+def test_weighted_fit_keeps_its_digits_far_from_zero(spark):
+    rng = np.random.default_rng(4)
+    x, w = rng.normal(size=(500, 2)), rng.uniform(0.1, 5, 500)
+    y = 1.5 * x[:, 0] - 0.5 * x[:, 1] + rng.normal(size=500) * 0.1
+    root = np.sqrt(w)
+    expected = np.linalg.lstsq(np.c_[np.ones(500), x] * root[:, None], y * root, rcond=None)[0]
+    rows = [("g", *map(float, r)) for r in np.c_[x + 1e8, y + 1e8, w]]
+    df = spark.createDataFrame(rows, "g string, x1 double, x2 double, y double, w double")
+    fit = fit_groups(df, ["g"], ["x1", "x2"], "y", weight="w")[0]
+    assert np.allclose(fit.coefficients, expected[1:], rtol=1e-6)
