@@ -77,21 +77,21 @@ def blended_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def out_of_range_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of test model rows whose unclamped estimate leaves [lo, hi]."""
-    return _bounds_report(scored_fleet(spark, base_dir), (F.col("regime") == C.MODEL) & (F.col("split") == "test"))
+    return every_target(_bounds_report(scored_fleet(spark, base_dir), (F.col("regime") == C.MODEL) & (F.col("split") == "test")))
 
 
 def every_target(counts: DataFrame) -> DataFrame:
-    """Counts per threshold target, with zeros for targets that had no rows at all."""
+    """A report per threshold target, with zero counts (columns ``n...``) for targets that had no rows at all."""
     targets = counts.sparkSession.createDataFrame([(t.name,) for t in specs.THRESHOLD_TARGETS], "target string")
-    return targets.join(F.broadcast(counts), "target", "left").fillna(0)
+    return targets.join(F.broadcast(counts), "target", "left").fillna(0, [c for c in counts.columns if c.startswith("n")])
 
 
 def _bounds_report(rows: DataFrame, counted: Column) -> DataFrame:
     """Out-of-range counts per target over the ``counted`` rows; a target without any has n 0."""
     above, below = counted & (F.col("p") > F.col("hi")), counted & (F.col("p") < F.col("lo"))
-    agg = every_target(rows.groupBy("target").agg(
+    agg = rows.groupBy("target").agg(
         F.count_if(counted).alias("n"), F.count_if(above).alias("n_above"),
-        F.count_if(below).alias("n_below"), F.count_if(above | below).alias("_out")))
+        F.count_if(below).alias("n_below"), F.count_if(above | below).alias("_out"))
     return agg.select("target", "n", "n_above", "n_below",
                       F.try_divide(F.col("_out").cast("double"), F.col("n").cast("double")).alias("share"))
 
@@ -263,7 +263,7 @@ def target_fleet_regime_shares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cross_fleet_out_of_range_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of the second fleet's model rows whose unclamped estimate leaves [lo, hi]."""
-    return _bounds_report(target_fleet_rows(spark, base_dir, with_models=True), F.col("regime") == C.MODEL)
+    return every_target(_bounds_report(target_fleet_rows(spark, base_dir, with_models=True), F.col("regime") == C.MODEL))
 
 
 def predicted_rate(models: Mapping[str, TargetModel]) -> Column:
