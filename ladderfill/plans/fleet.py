@@ -57,13 +57,15 @@ def cleaned_fleet(spark: SparkSession, base_dir: str, keep_counters: bool = Fals
 
 def target_fleet_filled(spark: SparkSession, base_dir: str) -> DataFrame:
     """The second fleet with every missing numeric value read as 0."""
-    raw = read_target_fleet(spark, base_dir)
-    numeric = [f.name for f in TARGET_FLEET_SCHEMA.fields if f.name != "vehicle_id"]
-    return raw.fillna(0, subset=numeric)
+    return zero_filled(read_target_fleet(spark, base_dir))
 
 
-def with_target_fleet_rates(df: DataFrame) -> DataFrame:
-    """Harmonised second-fleet columns: km, trips, distance per trip, mean speed and every rate."""
+def zero_filled(raw: DataFrame) -> DataFrame:
+    return raw.fillna(0, subset=[f.name for f in TARGET_FLEET_SCHEMA.fields if f.name != "vehicle_id"])
+
+
+def with_target_fleet_rates(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Harmonised second-fleet columns: km, trips, distance per trip, mean speed and every rate; then ``keep``."""
     km = C.to_km("MetersDistanceTraveled")
     rates = [C.per_distance(specs.fleet_counter(k, src), km, 1000).alias(specs.rate_name(k, lv))
              for k in specs.KINDS for src, lv in zip(specs.TARGET_FLEET_LEVELS, specs.LEVELS)]
@@ -77,7 +79,7 @@ def with_target_fleet_rates(df: DataFrame) -> DataFrame:
         "vehicle_id", km.alias("km"), F.col("tripcount").alias("trips"),
         C.per_trip("MetersDistanceTraveled", "tripcount").alias("distance_per_trip"),
         F.col("meanavespeed").cast("double").alias("mean_speed"),
-        *rates, *speeding)
+        *rates, *speeding, *keep)
 
 
 def load_target_fleet(spark: SparkSession, base_dir: str) -> DataFrame:

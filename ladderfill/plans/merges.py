@@ -8,6 +8,7 @@ mid-way is redone from what it already stored.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,11 +86,15 @@ class FleetStore:
                 rows = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in FLEET_COLUMNS], "left_anti")
             rows.repartition(*PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(part)
         fresh = self.spark.read.schema(T.StructType(FLEET_MONTHS_SCHEMA.fields + [BUCKET])).parquet(part)
-        versions = keyed_versions(self._history(fresh), [*FLEET_KEYS, "bucket"], "received_at", FLEET_MEASURES)
-        (versions.select(*CURRENT_FLEET_COLUMNS, "valid", "bucket").repartition(*PARTITIONS).write.mode("overwrite")
+        (self._derived(self._history(fresh)).repartition(*PARTITIONS).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(self.current_path))
         write_text(self.spark, marker, "applied")
 
+    def _derived(self, delivered: DataFrame) -> DataFrame:
+        """What the store keeps of all rows delivered for some partitions; at least one row for each of them."""
+        versions = keyed_versions(delivered, [*FLEET_KEYS, "bucket"], "received_at", FLEET_MEASURES)
+        return versions.select(*CURRENT_FLEET_COLUMNS, "valid", "bucket")
+
     def read(self) -> DataFrame:
         if not exists(self.spark, self.current_path):
             return self.spark.createDataFrame([], CURRENT_FLEET_SCHEMA)
@@ -109,6 +114,53 @@ def merge_fleet_extracts(spark: SparkSession, base_dir: str, store_path: str | N
     return store.read()
 
 
+VERSION_COLUMNS = [*FLEET_KEYS, "valid_from", "valid_to", *FLEET_MEASURES]
+VERSION_SCHEMA = T.StructType(
+    [f for f in FLEET_MONTHS_SCHEMA.fields if f.name in FLEET_KEYS]
+    + [T.StructField(n, T.TimestampType()) for n in ("valid_from", "valid_to")]
+    + [f for f in FLEET_MONTHS_SCHEMA.fields if f.name in FLEET_MEASURES])
+
+
+class FleetHistory(FleetStore):
+    """Every version of each vehicle-month with its period of validity, kept from delivered batches.
+
+    Works like the current table: batches may come in any order, and one late row rewrites one bucket.  A
+    version holds from its delivery until the vehicle-month's next one.  A delivery whose rows disagree
+    is no version, but ends the one before it.
+    """
+
+    def _derived(self, delivered: DataFrame) -> DataFrame:
+        group = [*FLEET_KEYS, "bucket", "received_at"]
+        times = delivered.dropDuplicates().groupBy(*group).agg(
+            (F.count(F.lit(1)) == 1).alias("valid"), *[F.first(c).alias(c) for c in FLEET_MEASURES])
+        following = F.lead("received_at").over(Window.partitionBy(*FLEET_KEYS, "bucket").orderBy("received_at"))
+        return times.withColumn("valid_to", following).withColumnRenamed("received_at", "valid_from").select(
+            *VERSION_COLUMNS, "valid", "bucket")
+
+    def read(self) -> DataFrame:
+        if not exists(self.spark, self.current_path):
+            return self.spark.createDataFrame([], VERSION_SCHEMA)
+        stored = T.StructType(VERSION_SCHEMA.fields + [T.StructField("valid", T.BooleanType())])
+        return self.spark.read.schema(stored).parquet(self.current_path).filter("valid").select(*VERSION_COLUMNS)
+
+    def as_of(self, time: datetime) -> DataFrame:
+        """The vehicle-months and measures that were current at ``time``, as a training run saw them then."""
+        at = F.lit(time)
+        held = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+        return self.read().filter(held).select(*FLEET_KEYS, *FLEET_MEASURES)
+
+
+def fleet_version_history(spark: SparkSession, base_dir: str, store_path: str | None = None,
+                          batch_id: str | None = None) -> DataFrame:
+    """Add the delivered fleet table to the version history kept at ``store_path`` and return all versions.
+
+    :meth:`FleetHistory.as_of` reads the fleet as it was at a given time from the same store.
+    """
+    store = FleetHistory(spark, store_path or new_run_dir(spark, "fleet_versions"))
+    store.apply(read_fleet_months(spark, base_dir), batch_id)
+    return store.read()
+
+
 # ---------------------------------------------------------------- the enriched archive keyed by vehicle and date
 
 MERGED_COLUMNS = ["vin_key", "score_dt", "source", *APPENDED]

@@ -1,4 +1,4 @@
-"""Reports on the enriched archives: claims by driving, drift of the model inputs, and corrected exports."""
+"""Reports on the enriched archives: claims and driving, change between archives, input drift, corrected exports."""
 
 from __future__ import annotations
 
@@ -7,13 +7,23 @@ from pyspark.sql import functions as F
 
 from ladderfill import specs
 from ladderfill.functions import columns as C
+from ladderfill.operators.poisson import fit_poisson
 from ladderfill.operators.profile import largest_gap, running_sums
-from ladderfill.plans.archives import (ESTIMATE_COLUMNS, KM, SPEED75_COLUMNS, deployed_models, enriched_archives,
-                                       feature_columns, load_archives, with_rates)
+from ladderfill.plans.archives import (ESTIMATE_COLUMNS, KM, SPEED75_COLUMNS, TOTAL_COLUMNS, deployed_models,
+                                       enriched_archives, feature_columns, load_archives, with_rates)
+from ladderfill.plans.audits import vin_key
 from ladderfill.plans.fleet import cleaned_fleet, speeding_fleet
 from ladderfill.sources.readers import ARCHIVE_NAMES
 from ladderfill.sources.schemas import ARCHIVE_COLUMNS
-from ladderfill.sources.storage import materialize
+from ladderfill.sources.storage import materialize, new_run_dir
+
+
+def distinct_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated rates and claims of the archives' rows; those of one archive that agree in every column count once."""
+    values = [*ESTIMATE_COLUMNS.values(), *SPEED75_COLUMNS.values(), "exposure", "train_flag", "claims", "claim_cost"]
+    enriched = enriched_archives(spark, base_dir).withColumns(
+        {"digest": C.row_digest(ARCHIVE_COLUMNS), "claims": F.col("at_fault_bipd_all_cnt"), "claim_cost": F.col("at_fault_bipd_all_amt")})
+    return enriched.select("archive", "digest", *values).groupBy("archive", "digest").agg(*[F.any_value(c).alias(c) for c in values])
 
 
 def claims_by_driving_band(spark: SparkSession, base_dir: str, bands: int = 10) -> DataFrame:
@@ -24,12 +34,8 @@ def claims_by_driving_band(spark: SparkSession, base_dir: str, bands: int = 10)
     rate form band 0.  Ranks come from running counts over distinct rates: no task sorts a whole target.
     """
     rates = ESTIMATE_COLUMNS | SPEED75_COLUMNS
-    enriched = enriched_archives(spark, base_dir).select(
-        "archive", C.row_digest(ARCHIVE_COLUMNS).alias("digest"), *rates.values(), F.col("exposure"),
-        F.col("at_fault_bipd_all_cnt").alias("claims"), F.col("at_fault_bipd_all_amt").alias("claim_cost"))
     measures = ["exposure", "claims", "claim_cost"]
-    distinct = materialize(spark, enriched.groupBy("archive", "digest").agg(
-        *[F.any_value(c).alias(c) for c in [*rates.values(), *measures]]), "claims")
+    distinct = materialize(spark, distinct_claims(spark, base_dir).select(*rates.values(), *measures), "claims")
     long = distinct.select(C.rows_of([F.struct(F.lit(name).alias("target"), F.nanvl(F.col(rate), F.lit(None)).alias("rate"), *measures)
                                       for name, rate in rates.items()]))
     sums = {"n": F.count(F.lit(1))} | {m: F.sum(F.coalesce(m, F.lit(0))) for m in measures}
@@ -91,3 +97,54 @@ def brake_export_correction(spark: SparkSession, base_dir: str) -> DataFrame:
             .filter("exported_segment <> corrected_segment"))
     return rows.select("archive", "vin", "score_dt", "hi", "lo", "exported_segment", "corrected_segment",
                        *[C.to_total(C.clamp(f"{name}_p", "lo", "hi"), KM, 1000).alias(f"{name}_seconds") for name in ("exported", "corrected")])
+
+
+# The meters over 75 mph nearly repeat the seconds and would leave both coefficients undetermined.
+CLAIM_FEATURES = ESTIMATE_COLUMNS | {"seconds_over75": SPEED75_COLUMNS["seconds_over75"]}
+
+
+def claim_frequency_model(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """How much each estimated driving rate adds to the at-fault claim frequency.
+
+    A Poisson model of the claims with the exposure as offset, fitted on the rows with ``train_flag`` 1.  Its
+    terms are stored at ``path`` with their ``position``, the order of the features.  ``<path>_check`` holds the
+    modelled and recorded claims of the rows with ``train_flag`` 0.  Returns the stored terms.
+    """
+    path = path or f"{new_run_dir(spark, 'claim-frequency')}/model"
+    known = [F.nanvl(F.col(c), F.lit(None)).alias(name) for name, c in CLAIM_FEATURES.items()]
+    rows = (distinct_claims(spark, base_dir).select("train_flag", "claims", F.nanvl("exposure", F.lit(None)).alias("exposure"), *known)
+            .filter("exposure > 0 and claims >= 0").dropna(subset=list(CLAIM_FEATURES)))
+    rows = materialize(spark, rows, "claim-rows")
+    fit = fit_poisson(rows.filter("train_flag = 1"), list(CLAIM_FEATURES), "claims", "exposure")
+    terms = [(i, name, estimate, error, fit.n, fit.events)
+             for i, (name, estimate, error) in enumerate(zip(["intercept", *CLAIM_FEATURES], fit.estimates, fit.std_errors))]
+    spark.createDataFrame(terms, "position int, term string, estimate double, std_error double, n_rows long, claims long").write.parquet(path)
+    modelled = F.col("exposure") * F.exp(C.linear(fit.estimates[0], fit.estimates[1:], list(CLAIM_FEATURES)))
+    (rows.filter("train_flag = 0").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(modelled).alias("modelled_claims"), F.sum("claims").alias("claims"))
+     .write.parquet(f"{path}_check"))
+    return spark.read.parquet(path).select("term", "estimate", "std_error", "n_rows", "claims")
+
+
+def driving_change_by_vehicle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the estimated driving rates of every vehicle in both archives changed from spring to autumn.
+
+    A rate is the vehicle's estimated total over its distance, from its rows with both.  Case and padding of a
+    vin do not matter; rows of one archive that are equal but for those count once.  Unpaired devices are left out.
+    """
+    columns = ["vin_key", *[c for c in ARCHIVE_COLUMNS if c != "vin"]]
+    rows = enriched_archives(spark, base_dir).withColumn("vin_key", vin_key(F.col("vin"))).filter(F.col("vin_key") != specs.PLACEHOLDER_VIN)
+    once = rows.select("archive", "vin_key", C.row_digest(columns).alias("digest"), KM, *TOTAL_COLUMNS.values()).groupBy(
+        "archive", "vin_key", "digest").agg(*[F.any_value(c).alias(c) for c in (KM, *TOTAL_COLUMNS.values())])
+    sums = []
+    for target, total in TOTAL_COLUMNS.items():
+        for archive in ARCHIVE_NAMES:
+            counted = (F.col("archive") == archive) & (F.col(KM) > 0) & F.col(total).isNotNull()
+            sums += [F.sum(F.when(counted, F.col(c))).alias(f"{archive}_{kind}_{target}") for kind, c in (("km", KM), ("total", total))]
+    both = once.groupBy("vin_key").agg(F.count_distinct("archive").alias("archives"), *sums).filter(F.col("archives") == len(ARCHIVE_NAMES))
+    structs = []
+    for target in TOTAL_COLUMNS:
+        per = 1000.0 if target in ESTIMATE_COLUMNS else 1.0
+        km = {a: F.col(f"{a}_km_{target}") for a in ARCHIVE_NAMES}
+        structs.append(F.struct(F.lit(target).alias("target"), *[F.coalesce(km[a], F.lit(0.0)).alias(f"{a}_km") for a in ARCHIVE_NAMES],
+                                *[C.per_distance(f"{a}_total_{target}", km[a], per).alias(f"{a}_rate") for a in ARCHIVE_NAMES]))
+    return both.select("vin_key", C.rows_of(structs)).withColumn("change", F.col("autumn_rate") - F.col("spring_rate"))
