@@ -54,27 +54,33 @@ def features(urls: DataFrame, url_col: str = "url") -> DataFrame:
         "grams", F.array_distinct(F.concat(*[ngrams(F.col("edged"), n) for n in (3, 4, 5)], marked))).drop("edged")
 
 
-def train_url_model(labelled: DataFrame, url_col: str = "url", label_col: str = "blocked", size: int = 1 << 15) -> PipelineModel:
-    """Logistic regression from a small table of urls labelled 1 (block) or 0 (allow); unlabelled rows are left out."""
+def train_url_model(labelled: DataFrame, url_col: str = "url", label_col: str = "blocked", size: int = 1 << 15) -> PipelineModel | None:
+    """Logistic regression from a small table of urls labelled 1 (block) or 0 (allow); unlabelled rows are left out.
+
+    None if nothing is labelled."""
     rows = features(labelled.where(F.col(label_col).isNotNull()), url_col).select("grams", F.col(label_col).cast("double").alias("label"))
+    if rows.isEmpty():
+        return None
     return Pipeline(stages=[
         HashingTF(inputCol="grams", outputCol="counts", numFeatures=size, binary=True),
         LogisticRegression(featuresCol="counts", regParam=0.003, maxIter=40, standardization=False)]).fit(rows)
 
 
-def judge_urls(urls: DataFrame, model: PipelineModel, url_col: str = "url",
+def judge_urls(urls: DataFrame, model: PipelineModel | None, url_col: str = "url",
                rules: tuple[tuple[str, str], ...] = RULES, threshold: float = 0.5) -> DataFrame:
     """``urls`` with ``host``, ``path``, ``rule``, ``verdict`` and the model's ``score`` (probability to block).
 
-    The longest fitting rule decides; without one the model does.  A url that is null or has no ``://``
+    The longest fitting rule decides; without one the model does.  Without a model, urls that no rule blocks are
+    allowed, and have no score.  A url that is null or has no ``://``
     has an empty host and path, fits no rule and is judged like any other.  Columns of ``urls`` named
     like the new ones are replaced.
     """
     new = ("host", "path", "rule", "verdict", "score")
     packed = urls.select(F.col(url_col).alias("url"), F.struct(*[F.col(f"`{c}`") for c in urls.columns if c not in new]).alias("row"))
-    scored = model.transform(features(packed, "url"))
+    named = features(packed, "url")
+    scored = model.transform(named) if model else named
     rule, action = matching_rule("host", "path", rules)
-    score = vector_to_array("probability")[1]
+    score = vector_to_array("probability")[1] if model else F.lit(None).cast("double")
     return scored.select("row.*", "host", "path", rule.alias("rule"),
                          F.coalesce(action, F.when(score >= threshold, "block").otherwise("allow")).alias("verdict"),
                          score.alias("score"))
