@@ -5,13 +5,14 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 import tokenizers
 
 from ladderfill.llm.page_text import extract_text, main_text
 from ladderfill.llm.spelling_variants import document_words, group_spellings
-from ladderfill.llm.token_alignment import (ByteTokenizer, align_tokens, aligned_blocks, linked_pairs, pair_counts,
+from ladderfill.llm.token_alignment import (BLOCKS_PER_GROUP, ByteTokenizer, align_tokens, aligned_blocks, linked_pairs, pair_counts,
                                             shared_ends, vocabulary_files)
 
 LINE = "This is a line of the text that has many of the words which are in it for the reader, and more."
@@ -145,6 +146,14 @@ def test_aligned_tokens_match_a_plain_walk(spark):
     assert align_tokens(spark, docs.limit(0), *vocabulary_files(), id_col="block").count() == 0
 
 
+def test_few_blocks_of_aligned_texts_are_in_memory_at_once(spark):
+    docs = spark.createDataFrame([(k, f"text number {k}") for k in range(40)], "doc_id long, text string").coalesce(1)
+    blocks = aligned_blocks(spark, docs, *vocabulary_files(), block_bytes=1)
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in blocks.inputFiles()]
+    groups = [f.row_group(k).num_rows for f in files for k in range(f.num_row_groups)]
+    assert sum(groups) == 40 and max(groups) <= BLOCKS_PER_GROUP
+
+
 def test_shared_ends_are_all_found():
     rng = np.random.default_rng(1)
     for _ in range(200):
