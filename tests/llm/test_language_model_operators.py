@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from ladderfill.llm.language_id import identify_language, train_pieces, vocabula
 from ladderfill.llm.repeated_windows import repeated_spans
 from ladderfill.llm.shingle_join import _maybe_among, distinct_documents, linked, part_keys, similar_documents
 from ladderfill.llm.source_mixing import mix_sources
-from ladderfill.llm.text_likelihood import score_texts
+from ladderfill.llm.text_likelihood import learn_spelling, score_texts
 from ladderfill.llm.toxicity import learn_lexicon, score_toxicity
 from ladderfill.llm.url_filter import judge_urls, train_url_model
 from ladderfill.llm.vector_neighbors import link_recall, near_duplicates
@@ -245,3 +246,10 @@ def test_mix_follows_its_targets(spark):
     total = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum("copies").alias("n")).collect()}
     assert abs(total["a"] / total["b"] - 1) < 0.05 and abs(sum(total.values()) / 9000 - 1) < 0.05
     assert mix_sources(spark, table.limit(0), {"source": F.col("source")}, {"source": 1.0}, F.col("copies")).count() == 0
+
+
+def test_spelling_is_learned_from_every_training_word(spark):
+    words = spark.range(30_000).selectExpr("id as h", "cast(cast(100000 + id as string) as binary) as word", "id % 3 as train")
+    model = learn_spelling(spark, words)
+    assert model.letters == 20_000 * 7  # each word with its end
+    assert model.log10(pa.array([b"100001"]))[0] > model.log10(pa.array([b"xyzxyz"]))[0]
