@@ -170,6 +170,8 @@ KEY = ["vin_key", "score_dt"]
 # Archives from the earliest to the latest; the latest one's row is kept.
 SOURCES = ("spring", "autumn")
 FILES_PER_MONTH = 16
+#: Rows that one task merges, about, and ten such tasks fill one file; larger tables have more tasks and files.
+ROWS_PER_TASK = 100_000
 
 
 class EnrichedStore:
@@ -217,8 +219,11 @@ class EnrichedStore:
                 "overwrite").partitionBy("score_month").parquet(part)
         stored = self.spark.read.parquet(self.rows_path)
         months = stored.filter(F.col("batch") == batch_id).select("score_month").distinct()
-        current = merged_rows(stored.join(months, "score_month", "left_semi"))
-        (current.repartition("score_month", F.pmod(F.xxhash64("vin_key"), F.lit(FILES_PER_MONTH))).write.mode("overwrite")
+        touched = stored.join(F.broadcast(months), "score_month", "left_semi")
+        tasks = -(-touched.count() // ROWS_PER_TASK)
+        # Dealt by key first: what a task has to hold for its keys then stays the same as the table grows.
+        current = merged_rows(touched.repartition(max(tasks, FILES_PER_MONTH), *KEY))
+        (current.repartition("score_month", F.pmod(F.xxhash64("vin_key"), F.lit(max(tasks // 10, FILES_PER_MONTH)))).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("score_month").parquet(self.table_path))
         write_text(self.spark, marker, "applied")
 
