@@ -103,3 +103,28 @@ def test_delimited_files_with_their_own_column_orders(spark, tmp_path):
     assert sorted(map(tuple, inferred.collect())) == rows[:2]
     with pytest.raises(SchemaMismatch, match="extra"):
         read_delimited(spark, [str(tmp_path / "b.csv"), str(tmp_path / "a.csv")], sep="|")
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_large_file_with_line_breaks_in_its_text_is_read_by_many_tasks(spark, tmp_path, end):
+    texts = ["plain", f"two{end}lines", '"quoted"', f'{end}|"{end}"|{end}', "", None, "x" * 700 + end + "y" * 700, 'inch" mark', " ", '5"']
+    rows = [(i, texts[i * 7 % 10 if i % 20 else 6], i / 2 if i % 3 else None) for i in range(300)]
+    field = lambda v: "" if v is None else v if v in ('inch" mark', "plain") else '"' + v.replace('"', '""') + '"'
+    lines = [f"{i}|{field(t)}|{'' if h is None else h}" for i, t, h in rows]
+    path = tmp_path / "large.csv"
+    path.write_text(end.join(["id|text|half", *lines, "||", "", ""]), newline="")
+    expected = [(i, t and t.replace(end, "\n"), h) for i, t, h in rows] + [(None, None, None)]
+    schema = T._parse_datatype_string("id int, text string, half double")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")  # shorter than some records
+    spark.conf.set("spark.sql.files.openCostInBytes", "1000")
+    try:
+        whole = read_delimited(spark, str(path), schema, sep="|", multiline=True)
+        for how in ({"schema": schema}, {"infer_types": True}):
+            df = read_delimited(spark, str(path), sep="|", multiline=True, whole_bytes=10_000, **how)
+            assert df.rdd.getNumPartitions() > 20 and df.schema == schema
+            got = sorted(map(tuple, df.collect()), key=str)
+            assert got == sorted(expected, key=str) == sorted(map(tuple, whole.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
