@@ -21,7 +21,7 @@ from ladderfill.llm.source_mixing import mix_sources
 from ladderfill.llm.text_likelihood import learn_spelling, score_texts
 from ladderfill.llm.toxicity import learn_lexicon, score_toxicity
 from ladderfill.llm.url_filter import judge_urls, train_url_model
-from ladderfill.llm.vector_neighbors import link_recall, near_duplicates
+from ladderfill.llm.vector_neighbors import border_width, both_ways, link_recall, near_duplicates, pruned_neighbours, range_search
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string, row long"
 
@@ -239,6 +239,27 @@ def test_links_of_dense_groups_and_spread_pairs_are_found(spark):
         assert 0.99 <= link_recall(table, found, sample=2000) <= 1
 
 
+def test_few_vectors_tell_how_wide_a_border_is():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert border_width(x[:20], 0.98) == pytest.approx(border_width(x, 0.98), rel=0.2)
+    assert border_width(x[:1], 0.98) <= border_width(x[[0, 0]], 0.98) == pytest.approx(0.1, abs=0.001)
+
+
+def test_a_search_finds_all_links_in_a_small_part_of_the_graph():
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    x = unit(np.repeat(unit(rng.normal(size=(10, 64))), 300, 0) + 0.1 * unit(rng.normal(size=(3000, 64))))
+    near = pruned_neighbours(x)
+    row, slot = np.nonzero(near >= 0)
+    links = both_ways(row, near[row, slot], len(x))
+    for own in rng.integers(0, len(x), 200):
+        visited, cosine = range_search(x[[own]], np.array([own]), x, links, 0.98, 8)
+        assert set(visited[cosine[0] >= 0.98]) == set(np.flatnonzero(x @ x[own] >= 0.98))
+        assert len(visited) == len(set(visited)) < 1000
+
+
 def test_mix_follows_its_targets(spark):
     rows = [(i, "a" if i % 10 else "b", "x" if i % 3 else "y", 10) for i in range(30_000)]
     table = spark.createDataFrame(rows + [(None, None, None, None)], "doc_id long, source string, lang string, copies int")
