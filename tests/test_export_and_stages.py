@@ -24,6 +24,18 @@ def test_delimited_round_trip_keeps_text_and_nulls(spark, tmp_path):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_export_is_read_back_whole_file_by_file(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "WHOLE_BYTES", 100_000)
+    out = tmp_path / "export"
+    back = archives.export_enriched_delimited(spark, small_dir, str(out))
+    sizes = [f.stat().st_size for f in out.glob("part-*")]
+    assert sum(sizes) > 100_000 >= max(sizes)
+    expected = archives.enriched_archives(spark, small_dir).select(*archives.RETURNED_COLUMNS)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    write_delimited(back, str(tmp_path / "single"), single_file=True, file_bytes=1000)
+    assert len(list((tmp_path / "single").glob("part-*"))) == 1
+
+
 def test_staged_enrichment_resumes_from_the_checkpoint(spark, small_dir, tmp_path):
     work = str(tmp_path / "stages")
     models = archives.deployed_models(spark, small_dir)
