@@ -52,6 +52,26 @@ def test_delimited_archives_are_enriched_like_parquet(spark, small_dir, tmp_path
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
+def test_delimited_archives_are_read_once_and_keep_odd_text(spark, small_dir, tmp_path):
+    # Made-up references and codes for the test: padding, separators, quotes, line breaks, empty and missing text.
+    odd = ["a|b", 'say "hi"', "two\nlines", "a\r\nb", " 0501 ", "", None, "\\", "NaN"]
+    pick = F.element_at(F.array(*map(F.lit, odd)), (F.monotonically_increasing_id() % len(odd) + 1).cast("int"))
+    named = {}
+    for name, path in archive_paths(small_dir).items():
+        named[name] = str(tmp_path / name)
+        rows = spark.read.parquet(path).withColumn("idl", pick).withColumn("garage_zip", pick)
+        write_delimited(rows.unionAll(rows.limit(5)), named[name])
+    empty = str(tmp_path / "empty")
+    write_delimited(spark.read.parquet(archive_paths(small_dir)["spring"]).limit(0), empty)
+    models = archives.deployed_models(spark, small_dir)
+    for k, files in enumerate(([*named.values(), empty], [empty])):
+        out = tmp_path / f"export{k}"
+        got = archives.enrich_delimited_archives(spark, files, models, str(out))
+        assert got.inputFiles() and all(f"/{out.name}/" in f for f in got.inputFiles())
+        expected = archives.enrich(read_archive(spark, files, fmt="delimited"), models).select(*got.columns)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
 def test_fleet_reads_from_csv(spark, small_dir, tmp_path):
     fleet = spark.read.parquet(table_path(small_dir, "fleet_months"))
     write_delimited(fleet, str(tmp_path / "fleet_months.csv"), sep=",")
