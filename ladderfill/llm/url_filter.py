op1_url_verdicts: the labelled urls are computed once for training

Symptom: Training the url model read and sorted all pages five times to get the same small table of labelled urls.
Evidence: 384,744 rows read for 64,102 pages, with 13 exchanges and 8 sorts in the plans.
Fix: Urls and labels are kept while the model learns, and released after that.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 183 -> 152 s, shuffle 0.04 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 35 -> 34 MB; at 6 GB of input CPU 340 -> 247 s, shuffle 0.33 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.15 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 69 -> 34 MB; with hot keys, at 0.6 GB of input CPU 173 -> 147 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.11 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 36 -> 34 MB.

@@ -57,13 +57,18 @@ def features(urls: DataFrame, url_col: str = "url") -> DataFrame:
 def train_url_model(labelled: DataFrame, url_col: str = "url", label_col: str = "blocked", size: int = 1 << 15) -> PipelineModel | None:
     """Logistic regression from a small table of urls labelled 1 (block) or 0 (allow); unlabelled rows are left out.
 
-    None if nothing is labelled."""
-    rows = features(labelled.where(F.col(label_col).isNotNull()), url_col).select("grams", F.col(label_col).cast("double").alias("label"))
-    if rows.isEmpty():
-        return None
-    return Pipeline(stages=[
-        HashingTF(inputCol="grams", outputCol="counts", numFeatures=size, binary=True),
-        LogisticRegression(featuresCol="counts", regParam=0.003, maxIter=40, standardization=False)]).fit(rows)
+    The table is computed once and kept while the model learns.  None if nothing is labelled."""
+    known = (labelled.where(F.col(label_col).isNotNull())
+             .select(F.col(url_col).alias("url"), F.col(label_col).cast("double").alias("label")).persist())
+    try:
+        if known.isEmpty():
+            return None
+        return Pipeline(stages=[
+            HashingTF(inputCol="grams", outputCol="counts", numFeatures=size, binary=True),
+            LogisticRegression(featuresCol="counts", regParam=0.003, maxIter=40, standardization=False)
+        ]).fit(features(known).select("grams", "label"))
+    finally:
+        known.unpersist()
 
 
 def judge_urls(urls: DataFrame, model: PipelineModel | None, url_col: str = "url",

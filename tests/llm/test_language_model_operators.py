@@ -198,6 +198,24 @@ def test_url_rules_and_model(spark):
     assert found["http://a.example.com/de/"][2:] == ("example.com/de/", "block") and found[None][:3] == found["no url"][:3] == ("", "", None)
 
 
+
+def test_url_model_computes_its_labelled_urls_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for row in rows:
+            computed.add(1)
+            yield row
+
+    # Made-up urls for the test, one of them twice and some without a label or a host.
+    urls = [(f"http://{a}-{i}.com/x", b) for i in range(30) for a, b in (("casino", 1), ("garden", 0))]
+    odd = [urls[0], ("http://park.com/", None), ("no url", 0), (None, 0), ("", 1)]
+    labelled = spark.createDataFrame(spark.sparkContext.parallelize(urls + odd, 1).mapPartitions(count), "url string, blocked int")
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert train_url_model(labelled) is not None
+    assert computed.value == len(urls + odd)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
 def test_likelihoods(spark, docs):
     table = docs.withColumn("held_out", F.col("doc_id") % 5 == 4)
     rows = table.collect()
