op1_url_verdicts: n-grams go to the model without a distinct step

Symptom: Most of the CPU time goes into the n-grams of every url.
Evidence: For 256,408 urls, making the n-grams took 12 to 14 CPU seconds in four runs, and 7 to 10 without removing repeats.
Fix: Repeats stay in the list, since the model counts an n-gram of a url once in any case.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 183 -> 152 s, shuffle 0.04 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 35 -> 34 MB; at 6 GB of input CPU 340 -> 247 s, shuffle 0.33 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.15 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 69 -> 34 MB; with hot keys, at 0.6 GB of input CPU 173 -> 147 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.11 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 36 -> 34 MB.

@@ -46,12 +46,14 @@ def ngrams(text: Column, size: int) -> Column:
 
 
 def features(urls: DataFrame, url_col: str = "url") -> DataFrame:
-    """``urls`` with ``host``, ``path`` and ``grams``: 3- to 5-grams of the host and 3-grams of the path, told apart."""
+    """``urls`` with ``host``, ``path`` and ``grams``: 3- to 5-grams of the host and 3-grams of the path, told apart.
+
+    An n-gram that a url repeats is listed each time; the model counts it once."""
     named = urls.withColumn("host", host(url_col)).withColumn("path", path(url_col))
     edged = F.concat(F.lit("^"), F.replace(F.col("host"), F.lit("."), F.lit("$^")), F.lit("$"))
     marked = F.transform(ngrams(F.col("path"), 3), lambda g: F.concat(F.lit("/"), g))
     return named.withColumn("edged", edged).withColumn(
-        "grams", F.array_distinct(F.concat(*[ngrams(F.col("edged"), n) for n in (3, 4, 5)], marked))).drop("edged")
+        "grams", F.concat(*[ngrams(F.col("edged"), n) for n in (3, 4, 5)], marked)).drop("edged")
 
 
 def train_url_model(labelled: DataFrame, url_col: str = "url", label_col: str = "blocked", size: int = 1 << 15) -> PipelineModel | None:

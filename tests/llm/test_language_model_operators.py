@@ -20,7 +20,7 @@ from ladderfill.llm.shingle_join import _maybe_among, distinct_documents, linked
 from ladderfill.llm.source_mixing import mix_sources
 from ladderfill.llm.text_likelihood import learn_spelling, score_texts
 from ladderfill.llm.toxicity import learn_lexicon, score_toxicity
-from ladderfill.llm.url_filter import judge_urls, train_url_model
+from ladderfill.llm.url_filter import features, judge_urls, train_url_model
 from ladderfill.llm.vector_neighbors import border_width, both_ways, link_recall, near_duplicates, pruned_neighbours, range_search
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string, row long"
@@ -216,6 +216,16 @@ def test_url_model_computes_its_labelled_urls_once(spark):
     assert computed.value == len(urls + odd)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
 
+
+def test_repeated_ngrams_of_a_url_count_once(spark):
+    labelled = [(f"http://{a}-{i}.com/x", b) for i in range(30) for a, b in (("casino", 1), ("garden", 0))]
+    hashing = train_url_model(spark.createDataFrame(labelled, "url string, blocked int")).stages[0]
+    found = features(spark.createDataFrame([("http://aaaaaaaa.com/xyxyxyxyxy",), ("http://b.org",), (None,)], "url string"))
+    rows = hashing.transform(found).select("grams", "counts").collect()
+    distinct = hashing.transform(found.withColumn("grams", F.array_distinct("grams"))).select("counts").collect()
+    assert len(rows[0].grams) > len(set(rows[0].grams))
+    assert [r.counts for r in rows] == [r.counts for r in distinct]
+
 def test_likelihoods(spark, docs):
     table = docs.withColumn("held_out", F.col("doc_id") % 5 == 4)
     rows = table.collect()
